@@ -118,57 +118,70 @@ def _names(prefix: str, n: int) -> list[str]:
     return [f"{prefix}{k}" for k in range(n)]
 
 
+def sql_double(value: float) -> str:
+    """A double literal that parses back to exactly ``value``."""
+    value = float(value)
+    if math.isnan(value) or math.isinf(value):
+        return f"CAST('{value!r}' AS DOUBLE)".replace("'nan'", "'NaN'").replace("'inf'", "'Infinity'") \
+            .replace("'-inf'", "'-Infinity'")
+    return f"{value!r}D"
+
+
 def add_scaled(df: DataFrame, model: DetectorModel, prefix: str = "_lw_z") -> tuple[DataFrame, list[str]]:
-    """Append z_k = (x_k - mean_k) / scale_k for every feature, indicators included."""
+    """Append z_k = (x_k - mean_k) / scale_k for every feature, indicators included.
+
+    A missing money value gives 0 here; rows with one are marked invalid by
+    ``complete_money`` and get a null score, so the network itself runs on
+    non-nullable values, which keeps the generated code small.
+    """
     cols = []
     for k, name in enumerate(model.feature_names):
         x = feature_column(name)
-        cols.append(((x - F.lit(float(model.scaler_mean[k]))) / F.lit(float(model.scaler_scale[k]))).alias(f"{prefix}{k}"))
+        z = (x - F.lit(float(model.scaler_mean[k]))) / F.lit(float(model.scaler_scale[k]))
+        cols.append(F.coalesce(z, F.lit(0.0)).alias(f"{prefix}{k}"))
     return df.select("*", *cols), _names(prefix, model.width)
 
 
-def _dense(inputs: list[str], layer: Layer, j: int) -> Column:
-    total = None
-    for i, name in enumerate(inputs):
-        term = F.col(name) * F.lit(float(layer.weight(i, j)))
-        total = term if total is None else total + term
-    return total + F.lit(float(layer.bias[j]))
+def _dense_sql(inputs: list[str], layer: Layer, j: int) -> str:
+    terms = " + ".join(f"{name} * {sql_double(layer.weight(i, j))}" for i, name in enumerate(inputs))
+    return f"({terms}) + {sql_double(layer.bias[j])}"
 
 
-def _layer_output(inputs: list[str], layer: Layer, j: int) -> Column:
+def _layer_sql(inputs: list[str], layer: Layer, j: int) -> str:
     if layer.kind == DENSE_TANH:
-        return F.tanh(_dense(inputs, layer, j))
+        return f"tanh({_dense_sql(inputs, layer, j)})"
     if layer.kind == DENSE_LINEAR:
-        return _dense(inputs, layer, j)
+        return _dense_sql(inputs, layer, j)
     denom = math.sqrt(float(layer.moving_variance[j]) + float(layer.epsilon))
-    return (F.lit(float(layer.gamma[j])) * (F.col(inputs[j]) - F.lit(float(layer.moving_mean[j])))
-            / F.lit(denom) + F.lit(float(layer.beta[j])))
+    return (f"{sql_double(layer.gamma[j])} * ({inputs[j]} - {sql_double(layer.moving_mean[j])})"
+            f" / {sql_double(denom)} + {sql_double(layer.beta[j])}")
 
 
 def add_reconstruction(df: DataFrame, model: DetectorModel, inputs: list[str],
                        prefix: str = "_lw_h") -> tuple[DataFrame, list[str]]:
     """Run the network on the ``inputs`` columns, one projection per layer.
 
+    Each layer is a single ``selectExpr`` of SQL expressions, so building the
+    plan costs one call per layer rather than one per arithmetic node.
     Returns the frame with the last layer's outputs appended (earlier hidden
     columns are dropped) and the names of those outputs.
     """
-    keep = [c for c in df.columns]
     current = list(inputs)
     for index, layer in enumerate(model.layers):
         names = _names(f"{prefix}{index}_", layer.n_out)
-        outputs = [_layer_output(current, layer, j).alias(names[j]) for j in range(layer.n_out)]
         hidden = set(current) - set(inputs)
-        df = df.select(*[c for c in keep if c not in hidden], *outputs)
-        keep = [c for c in df.columns]
+        keep = [f"`{c}`" for c in df.columns if c not in hidden]
+        outputs = [f"{_layer_sql(current, layer, j)} AS {names[j]}" for j in range(layer.n_out)]
+        df = df.selectExpr(*keep, *outputs)
         current = names
     return df, current
 
 
+def squared_error_sql(z: list[str], r: list[str]) -> str:
+    """(1/d) * sum_k (z_k - r_k)^2 as SQL text."""
+    terms = " + ".join(f"({zk} - {rk}) * ({zk} - {rk})" for zk, rk in zip(z, r))
+    return f"({terms}) / {sql_double(len(z))}"
+
+
 def squared_error_mean(z: list[str], r: list[str]) -> Column:
-    """(1/d) * sum_k (z_k - r_k)^2."""
-    total = None
-    for zk, rk in zip(z, r):
-        diff = F.col(zk) - F.col(rk)
-        term = diff * diff
-        total = term if total is None else total + term
-    return total / F.lit(float(len(z)))
+    return F.expr(squared_error_sql(z, r))

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Let the JIT compile the large generated methods that the scoring network produces.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
 
 def build_session(master: str | None = None, app_name: str = "ledgerwatch",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -15,6 +18,13 @@ def build_session(master: str | None = None, app_name: str = "ledgerwatch",
     Adaptive execution re-plans shuffles at run time, coalesces small
     partitions and splits skewed ones; timestamps are handled in UTC so that
     timestamp-without-zone columns round-trip unchanged.
+
+    The scoring network compiles into one large generated method per stage.
+    The JVM by default never JIT-compiles methods above 8,000 bytes of
+    bytecode and would interpret it about four times slower, so driver and
+    executors are started with ``-XX:-DontCompileHugeMethods``.  JVM options
+    only apply to JVMs started by this call; on an existing cluster set
+    ``spark.executor.extraJavaOptions`` the same way.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "ledgerwatch",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.driver.extraJavaOptions": JIT_OPTIONS,
+        "spark.executor.extraJavaOptions": JIT_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions is not None:
