@@ -58,6 +58,24 @@ def detection_quality(scored: DataFrame) -> DataFrame:
                          ratio("tp", "fn").alias("recall"))
 
 
+def detection_quality_by(scored: DataFrame, key: str = "type") -> DataFrame:
+    """Confusion counts, precision and recall per value of ``key`` (one grouped aggregation).
+
+    The grouping key has few values (transaction types), and partial counts
+    are merged map-side, so a hot type costs no more than its share of rows.
+    """
+    labelled = scored.filter(F.col("isFraud").isNotNull())
+    flagged = F.col("is_fraud_prediction")
+    fraud = F.col("isFraud") == F.lit(1)
+    normal = F.col("isFraud") == F.lit(0)
+    counts = labelled.groupBy(key).agg(
+        F.count_if(flagged & fraud).alias("tp"), F.count_if(flagged & normal).alias("fp"),
+        F.count_if(~flagged & fraud).alias("fn"), F.count_if(~flagged & normal).alias("tn"))
+    ratio = lambda a, b: F.when((F.col(a) + F.col(b)) > 0, F.col(a) / (F.col(a) + F.col(b)))
+    return counts.select(key, "tp", "fp", "fn", "tn", ratio("tp", "fp").alias("precision"),
+                         ratio("tp", "fn").alias("recall"))
+
+
 def calibrate_threshold(scored: DataFrame, version: str | None, q: float = 0.99) -> DataFrame:
     """A threshold at quantile ``q`` of the scores, with the number of scores."""
     usable = scored.filter(_usable())

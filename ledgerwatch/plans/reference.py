@@ -17,6 +17,7 @@ REFERENCE_FILES = {
     "score_history": "scored_history",
     "threshold_sweep": "threshold_sweep",
     "detection_quality": "detection_quality",
+    "type_detection_quality": "type_detection_quality",
     "validation_loss": "validation_loss",
     "type_vocabulary": "type_vocabulary",
     "select_features": "select_features",

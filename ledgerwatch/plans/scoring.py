@@ -76,6 +76,12 @@ def detection_quality(spark: SparkSession, folder: str, version: str | None = No
     return evaluation.detection_quality(scored_history(spark, folder, version, threshold))
 
 
+def type_detection_quality(spark: SparkSession, folder: str, version: str | None = None,
+                           threshold: float = T_DEFAULT) -> DataFrame:
+    """Detection quality of a stored version per transaction type over the whole history."""
+    return evaluation.detection_quality_by(scored_history(spark, folder, version, threshold), "type")
+
+
 def held_out_rows(history: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Normal, complete history rows on the validation side of the split."""
     return complete_money_rows(normal_rows(history)).filter(is_held_out(F.col("tx_id"), fraction, seed))

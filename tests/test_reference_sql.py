@@ -10,6 +10,7 @@ JOBS = {
     "score_history": scoring.score_history,
     "threshold_sweep": scoring.threshold_sweep,
     "detection_quality": scoring.detection_quality,
+    "type_detection_quality": scoring.type_detection_quality,
     "validation_loss": scoring.validation_loss,
     "type_vocabulary": features.type_vocabulary,
     "select_features": features.select_features,

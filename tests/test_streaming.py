@@ -1,17 +1,20 @@
 """The scoring stream: equal to batch scoring, and exactly once across a replay."""
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.plans import inputs, streams
 from ledgerwatch.sources.alert_log import load_alert_log
-from ledgerwatch.sources.topics import Topic
-from ledgerwatch.streaming.routing import MESSAGE_KEY_SCHEMA, route_results
-from ledgerwatch.sources.topics import read_messages
+from ledgerwatch.sources.topics import Topic, read_messages
+from ledgerwatch.streaming.routing import MESSAGE_KEY_SCHEMA, read_metrics
 from ledgerwatch.streaming.scoring import pinned
 
+FIELDS = {"step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig", "nameDest", "oldbalanceDest",
+          "newbalanceDest", "isFraud", "isFlaggedFraud", "anomaly_score", "is_fraud_prediction"}
+
 
 def land(spark, folder, target, files):
     (inputs.raw_messages(spark, folder).repartitionByRange(files, "msg_ts", "msg_partition", "msg_offset")
@@ -22,36 +25,37 @@ def test_stream_equals_batch_and_replay_adds_nothing(spark, sf001, workdir):
     land(spark, sf001, f"{workdir}/landed", 3)
     model = inputs.model(spark, sf001)
     source = Topic("parquet", f"{workdir}/landed")
-    sinks = streams.scoring_sinks(f"{workdir}/run")
-    # A crash after the first batch wrote its sinks but before the stream
-    # committed it: write batch 0 by hand, then run the stream, which replays it.
-    first_file = sorted(p for p in __import__("os").listdir(f"{workdir}/landed") if p.endswith(".parquet"))[0]
-    first = spark.read.parquet(f"{workdir}/landed/{first_file}")
-    from ledgerwatch.functions.json_fields import decode_messages
-    from ledgerwatch.sources.alert_log import create_alert_log
-    create_alert_log(spark, sinks.alert_log)
-    scored_first = score_transactions(decode_messages(first, keep=("msg_partition", "msg_offset", "msg_ts")), model)
-    route_results(spark, scored_first, 0, sinks, model.version)
-    streams.run_scoring(spark, source, pinned(model), f"{workdir}/run", max_per_trigger=1)
+    run = f"{workdir}/run"
+    sinks = streams.run_scoring(spark, source, pinned(model), run, max_per_trigger=1)
+    # A crash after the last batch wrote its sinks but before the stream
+    # recorded it as done: drop its commit marker and restart the stream,
+    # which replays that batch with the same offsets.
+    commits = f"{run}/checkpoint/commits"
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    streams.run_scoring(spark, source, pinned(model), run, max_per_trigger=1)
 
     published = read_messages(spark, sinks.predictions, MESSAGE_KEY_SCHEMA)
     batch = score_transactions(inputs.parsed_messages(spark, sf001), model)
-    assert published.count() == batch.count()
-    assert published.select("msg_partition", "msg_offset").distinct().count() == batch.count()
+    total = batch.count()
+    assert published.count() == total
+    assert published.select("msg_partition", "msg_offset").distinct().count() == total
     expected = {(r["msg_partition"], r["msg_offset"]): r["anomaly_score"] for r in batch.collect()}
     for r in published.collect():
         value = json.loads(r["value"])
-        assert set(value) == {"step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig", "nameDest",
-                              "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud", "anomaly_score",
-                              "is_fraud_prediction"}
+        assert set(value) == FIELDS
         assert value["anomaly_score"] == expected[(r["msg_partition"], r["msg_offset"])]
     flagged = batch.filter(F.col("is_fraud_prediction")).count()
+    alerts = read_messages(spark, sinks.alerts, MESSAGE_KEY_SCHEMA)
+    assert alerts.count() == flagged
     log = load_alert_log(spark, sinks.alert_log)
     assert log.count() == flagged
     assert log.select("id").distinct().count() == flagged
     assert log.filter(F.col("model_version") != model.version).count() == 0
-    # Batch 0 was routed by hand above; the stream recorded the batches it ran.
-    from ledgerwatch.streaming.routing import read_metrics
     metrics = read_metrics(spark, sinks.metrics)
-    assert metrics.count() >= 1
-    assert metrics.agg(F.sum("rows_scored")).first()[0] <= batch.count()
+    assert metrics.count() == 3
+    assert metrics.agg(F.sum("rows_scored")).first()[0] == total
+    assert metrics.agg(F.sum("rows_flagged")).first()[0] == flagged
