@@ -74,8 +74,12 @@ def load_model(versions: DataFrame, layers: DataFrame, version: str | None = Non
 
 def read_store(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """The two tables of a store kept as Parquet folders under ``location``."""
-    return (spark.read.schema(MODEL_VERSIONS).parquet(f"{location}/model_versions"),
-            spark.read.schema(MODEL_LAYERS).parquet(f"{location}/model_layers"))
+    # Each version is a sub-folder ``version=<name>``; the name comes back as a
+    # partition column, so the declared column order is restored here.
+    versions = spark.read.schema(MODEL_VERSIONS).parquet(f"{location}/model_versions")
+    layers = spark.read.schema(MODEL_LAYERS).parquet(f"{location}/model_layers")
+    return (versions.select(*[f.name for f in MODEL_VERSIONS.fields]),
+            layers.select(*[f.name for f in MODEL_LAYERS.fields]))
 
 
 def load_model_from_store(spark: SparkSession, location: str, version: str | None = None) -> DetectorModel:
@@ -107,8 +111,8 @@ def save_model(spark: SparkSession, model: DetectorModel, location: str,
     part-way leaves no visible version.  Saving a name that exists fails.
     """
     model.validate()
-    if not model.version:
-        raise ModelError("a saved model needs a version name")
+    if not model.version or not all(ch.isalnum() or ch in "._-" for ch in model.version):
+        raise ModelError(f"version name {model.version!r} must be letters, digits, '.', '_' or '-'")
     from ledgerwatch.sources.files import folder_exists
     versions_path, layers_path = f"{location}/model_versions", f"{location}/model_layers"
     if folder_exists(spark, versions_path):
