@@ -9,7 +9,7 @@ Steps, each a Spark job over the whole history:
 4. the network, by local mini-batch Adam with parameter averaging: the
    training rows are hashed into shards of bounded size once and
    checkpointed; every epoch each shard starts from the shared state, runs
-   its mini-batches in an ``applyInPandas`` task, and the states are averaged,
+   its mini-batches in a ``mapInPandas`` task, and the states are averaged,
    weighted by rows, in a Spark aggregation; the validation loss is then the
    mean score of the held-out rows under the averaged model;
 5. early stopping on the validation loss, keeping the best epoch.
@@ -82,16 +82,24 @@ def to_model(state: TrainingState, stats: ScalerStats, version: str | None, conf
 
 
 def _shard_trainer(state_vec: np.ndarray, d: int, epoch: int, config: TrainingConfig):
-    """The per-shard task: one epoch of mini-batch Adam from the shared state."""
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        # Sort by key so a shard's order does not depend on shuffle arrival.
-        pdf = pdf.sort_values("tx_id", kind="stable")
-        x = np.stack(pdf["z"].to_numpy()).astype(np.float64).reshape(len(pdf), d)
-        state = TrainingState.from_vector(state_vec, d, config)
-        total, batches = run_epoch(state, x, epoch_order(len(x), config.seed, epoch, shard), config)
-        return pd.DataFrame({"shard": [shard], "rows": [len(x)], "loss_sum": [total],
-                             "batches": [batches], "state": [state.to_vector().tolist()]})
+    """The per-partition task: one epoch of mini-batch Adam for each shard it holds.
+
+    Partitions were hash-partitioned by shard, so each holds whole shards
+    (usually one); a shard is bounded by ``rows_per_shard`` rows.
+    """
+    def train(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        part = pd.concat(frames, ignore_index=True)
+        for shard, pdf in part.groupby("shard", sort=True):
+            # Sort by key so a shard's order does not depend on shuffle arrival.
+            pdf = pdf.sort_values("tx_id", kind="stable")
+            x = np.stack(pdf["z"].to_numpy()).astype(np.float64).reshape(len(pdf), d)
+            state = TrainingState.from_vector(state_vec, d, config)
+            total, count = run_epoch(state, x, epoch_order(len(x), config.seed, epoch, int(shard)), config)
+            yield pd.DataFrame({"shard": [int(shard)], "rows": [len(x)], "loss_sum": [total],
+                                "batches": [count], "state": [state.to_vector().tolist()]})
     return train
 
 
@@ -148,8 +156,8 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
     rows = training_set(history, stats, seed=config.seed)
     train_rows = stats.rows
     shards = max(1, math.ceil(train_rows / config.rows_per_shard))
-    # Hash rows into shards once; the checkpoint keeps the hash partitioning,
-    # so the per-epoch grouping by shard needs no further shuffle.
+    # Hash rows into shards once and checkpoint them; every epoch then runs
+    # over the same partitions with no further shuffle of the rows.
     train = (rows.filter(~F.col("is_validation"))
              .select("tx_id", "z", F.pmod(F.xxhash64(F.lit(config.seed), "tx_id"), F.lit(shards))
                      .cast("int").alias("shard"))
@@ -163,7 +171,7 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
     try:
         for epoch in range(1, config.epochs + 1):
             trainer = _shard_trainer(state.to_vector(), d, epoch, config)
-            per_shard = train.groupBy("shard").applyInPandas(
+            per_shard = train.mapInPandas(
                 trainer, "shard INT, rows BIGINT, loss_sum DOUBLE, batches BIGINT, state ARRAY<DOUBLE>")
             # Row-weighted average of the shard states, element by element.
             averaged = (per_shard.select("rows", "loss_sum", "batches", F.posexplode("state").alias("pos", "value"))
