@@ -86,3 +86,11 @@ API_REQUEST = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
     T.StructField("body", T.StringType()),
 ])
+
+# The transaction archive declared at start-up: an id, the transaction
+# without the legacy rule flag, and the time it was recorded.
+TRANSACTION_ARCHIVE = T.StructType(
+    [T.StructField("transaction_id", T.LongType())]
+    + [f for f in TRANSACTION.fields if f.name != "isFlaggedFraud"]
+    + [T.StructField("created_at", T.TimestampNTZType())]
+)

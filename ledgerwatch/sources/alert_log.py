@@ -31,6 +31,19 @@ def create_alert_log(spark: SparkSession, location: str) -> bool:
     return not existed
 
 
+def ensure_tables(spark: SparkSession, alert_log: str, archive: str | None = None) -> dict[str, bool]:
+    """Start-up step: create the alert log and, if a location is given, the
+    transaction archive, each only when absent.  Returns which were created."""
+    from ledgerwatch.schemas import TRANSACTION_ARCHIVE
+    from ledgerwatch.sources.files import folder_exists
+    created = {"alert_log": create_alert_log(spark, alert_log)}
+    if archive is not None:
+        existed = folder_exists(spark, archive)
+        spark.createDataFrame([], TRANSACTION_ARCHIVE).write.mode("ignore").parquet(archive)
+        created["transaction_archive"] = not existed
+    return created
+
+
 def load_alert_log(spark: SparkSession, location: str) -> DataFrame:
     """Every committed alert-log row with its six columns unchanged."""
     return batches.read_folder_table(spark, location, ALERT_LOG)

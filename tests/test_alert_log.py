@@ -66,3 +66,23 @@ def test_create_then_append_is_idempotent(spark, workdir):
     assert ids == [5, 7, 8, 9, 10]
     amounts = {r["id"]: r["amount"] for r in load_alert_log(spark, location).filter(F.col("id") > 7).collect()}
     assert amounts == {8: 0.0, 9: 1.0, 10: 2.0}
+
+
+def test_ensure_tables_creates_archive_once(spark, workdir):
+    from ledgerwatch.sources.alert_log import ensure_tables
+    first = ensure_tables(spark, f"{workdir}/log", f"{workdir}/archive")
+    again = ensure_tables(spark, f"{workdir}/log", f"{workdir}/archive")
+    assert first == {"alert_log": True, "transaction_archive": True}
+    assert again == {"alert_log": False, "transaction_archive": False}
+    assert "transaction_id" in spark.read.parquet(f"{workdir}/archive").columns
+
+
+def test_latest_alert_stream_equals_batch(spark, sf001, workdir):
+    from ledgerwatch.plans import alerting
+    from ledgerwatch.plans.streams import landed_topic
+    from ledgerwatch.streaming.monitor import latest_alert_card, start_latest_alert
+    query = start_latest_alert(spark, landed_topic(sf001, "prediction_feed"), f"{workdir}/cp", "latest_card")
+    query.awaitTermination()
+    streamed = [tuple(r) for r in latest_alert_card(spark, "latest_card").collect()]
+    batch = [tuple(r) for r in alerting.latest_alert(spark, sf001).collect()]
+    assert streamed == batch and len(batch) == 1
