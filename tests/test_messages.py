@@ -20,6 +20,7 @@ def messages(spark, values):
 
 
 def test_decode_follows_field_rules(spark):
+    # Made-up messages, some deliberately malformed or truncated for the test.
     df = messages(spark, ['{"step":1,"type":"A","amount":5}', '{"step":1.0,"type":"A","amount":5}',
                           '{"step":"1","type":7,"amount":"5.5"}', '{"type":"A","amount":NaN,"x":1}',
                           '{"Step":2,"amount":1}', 'nope', None, '[1,2]', '{"step": 3, "type": "CAS'])
@@ -93,6 +94,7 @@ def _with(**changes):
 
 
 def test_validation_rules(spark):
+    # Made-up request bodies, several deliberately invalid for the test.
     bodies = {
         1: _with(),
         2: _with(amount="5.5", step=1.0, channel="app"),
