@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,22 +23,39 @@ class ScalerStats:
 def fit_scaler(train: DataFrame, names: list[str]) -> ScalerStats:
     """Mean and population standard deviation of each feature over ``train``.
 
-    One aggregation pass: partial sums are combined map-side, so the shuffle
-    carries one row per partition.  A zero deviation becomes 1.0, and a
-    feature with no rows gets mean 0 and scale 1.
+    Money features take one aggregation pass (partial sums merged map-side).
+    Type indicators come from one grouped count of ``type``: an indicator
+    with share p of the rows has mean p and deviation sqrt(p * (1 - p)), so
+    the per-row work does not grow with the vocabulary.  A zero deviation
+    becomes 1.0, and a feature with no rows gets mean 0 and scale 1.
     """
+    from ledgerwatch.operators.network import TYPE_PREFIX
+    money = [n for n in names if not n.startswith(TYPE_PREFIX)]
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for k, name in enumerate(names):
+    for k, name in enumerate(money):
         x = feature_column(name)
         aggs.append(F.avg(x).alias(f"_m{k}"))
         aggs.append(F.stddev_pop(x).alias(f"_s{k}"))
     row = train.agg(*aggs).collect()[0]
+    rows = int(row["_rows"])
+    stats = {}
+    for k, name in enumerate(money):
+        stats[name] = (row[f"_m{k}"], row[f"_s{k}"])
+    if len(money) < len(names):
+        # One row per distinct type: the result is as small as the vocabulary.
+        counts = {r["type"]: r["n"] for r in train.filter(F.col("type").isNotNull())
+                  .groupBy("type").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for name in names:
+            if name.startswith(TYPE_PREFIX):
+                n = counts.get(name[len(TYPE_PREFIX):], 0)
+                p = n / rows if rows else None
+                stats[name] = (p, None if p is None else math.sqrt(p * (1.0 - p)))
     means, scales = [], []
-    for k in range(len(names)):
-        m, s = row[f"_m{k}"], row[f"_s{k}"]
+    for name in names:
+        m, sd = stats[name]
         means.append(0.0 if m is None else float(m))
-        scales.append(1.0 if (s is None or s == 0.0) else float(s))
-    return ScalerStats(tuple(names), tuple(means), tuple(scales), int(row["_rows"]))
+        scales.append(1.0 if (sd is None or sd == 0.0) else float(sd))
+    return ScalerStats(tuple(names), tuple(means), tuple(scales), rows)
 
 
 def scaler_table(spark: SparkSession, stats: ScalerStats) -> DataFrame:
