@@ -49,12 +49,23 @@ def load_alert_log(spark: SparkSession, location: str) -> DataFrame:
     return batches.read_folder_table(spark, location, ALERT_LOG)
 
 
-def next_id(log: DataFrame) -> int:
+_MAX_ID_MARKER = "_max_id_"
+
+
+def next_id(spark: SparkSession, location: str) -> int:
     """The id after the largest one in the log (1 for an empty log).
 
-    A global max: Parquet footers let the scan skip most of the work.
+    Every appended batch carries a hidden marker with its largest id,
+    published atomically with the batch, so once the log has batches this is
+    a listing of markers rather than a scan of the log.  Ids only grow, so
+    the largest marker is the largest id.  A log without batches yet is
+    scanned once.
     """
-    top = log.agg(F.max("id").alias("m")).collect()[0]["m"]
+    from ledgerwatch.sources import files
+    markers = files.glob(spark, f"{location.rstrip('/')}/batch_*/{_MAX_ID_MARKER}*")
+    if markers:
+        return max(int(m.rsplit(_MAX_ID_MARKER, 1)[1]) for m in markers) + 1
+    top = load_alert_log(spark, location).agg(F.max("id").alias("m")).collect()[0]["m"]
     return 1 if top is None else int(top) + 1
 
 
@@ -72,11 +83,17 @@ def append_alert_log(spark: SparkSession, location: str, rows: DataFrame, batch_
         return False
     if rows.isEmpty():
         return False
-    start = next_id(load_alert_log(spark, location))
+    from ledgerwatch.sources import files
+    start = next_id(spark, location)
     numbered = consecutive_numbers(rows, order_by or arrival_order(), start=start, name="id")
     out = numbered.select(*ALERT_LOG_COLUMNS)
-    return batches.commit_batch(spark, location, batch_id,
-                                lambda path: out.write.mode("errorifexists").parquet(path))
+
+    def write(path: str) -> None:
+        out.write.mode("errorifexists").parquet(path)
+        written = spark.read.parquet(path).agg(F.max("id").alias("m")).collect()[0]["m"]
+        files.touch(spark, f"{path}/{_MAX_ID_MARKER}{int(written)}")
+
+    return batches.commit_batch(spark, location, batch_id, write)
 
 
 def read_jdbc_alert_log(spark: SparkSession, url: str, table: str = "fraud_logs", **options) -> DataFrame:

@@ -52,3 +52,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (used for small markers inside a staged batch)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
