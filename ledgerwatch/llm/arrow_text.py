@@ -52,8 +52,9 @@ class Words(NamedTuple):
     per_row: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    inside = ~_IS_SPACE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _IS_SPACE) -> Words:
+    """Maximal runs of bytes that ``separators`` (a flag for each byte value) doesn't mark."""
+    inside = ~separators[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]

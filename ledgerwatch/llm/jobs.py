@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.language_id import identify_languages
+from ledgerwatch.llm.pieces import PieceModel, default_model_path, encode_documents
 from ledgerwatch.llm.quality import judge_quality
 from ledgerwatch.llm.sharding import assign_shards
-from ledgerwatch.llm.tables import documents
+from ledgerwatch.llm.tables import documents, key_remainder
+from ledgerwatch.llm.toxicity import rate_toxicity
 from ledgerwatch.sources.tables import read_table
 
 
@@ -21,3 +24,19 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     placed = assign_shards(documents(spark, folder), shards=40, keep=["doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a third of them is held out of training."""
+    found = identify_languages(documents(spark, folder), keep=["doc_id", "text"])
+    return found.select("doc_id", (key_remainder(F.col("doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out of training."""
+    return rate_toxicity(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, checked by decoding them."""
+    return encode_documents(documents(spark, folder), PieceModel.load(default_model_path()))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrow_text import find_words, hash_spans, hash_words, mix, row_sums, row_windows, slices, text_bytes
-from ledgerwatch.llm.tables import durable
+from ledgerwatch.llm.tables import durable, hashed_sample
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(b"#*$%&|<>")] = True
@@ -176,7 +176,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 50
     ``base_failed`` marks texts of under 50 words or with over half of their
     words in repeated three-word windows.  The other documents are kept unless
     a rule learned from ``labels`` (doc_id, quality 0 or 1) matches; ``rule`` is
-    its number.  At most ``sample_rows`` labelled rows, chosen by a hash of the
+    its number.  About ``sample_rows`` labelled rows, chosen by a hash of the
     key, train the rules.  A null or empty text has no words and fails; without
     usable labels there are no rules.  Repeated rows are judged one by one.
     """
@@ -184,9 +184,9 @@ def judge_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 50
         "base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
-    sample = (statistics.where("not base_failed").join(known, "doc_id")
+    sample = (statistics.where("not base_failed").join(hashed_sample(known, "doc_id", sample_rows), "doc_id")
               .select("doc_id", "quality", *(F.expr(rate).alias(name) for name, rate in RATES.items()))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas())
+              .toPandas().sort_values("doc_id"))
     rules = learn_rules({name: sample[name].to_numpy(float) for name in RATES}, sample["quality"].to_numpy() == 0)
     return (statistics.withColumn("rule", F.when(~F.col("base_failed"), rule_number(rules)).otherwise(0))
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))

@@ -25,3 +25,11 @@ def durable(frame: DataFrame) -> DataFrame:
 def key_remainder(column, divisor: int):
     """crc32 of the key's decimal text modulo ``divisor``: a split that ignores row order."""
     return F.crc32(column.cast("string").cast("binary")) % divisor
+
+
+def hashed_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``frame`` (all, if it has fewer), chosen by a hash of ``key``."""
+    found = frame.count()
+    if found <= rows:
+        return frame
+    return frame.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(rows / found * (1 << 30)))
