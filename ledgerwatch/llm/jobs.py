@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.decontamination import find_contamination
 from ledgerwatch.llm.language_id import identify_languages
 from ledgerwatch.llm.pieces import PieceModel, default_model_path, encode_documents
 from ledgerwatch.llm.quality import judge_quality
 from ledgerwatch.llm.sharding import assign_shards
+from ledgerwatch.llm.simhash import near_duplicates
+from ledgerwatch.llm.surrogates import replace_personal_data
 from ledgerwatch.llm.tables import documents, key_remainder
 from ledgerwatch.llm.toxicity import rate_toxicity
+from ledgerwatch.llm.word_repeats import remove_repeated_passages
 from ledgerwatch.sources.tables import read_table
 
 
@@ -40,3 +44,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, checked by decoding them."""
     return encode_documents(documents(spark, folder), PieceModel.load(default_model_path()))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate component of every document."""
+    found = near_duplicates(documents(spark, folder))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a test item, with the item."""
+    return find_contamination(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """Every document with its personal data replaced by surrogates that ``key`` decides."""
+    return replace_personal_data(documents(spark, folder), key).select("doc_id", "text", "n_entities")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 20-word passages that an earlier one already has."""
+    return remove_repeated_passages(documents(spark, folder)).drop("kept_text")

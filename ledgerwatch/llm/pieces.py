@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
 from collections.abc import Iterator
 from math import log
 
@@ -19,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"  # how pieces write a space
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 # No piece holds a space after another character, so a text can be cut before each run of spaces.
 _UNIT = re.compile(r" *[^ ]+| +")
+_seen: dict[int, dict[str, tuple[int, ...]]] = {}  # ids of words by model, kept from task to task
 
 
 class PieceModel:
@@ -41,7 +43,9 @@ class PieceModel:
         self.costs = {piece.replace(SPACE, " "): (number, -score) for number, (piece, score)
                       in enumerate(zip(pieces, scores)) if number not in special and score < 0}
         self.longest = max(map(len, self.costs), default=1)
-        self.prefixes = {piece[:n] for piece in self.costs for n in range(1, len(piece) + 1)}
+        # Each piece, and None for each beginning of one that is no piece itself.
+        self.lookup = {piece[:n]: self.costs.get(piece[:n]) for piece in self.costs for n in range(1, len(piece) + 1)}
+        self.key = zlib.crc32("\n".join(pieces).encode())
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -57,7 +61,7 @@ class PieceModel:
 
     def stream(self, chunks: Iterator[str]) -> Iterator[int]:
         """Ids of the cheapest segmentation of a text that comes in chunks, each as soon as it is certain."""
-        costs, prefixes, longest = self.costs, self.prefixes, self.longest
+        lookup, longest, byte_cost = self.lookup, self.longest, self.byte_cost
         window = ""  # characters from the last committed boundary on
         best: list[float] = [0.0]  # cost up to each boundary in the window
         back: list[tuple[int, int]] = [(0, -1)]  # boundary before it and the piece's id; -1: the bytes of a character
@@ -72,18 +76,19 @@ class PieceModel:
                     window += more
             if done == len(window):
                 break
-            best += [float("inf")] * (min(done + longest, len(window)) + 1 - len(best))
-            back += [(0, -1)] * (len(best) - len(back))
-            cost = best[done] + self.byte_cost
-            if cost < best[done + 1]:
-                best[done + 1], back[done + 1] = cost, (done, -1)
-            for end in range(done + 1, min(done + longest, len(window)) + 1):
-                piece = window[done:end]
-                if piece not in prefixes:
+            reach = min(done + longest, len(window)) + 1
+            if len(best) < reach:
+                best += [float("inf")] * (reach - len(best))
+                back += [(0, -1)] * (reach - len(back))
+            here = best[done]
+            if here + byte_cost < best[done + 1]:
+                best[done + 1], back[done + 1] = here + byte_cost, (done, -1)
+            for end in range(done + 1, reach):
+                found = lookup.get(window[done:end], self)
+                if found is self:  # no piece begins like this
                     break
-                found = costs.get(piece)
-                if found and best[done] + found[1] < best[end]:
-                    best[end], back[end] = best[done] + found[1], (done, found[0])
+                if found and here + found[1] < best[end]:
+                    best[end], back[end] = here + found[1], (done, found[0])
             done += 1
             if done >= 4 * longest:  # look for a boundary that all surviving paths share
                 alive = {i for i in range(done, len(best)) if best[i] < float("inf")}
@@ -138,7 +143,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     Null texts have null ids; empty texts have none.  Repeated rows are encoded one by one.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[int, ...]] = {}
+        known = _seen.setdefault(model.key, {})
         for batch in batches:
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.session import checkpoint_dir
+from ledgerwatch.session import checkpoint_dir, scratch_path
 from ledgerwatch.sources.tables import read_table
 
 
@@ -22,6 +24,23 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    Its cleaner acts when the driver collects garbage, which a job that holds
+    little there may not do for half an hour while its disks fill.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write ``frame`` as a table in the shared folder and read it back, so that its size is known to joins."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def key_remainder(column, divisor: int):
     """crc32 of the key's decimal text modulo ``divisor``: a split that ignores row order."""
     return F.crc32(column.cast("string").cast("binary")) % divisor
