@@ -115,3 +115,14 @@ def row_sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=sums[1:])
     return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
+def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Flags of the keys found more than once, and of those that follow an equal one."""
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    later = np.zeros(len(keys), bool)
+    later[order[1:]] = same
+    any_ = later.copy()
+    any_[order[:-1]] |= same
+    return any_, later

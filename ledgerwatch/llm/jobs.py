@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.byte_repeats import remove_shared_strings
 from ledgerwatch.llm.decontamination import find_contamination
 from ledgerwatch.llm.language_id import identify_languages
 from ledgerwatch.llm.pieces import PieceModel, default_model_path, encode_documents
@@ -65,3 +66,8 @@ def surrogate_texts(spark: SparkSession, folder: str, key: str = "corpus") -> Da
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 20-word passages that an earlier one already has."""
     return remove_repeated_passages(documents(spark, folder)).drop("kept_text")
+
+
+def without_shared_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-byte strings that one with a smaller id already has."""
+    return remove_shared_strings(documents(spark, folder)).drop("kept")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.arrow_text import find_words, hash_spans, hash_words, mix, row_sums, row_windows, slices, text_bytes
+from ledgerwatch.llm.arrow_text import find_words, hash_spans, hash_words, mix, repeats, row_sums, row_windows, slices, text_bytes
 from ledgerwatch.llm.tables import durable, hashed_sample
 
 _IS_SYMBOL = np.zeros(256, bool)
@@ -34,17 +34,6 @@ RATES = {
 }
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Flags of the keys found more than once, and of those that follow an equal one."""
-    order = np.argsort(keys, kind="stable")
-    same = keys[order][1:] == keys[order][:-1]
-    later = np.zeros(len(keys), bool)
-    later[order[1:]] = same
-    any_ = later.copy()
-    any_[order[:-1]] |= same
-    return any_, later
-
-
 def _statistics(doc_id: pa.Array, text: pa.Array) -> pa.RecordBatch:
     data, offsets = text_bytes(text)
     words = find_words(data, offsets)
@@ -54,7 +43,7 @@ def _statistics(doc_id: pa.Array, text: pa.Array) -> pa.RecordBatch:
 
     first = row_windows(words, 3)
     shingles = hash_spans(hash_words(data, words), first, first + 3)
-    repeated, _ = _repeats(mix(shingles + words.row[first].astype(np.uint64)))
+    repeated, _ = repeats(mix(shingles + words.row[first].astype(np.uint64)))
     covered = np.zeros(len(words.start), bool)
     for shift in range(3):
         covered[first[repeated] + shift] = True
@@ -65,7 +54,7 @@ def _statistics(doc_id: pa.Array, text: pa.Array) -> pa.RecordBatch:
     end = np.sort(np.concatenate([offsets[1:], breaks]))
     has_word = np.searchsorted(words.start, end) > np.searchsorted(words.start, begin)
     begin, end, row = begin[has_word], end[has_word], row[has_word]
-    _, later = _repeats(mix(hash_spans(data, begin, end) + row.astype(np.uint64)))
+    _, later = repeats(mix(hash_spans(data, begin, end) + row.astype(np.uint64)))
     columns = [words.per_row, row_sums(in_words, offsets), row_sums(_IS_SYMBOL[data], offsets),
                np.bincount(row[later], minlength=len(text)), row_sums(covered, word_at)]
     return pa.RecordBatch.from_arrays([doc_id.cast(pa.int64()), *(pa.array(c, pa.int64()) for c in columns)],

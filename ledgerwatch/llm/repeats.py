@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _sliding(function: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def sliding(function: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``function`` over every run of ``width`` values, by doubling."""
     done = 1
     while 2 * done <= width:
@@ -31,9 +31,9 @@ def chosen_spans(hashes: np.ndarray, whole: np.ndarray, width: int) -> np.ndarra
     """
     if len(hashes) < width:
         return np.zeros(0, np.int64)
-    lowest = np.where(whole[:len(hashes) - width + 1], _sliding(np.minimum, hashes, width), np.uint64(0))
+    lowest = np.where(whole[:len(hashes) - width + 1], sliding(np.minimum, hashes, width), np.uint64(0))
     edge = np.zeros(width - 1, np.uint64)
-    highest = _sliding(np.maximum, np.concatenate([edge, lowest, edge]), width)
+    highest = sliding(np.maximum, np.concatenate([edge, lowest, edge]), width)
     return np.flatnonzero((highest == hashes) & (hashes > 0))
 
 

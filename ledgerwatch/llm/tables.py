@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,29 +16,33 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of a step as soon as its result is written, not when the driver next cleans up."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def durable(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared checkpoint folder and go on from there.
 
     Later steps neither recompute it nor depend on the executors that made it.
     """
     checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
-
-
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
-
-    Its cleaner acts when the driver collects garbage, which a job that holds
-    little there may not do for half an hour while its disks fill.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    with _shuffles_deleted(frame.sparkSession):
+        return frame.checkpoint()
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` as a table in the shared folder and read it back, so that its size is known to joins."""
     path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    with _shuffles_deleted(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

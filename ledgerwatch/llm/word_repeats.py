@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.arrow_text import find_words, hash_spans, hash_words, row_windows, slices, text_bytes
+from ledgerwatch.llm.arrow_text import find_words, hash_spans, hash_words, mix, repeats, row_windows, slices, text_bytes
 from ledgerwatch.llm.repeats import chosen_spans, covered, places_by_document, sha256_hex
-from ledgerwatch.llm.tables import durable, free_shuffles, stored
+from ledgerwatch.llm.tables import durable, stored
 
 
 def _doc_ids(part: pa.RecordBatch, row: np.ndarray) -> pa.Array:
@@ -53,7 +53,10 @@ def _at_places(part: pa.RecordBatch, per_row: np.ndarray) -> np.ndarray:
 
 
 def doubled_windows(marked: DataFrame, window: int) -> DataFrame:
-    """(doc_id, at, key, check) of the full-length windows around each of the ``places`` of a text."""
+    """The full-length windows around each of the ``places`` of a text.
+
+    ``key`` and ``check`` identify the words together; ``again`` marks a window that an earlier place of the same text has.
+    """
     half = window // 2
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,11 +72,13 @@ def doubled_windows(marked: DataFrame, window: int) -> DataFrame:
                 start = start[near[start]]
                 row = words.row[start]
                 first = (np.cumsum(words.per_row) - words.per_row)[row]
-                keys = [hash_spans(hash_words(data, words, v), start, start + window, v).view(np.int64) for v in (0, 1)]
+                keys = [hash_spans(hash_words(data, words, v), start, start + window, v) for v in (0, 1)]
+                _, again = repeats(mix(keys[0] + row.astype(np.uint64)))
                 yield pa.RecordBatch.from_arrays([_doc_ids(part, row), pa.array(start - first, pa.int32()),
-                                                  *map(pa.array, keys)], names=["doc_id", "at", "key", "check"])
+                                                  *(pa.array(k.view(np.int64)) for k in keys), pa.array(again)],
+                                                 names=["doc_id", "at", "key", "check", "again"])
 
-    return marked.select("doc_id", "text", "places").mapInArrow(work, "doc_id long, at int, key long, check long")
+    return marked.select("doc_id", "text", "places").mapInArrow(work, "doc_id long, at int, key long, check long, again boolean")
 
 
 def without_words(marked: DataFrame, window: int) -> DataFrame:
@@ -109,17 +114,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     ``kept_text`` and its SHA-256 for every document; null texts count as empty.
     ``doc_id`` has to be unique.
     """
-    spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     halves = half_windows(documents, window)
     repeated = durable(halves.groupBy("key").count().where("count > 1").select("key"))
-    free_shuffles(spark)
     marked = documents.join(places_by_document(halves.join(repeated, "key")), "doc_id")
     windows = stored(doubled_windows(marked, window), "repeated-windows")
-    free_shuffles(spark)
-    first = durable(windows.groupBy("key", "check").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-                    .where("n > 1").drop("n"))
-    later = windows.join(first, ["key", "check"]).where(F.struct("doc_id", "at") > F.col("first"))
-    places = stored(places_by_document(later), "removed-windows")
-    free_shuffles(spark)
+    shared = durable(windows.groupBy("key", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                     .where("first < last").drop("last"))
+    later = windows.where("not again").join(shared, ["key", "check"]).where("doc_id > first").select("doc_id", "at")
+    places = stored(places_by_document(later.unionByName(windows.where("again").select("doc_id", "at"))), "removed-windows")
     return without_words(documents.join(places, "doc_id", "left"), window)
