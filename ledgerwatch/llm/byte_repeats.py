@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrow_text import hash_spans, slices, text_bytes
-from ledgerwatch.llm.repeats import sha256_hex, sliding
+from ledgerwatch.llm.repeats import exact_copies, sha256_hex, sliding
 from ledgerwatch.llm.suffix_array import common_with_previous, suffix_array
-from ledgerwatch.llm.tables import durable, stored
+from ledgerwatch.llm.tables import stored
 
 SPAN = 18
 SHARD_BYTES = 2 << 20
@@ -140,7 +140,7 @@ def matches(distinct: DataFrame, length: int) -> DataFrame:
 
 
 def without_bytes(marked: DataFrame, length: int) -> DataFrame:
-    """Drop the bytes of all windows that ``runs`` names: arrays of first start and number of starts."""
+    """Drop the bytes of all windows that ``runs`` names by first start and number, or of all windows if ``copied``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -153,6 +153,8 @@ def without_bytes(marked: DataFrame, length: int) -> DataFrame:
                 np.add.at(change, start, 1)
                 np.add.at(change, start + np.asarray(flat.field("n")) - 1 + length, -1)
                 gone = np.cumsum(change[:-1]) > 0
+                whole = np.asarray(part["copied"].fill_null(False)) & (np.diff(offsets) >= length)
+                gone |= np.repeat(whole, np.diff(offsets))
                 rows = []
                 for a, b in zip(offsets[:-1], offsets[1:]):
                     own = gone[a:b]
@@ -163,7 +165,7 @@ def without_bytes(marked: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
                                                  names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return marked.select("doc_id", "text", "runs").mapInArrow(
+    return marked.select("doc_id", "text", "runs", "copied").mapInArrow(
         work, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
 
 
@@ -175,14 +177,17 @@ def remove_shared_strings(documents: DataFrame, length: int = 50) -> DataFrame:
     SHA-256 for every document; null texts count as empty.  ``doc_id`` has to be unique.
     """
     documents = documents.select("doc_id", "text")
-    spans = representatives(documents, length)
-    repeated = durable(spans.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                       .where("a < b").select("key"))
+    copies = exact_copies(documents)
+    originals = documents.join(copies, "doc_id", "left_anti")
+    spans = representatives(originals, length)
+    repeated = stored(spans.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                       .where("a < b").select("key"), "repeated-spans")
     places = stored(spans.join(repeated, "key").groupBy("doc_id").agg(F.collect_list("at").alias("places")), "shared-spans")
-    found = stored(segments(documents.join(places, "doc_id"), length)
+    found = stored(segments(originals.join(places, "doc_id"), length)
                    .withColumn("content", F.xxhash64("segment")), "shared-segments")
     distinct = found.groupBy("key", "content", "segment").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     windows = stored(matches(distinct, length), "shared-windows")
     runs = (found.select("doc_id", "start", "key", "content").join(windows, ["key", "content"]).where("doc_id > first")
             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("skip")).alias("at"), "n")).alias("runs")))
-    return without_bytes(documents.join(stored(runs, "removed-runs"), "doc_id", "left"), length)
+    marked = documents.join(stored(runs, "removed-runs"), "doc_id", "left").join(copies, "doc_id", "left")
+    return without_bytes(marked, length)

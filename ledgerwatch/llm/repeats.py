@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.tables import stored
+
 
 def sliding(function: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """``function`` over every run of ``width`` values, by doubling."""
@@ -45,6 +47,19 @@ def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def exact_copies(documents: DataFrame) -> DataFrame:
+    """``doc_id`` of every text that a document with a smaller id has as well, and ``copied``, always true.
+
+    Copies need no search: all they hold is there already.  Leaving them out keeps
+    large groups of copies from filling the steps that follow.
+    """
+    digests = stored(documents.select("doc_id", F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("digest")),
+                     "text-digests")
+    first = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"), "copied-texts")
+    return stored(digests.join(first, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copied")), "copies")
+
+
 def places_by_document(found: DataFrame) -> DataFrame:
     """``doc_id`` and the array ``places`` from rows of (doc_id, at)."""
     return found.groupBy("doc_id").agg(F.collect_list("at").alias("places"))

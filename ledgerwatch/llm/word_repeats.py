@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrow_text import find_words, hash_spans, hash_words, mix, repeats, row_windows, slices, text_bytes
-from ledgerwatch.llm.repeats import chosen_spans, covered, places_by_document, sha256_hex
-from ledgerwatch.llm.tables import durable, stored
+from ledgerwatch.llm.repeats import chosen_spans, covered, exact_copies, places_by_document, sha256_hex
+from ledgerwatch.llm.tables import stored
 
 
 def _doc_ids(part: pa.RecordBatch, row: np.ndarray) -> pa.Array:
@@ -82,13 +82,17 @@ def doubled_windows(marked: DataFrame, window: int) -> DataFrame:
 
 
 def without_words(marked: DataFrame, window: int) -> DataFrame:
-    """Drop the words of all windows that start at ``places``; the rest is joined by single spaces."""
+    """Drop the words of all windows that start at ``places``, or of all windows if the text is ``copied``.
+
+    The rest is joined by single spaces.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 data, offsets = text_bytes(part["text"])
                 words = find_words(data, offsets)
                 gone = covered(_at_places(part, words.per_row), window, len(words.row))
+                gone |= (np.asarray(part["copied"].fill_null(False)) & (words.per_row >= window))[words.row]
                 removed = np.bincount(words.row[gone], minlength=len(part))
                 last = np.cumsum(words.per_row)
                 texts = []
@@ -102,7 +106,7 @@ def without_words(marked: DataFrame, window: int) -> DataFrame:
                      pa.array(texts, pa.binary()).cast(pa.string()), pa.array(map(sha256_hex, texts), pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    return marked.select("doc_id", "text", "places").mapInArrow(
+    return marked.select("doc_id", "text", "places", "copied").mapInArrow(
         work, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
 
 
@@ -115,12 +119,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     ``doc_id`` has to be unique.
     """
     documents = documents.select("doc_id", "text")
-    halves = half_windows(documents, window)
-    repeated = durable(halves.groupBy("key").count().where("count > 1").select("key"))
-    marked = documents.join(places_by_document(halves.join(repeated, "key")), "doc_id")
+    copies = exact_copies(documents)
+    originals = documents.join(copies, "doc_id", "left_anti")
+    halves = half_windows(originals, window)
+    repeated = stored(halves.groupBy("key").count().where("count > 1").select("key"), "repeated-halves")
+    marked = originals.join(places_by_document(halves.join(repeated, "key")), "doc_id")
     windows = stored(doubled_windows(marked, window), "repeated-windows")
-    shared = durable(windows.groupBy("key", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                     .where("first < last").drop("last"))
+    shared = stored(windows.groupBy("key", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                    .where("first < last").drop("last"), "shared-windows")
     later = windows.where("not again").join(shared, ["key", "check"]).where("doc_id > first").select("doc_id", "at")
     places = stored(places_by_document(later.unionByName(windows.where("again").select("doc_id", "at"))), "removed-windows")
-    return without_words(documents.join(places, "doc_id", "left"), window)
+    return without_words(documents.join(places, "doc_id", "left").join(copies, "doc_id", "left"), window)
