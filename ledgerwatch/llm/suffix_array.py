@@ -80,6 +80,8 @@ def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarra
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``text`` in order; the last symbol has to be the only smallest one."""
+    if text.max(initial=0) < 1 << 16:
+        text = text.astype(np.uint16)  # these are sorted by radix
     if len(text) < 3:
         return np.argsort(text, kind="stable")
     smaller = _smaller_than_next(text)
