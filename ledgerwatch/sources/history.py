@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +50,31 @@ def bind_by_name(df: DataFrame, schema=PAYMENT_HISTORY) -> DataFrame:
     return df.select(*cols)
 
 
+def _csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.option("header", "true").option("inferSchema", "false").csv(paths)
+
+
 def load_payment_history(spark: SparkSession, patterns: str | list[str], first_only: bool = False,
                          fmt: str | None = None) -> DataFrame:
     """Typed history rows from every file matching ``patterns`` (CSV, JSON lines or Parquet).
 
-    CSV is read with a header and every column as text, then bound by name,
-    so a file whose columns come in another order still reads correctly.
+    Formats may be mixed, columns may come in any order and files may lack some:
+    files are read in groups of one format and, for CSV, one header, and every
+    group is bound by name.
     """
-    paths = find_files(spark, patterns, first_only)
-    fmt = fmt or _format_of(paths[0])
-    if fmt == "csv":
-        raw = spark.read.option("header", "true").option("inferSchema", "false").csv(paths)
-    elif fmt == "json":
-        raw = spark.read.json(paths)
-    else:
-        raw = spark.read.parquet(*paths)
-    return bind_by_name(raw)
+    groups: dict[tuple, list[str]] = {}
+    for path in find_files(spark, patterns, first_only):
+        kind = fmt or _format_of(path)
+        header = tuple(_csv(spark, [path]).columns) if kind == "csv" else ()
+        groups.setdefault((kind, header), []).append(path)
+    parts = []
+    for (kind, _), paths in groups.items():
+        if kind == "csv":
+            raw = _csv(spark, paths)
+        elif kind == "json":
+            as_text = ", ".join(f"`{name}` STRING" for name in PAYMENT_HISTORY.fieldNames())
+            raw = spark.read.schema(as_text).json(paths)
+        else:
+            raw = spark.read.option("mergeSchema", "true").parquet(*paths)
+        parts.append(bind_by_name(raw))
+    return reduce(DataFrame.unionByName, parts)
