@@ -32,7 +32,8 @@ class TrainingConfig:
     bn_epsilon: float = 1e-3
     seed: int = 42
     hidden: tuple[int, int, int] = (8, 4, 8)
-    rows_per_shard: int = 65536
+    rows_per_shard: int = 65536  # at least so many, while there are fewer shards than cores
+    max_shards: int | None = None  # one for each core by default
 
 
 def param_shapes(d: int, hidden=(8, 4, 8)) -> dict[str, tuple[int, ...]]:
@@ -173,9 +174,3 @@ def run_epoch(state: TrainingState, x: np.ndarray, order: np.ndarray, config: Tr
         total += loss
         batches += 1
     return total, batches
-
-
-def epoch_order(n: int, seed: int, epoch: int, shard: int) -> np.ndarray:
-    """A reproducible shuffle of a shard's rows for one epoch."""
-    rng = np.random.default_rng([seed, epoch, shard])
-    return rng.permutation(n)

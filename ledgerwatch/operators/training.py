@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.split import is_held_out
-from ledgerwatch.operators.autoencoder import TrainingConfig, TrainingState, epoch_order, run_epoch
+from ledgerwatch.operators.autoencoder import TrainingConfig, TrainingState, run_epoch
 from ledgerwatch.operators.features import (complete_money_rows, feature_names, normal_rows,
                                             type_vocabulary)
 from ledgerwatch.operators.network import BATCH_NORM, DENSE_LINEAR, DENSE_TANH, DetectorModel, Layer
@@ -82,24 +82,31 @@ def to_model(state: TrainingState, stats: ScalerStats, version: str | None, conf
 
 
 def _shard_trainer(state_vec: np.ndarray, d: int, epoch: int, config: TrainingConfig):
-    """The per-partition task: one epoch of mini-batch Adam for each shard it holds.
+    """The per-partition task: one epoch of mini-batch Adam over its rows as they stream in.
 
-    Partitions were hash-partitioned by shard, so each holds whole shards
-    (usually one); a shard is bounded by ``rows_per_shard`` rows.
+    Only the rows of one Arrow batch and an unfinished mini-batch are held.
     """
     def train(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True)
-        for shard, pdf in part.groupby("shard", sort=True):
-            # Sort by key so a shard's order does not depend on shuffle arrival.
-            pdf = pdf.sort_values("tx_id", kind="stable")
-            x = np.stack(pdf["z"].to_numpy()).astype(np.float64).reshape(len(pdf), d)
-            state = TrainingState.from_vector(state_vec, d, config)
-            total, count = run_epoch(state, x, epoch_order(len(x), config.seed, epoch, int(shard)), config)
-            yield pd.DataFrame({"shard": [int(shard)], "rows": [len(x)], "loss_sum": [total],
-                                "batches": [count], "state": [state.to_vector().tolist()]})
+        state = TrainingState.from_vector(state_vec, d, config)
+        waiting, rows, total, count = np.zeros((0, d)), 0, 0.0, 0
+
+        def step(x):
+            nonlocal rows, total, count
+            loss, steps = run_epoch(state, x, np.arange(len(x)), config)
+            rows, total, count = rows + len(x), total + loss, count + steps
+
+        for pdf in batches:
+            if len(pdf):
+                waiting = np.concatenate([waiting, np.stack(pdf["z"].to_numpy()).astype(np.float64).reshape(-1, d)])
+                full = len(waiting) // config.batch_size * config.batch_size
+                if full:
+                    step(waiting[:full])
+                    waiting = waiting[full:]
+        if len(waiting):
+            step(waiting)
+        if rows:
+            yield pd.DataFrame({"rows": [rows], "loss_sum": [total], "batches": [count],
+                                "state": [state.to_vector().tolist()]})
     return train
 
 
@@ -109,6 +116,7 @@ class EpochRecord:
     train_loss: float
     validation_loss: float | None
     kept: bool = False
+    batches: int = 0
 
 
 @dataclass
@@ -155,24 +163,28 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
     d = len(stats.feature_names)
     rows = training_set(history, stats, seed=config.seed)
     train_rows = stats.rows
-    shards = max(1, math.ceil(train_rows / config.rows_per_shard))
+    # Beyond one shard for each core, more rows mean more steps in each shard.
+    most = config.max_shards or spark.sparkContext.defaultParallelism
+    shards = min(most, max(1, math.ceil(train_rows / config.rows_per_shard)))
     # Hash rows into shards once and checkpoint them; every epoch then runs
     # over the same partitions with no further shuffle of the rows.
-    train = (rows.filter(~F.col("is_validation"))
-             .select("tx_id", "z", F.pmod(F.xxhash64(F.lit(config.seed), "tx_id"), F.lit(shards))
-                     .cast("int").alias("shard"))
-             .repartition(shards, "shard")
+    train = (rows.filter(~F.col("is_validation")).select("tx_id", "z").repartition(shards, "tx_id")
              .checkpoint(eager=True))
     validation = (model_rows(history, seed=config.seed).filter(F.col("is_validation")).persist())
     validation_rows = validation.count()
+    if not validation_rows:
+        validation.unpersist()
+        raise ValueError("no row is held out for validation; early stopping needs some")
     state = TrainingState.fresh(d, config)
     records: list[EpochRecord] = []
     snapshots: list[TrainingState] = []
     try:
         for epoch in range(1, config.epochs + 1):
             trainer = _shard_trainer(state.to_vector(), d, epoch, config)
-            per_shard = train.mapInPandas(
-                trainer, "shard INT, rows BIGINT, loss_sum DOUBLE, batches BIGINT, state ARRAY<DOUBLE>")
+            # A new order for each epoch, sorted within the shards.
+            shuffled = train.sortWithinPartitions(F.xxhash64(F.lit(config.seed + epoch), "tx_id"), "tx_id").select("z")
+            per_shard = shuffled.mapInPandas(
+                trainer, "rows BIGINT, loss_sum DOUBLE, batches BIGINT, state ARRAY<DOUBLE>")
             # Row-weighted average of the shard states, element by element.
             averaged = (per_shard.select("rows", "loss_sum", "batches", F.posexplode("state").alias("pos", "value"))
                         .groupBy("pos")
@@ -184,8 +196,8 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
             loss_sum, batches = averaged[0]["loss_sum"], averaged[0]["batches"]
             state = TrainingState.from_vector(vec, d, config)
             candidate = to_model(state, stats, version, config)
-            val_loss = _mean_score(validation, candidate) if validation_rows else None
-            records.append(EpochRecord(epoch, float(loss_sum / max(batches, 1)), val_loss))
+            val_loss = _mean_score(validation, candidate)
+            records.append(EpochRecord(epoch, float(loss_sum / max(batches, 1)), val_loss, batches=int(batches)))
             snapshots.append(state)
             if epochs_without_gain([r.validation_loss for r in records]) >= config.patience:
                 break

@@ -93,3 +93,16 @@ def test_training_is_repeatable(spark, sf001, trained):
     again = fit_autoencoder(spark, history, config, "vtest")
     assert [r.validation_loss for r in again.history] == pytest.approx([r.validation_loss for r in trained.history],
                                                                         rel=1e-9)
+
+
+def test_more_rows_take_more_steps_on_as_many_shards(spark):
+    # Made-up payments.
+    def steps(rows):
+        history = spark.range(rows).select(
+            F.col("id").alias("tx_id"), F.lit(0).alias("isFraud"), F.lit("PAYMENT").alias("type"),
+            *[(F.col("id") * k % 97).cast("double").alias(name) for k, name in enumerate(
+                ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"], 1)])
+        config = TrainingConfig(batch_size=50, rows_per_shard=500, max_shards=2, epochs=1)
+        return fit_autoencoder(spark, history, config).history[0].batches
+
+    assert steps(16000) == pytest.approx(4 * steps(4000), rel=0.1)
