@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.json_fields import message_text
 from ledgerwatch.operators.network import TYPE_PREFIX, DetectorModel, feature_column
-from ledgerwatch.schemas import MONEY_FIELDS
+from ledgerwatch.schemas import MONEY_FIELDS, NUMBER_TEXT
 
-# Columns that never enter the model: identities, labels and time.
-NON_FEATURE_COLUMNS = ["nameOrig", "nameDest", "isFlaggedFraud", "isFraud", "step"]
 
 
 def select_features(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -140,6 +138,7 @@ def cast_money_fields(messages: DataFrame, keep: tuple[str, ...] = ("msg_partiti
         n, s, b = F.col(f"_n.{m}"), F.col(f"_s.{m}"), F.col(f"_b.{m}")
         out.append(F.when(n.isNotNull(), n)
                    .when(b.isNotNull(), F.lit(None).cast("double"))
-                   .when(s.isNotNull(), F.trim(s).cast("double"))
+                   .when(s.isNotNull(), F.when(F.trim(s).rlike(NUMBER_TEXT), F.trim(s))
+                         .otherwise(F.concat(F.lit("no number: "), s)).cast("double"))
                    .alias(m))
     return staged.select(*keep, *out)

@@ -45,6 +45,9 @@ class Layer:
         return self.weights[i * self.n_out + j]
 
 
+LAYER_KINDS = (DENSE_TANH, BATCH_NORM, DENSE_TANH, DENSE_TANH, DENSE_LINEAR)
+
+
 @dataclass(frozen=True)
 class DetectorModel:
     """Feature order, scaler and network of one detector version."""
@@ -67,8 +70,9 @@ class DetectorModel:
             raise ModelError(f"model {self.version!r}: scaler length differs from {d} features")
         if any(s is None or s == 0 or math.isnan(s) for s in self.scaler_scale):
             raise ModelError(f"model {self.version!r}: scaler scale must be non-zero")
-        if not self.layers:
-            raise ModelError(f"model {self.version!r} has no layers")
+        kinds = tuple(layer.kind for layer in self.layers)
+        if kinds != LAYER_KINDS:
+            raise ModelError(f"model {self.version!r} has the layers {kinds}, not {LAYER_KINDS}")
         if self.layers[0].n_in != d or self.layers[-1].n_out != d:
             raise ModelError(f"model {self.version!r}: network width differs from {d} features")
         previous = d

@@ -20,12 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.schemas import MONEY_FIELDS
+from ledgerwatch.schemas import MONEY_FIELDS, NUMBER_TEXT
 
 WHOLE_FIELDS = {"step": 1, "isFraud": 0, "isFlaggedFraud": 0}
-TEXT_FIELDS = ["type", "nameOrig", "nameDest"]
-REQUIRED = ["type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
-            "nameDest", "oldbalanceDest", "newbalanceDest"]
 _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 
@@ -43,7 +40,7 @@ def _is_numeric_kind(kind: Column) -> Column:
 
 
 def _string_to_double(text: Column) -> Column:
-    return F.trim(text).try_cast("double")
+    return F.when(F.trim(text).rlike(NUMBER_TEXT), F.trim(text)).try_cast("double")
 
 
 def validated_requests(requests: DataFrame, body: str = "body",

@@ -79,7 +79,3 @@ def apply_scaler(df: DataFrame, model: DetectorModel, keep: tuple[str, ...] = ("
     """``keep`` columns plus ``z``, the model's scaled feature array."""
     return df.select(*keep, scaled_array(list(model.feature_names), model.scaler_mean,
                                          model.scaler_scale).alias("z"))
-
-
-def money_feature_names() -> list[str]:
-    return list(MONEY_FIELDS)

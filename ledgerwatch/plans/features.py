@@ -67,7 +67,3 @@ def training_set(spark: SparkSession, folder: str) -> DataFrame:
 def cast_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five money fields of raw messages as doubles; non-numeric text fails the job."""
     return feat.cast_money_fields(inputs.raw_messages(spark, folder))
-
-
-def history_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.history(spark, folder).select(*[F.col(f.name) for f in PAYMENT_HISTORY.fields])

@@ -156,7 +156,3 @@ def route_all_messages(spark: SparkSession, folder: str, version: str | None = N
     log_keys = (log.select((F.col("id") - F.lit(first or 0) + F.lit(1)).alias("_rank"))
                 .join(ranked, "_rank").select(F.lit("alert_log").alias("sink"), *MESSAGE_KEY))
     return preds.unionByName(alerts).unionByName(log_keys)
-
-
-def transaction_fields() -> list[str]:
-    return list(TRANSACTION_FIELDS)

@@ -94,3 +94,6 @@ TRANSACTION_ARCHIVE = T.StructType(
     + [f for f in TRANSACTION.fields if f.name != "isFlaggedFraud"]
     + [T.StructField("created_at", T.TimestampNTZType())]
 )
+
+# Text that counts as a number; casts alone would also take a Java suffix or hexadecimal digits.
+NUMBER_TEXT = r"(?i)^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf(?:inity)?)$"

@@ -104,7 +104,3 @@ def append_jdbc_alert_log(rows: DataFrame, url: str, table: str = "fraud_logs",
     """Append through JDBC; the database assigns ids.  Commits per partition."""
     rows.select(*[c for c in ALERT_LOG_COLUMNS if c != "id"]).write.jdbc(
         url, table, mode="append", properties=options)
-
-
-def fixed_time(at: _dt.datetime | None) -> _dt.datetime:
-    return at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

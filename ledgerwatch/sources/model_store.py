@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.network import DetectorModel, Layer, ModelError
 from ledgerwatch.schemas import MODEL_LAYERS, MODEL_VERSIONS
 
-# A version has a few layers; more rows than this means a broken store.
-_MAX_LAYER_ROWS = 64
 
 
 def newest_version(versions: DataFrame) -> str:
@@ -47,14 +45,9 @@ def load_model(versions: DataFrame, layers: DataFrame, version: str | None = Non
     if len(head) > 1:
         raise ModelError(f"model version {version!r} is stored twice")
     meta = head[0]
-    # Copies of a layer row are identical, so the first one seen is kept; the
-    # version's rows are few, so they are de-duplicated here without a shuffle.
-    rows = layers.filter(F.col("version") == F.lit(version)).limit(_MAX_LAYER_ROWS + 1).collect()
-    if len(rows) > _MAX_LAYER_ROWS:
-        raise ModelError(f"model version {version!r} has too many layer rows")
-    by_index = {}
-    for r in rows:
-        by_index.setdefault(r["layer"], r)
+    # Copies of a layer row are identical, so any one of them will do.
+    rows = layers.filter(F.col("version") == F.lit(version)).dropDuplicates(["layer"]).collect()
+    by_index = {r["layer"]: r for r in rows}
     if not by_index or sorted(by_index) != list(range(len(by_index))):
         raise ModelError(f"model version {version!r}: layers {sorted(by_index)} are not 0..n-1")
     built = []
