@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerwatch.functions.json_fields import encode_json
 from ledgerwatch.operators import alerts, reports

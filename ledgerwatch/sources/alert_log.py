@@ -8,7 +8,6 @@ JDBC table can be used instead through ``read_jdbc_alert_log`` /
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
