@@ -1,7 +1,7 @@
 """Decode transaction messages from JSON and encode rows as JSON messages.
 
-Decoding uses ``from_json`` with a fixed schema, which gives exactly the
-field rules of the transaction topic: keys match case-sensitively, integer
+Decoding uses ``from_json`` with a fixed schema and keeps the field rules of
+the transaction topic: keys match case-sensitively, integer
 fields take JSON integers only (``12.0`` and ``"12"`` give null), money
 fields take any JSON number including a bare ``NaN``, a number in a text
 field is kept as its text, and an unreadable or non-object message gives
@@ -16,8 +16,13 @@ from pyspark.sql import types as T
 
 from ledgerwatch.schemas import PREDICTION, TRANSACTION
 
-# Options for from_json: keep bare NaN / Infinity tokens as numbers.
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+# Options for from_json: keep bare NaN / Infinity tokens as numbers, take only double quotes.
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
+# A JSON number as the value of a key, up to the end of that value.
+_NUMBER_VALUE = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+# Quoted words that the parser would otherwise take for numbers.
+_QUOTED_NON_FINITE = r'"[+-]?(?:NaN|INF|Infinity)"'
 
 # Options for to_json: write nulls instead of dropping the key, and
 # timestamps as ISO-8601 text to the microsecond.
@@ -33,18 +38,43 @@ def message_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_struct(text: Column, schema: T.StructType = TRANSACTION) -> Column:
-    """Parse JSON text into a struct of ``schema``; unreadable text gives a null struct."""
-    return F.from_json(text, schema, _DECODE_OPTIONS)
+def _key_pattern(names: list[str]) -> str:
+    """Any of these keys and its colon.  Quotes inside a JSON string are escaped, so it matches keys alone."""
+    return rf'(?<!\\)("(?:{"|".join(names)})"\s*:\s*)'
+
+
+def _keep_source_text(text: Column, schema: T.StructType) -> Column:
+    """Quote bare numbers of text fields, and make quoted NaN or infinity of number fields null."""
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    if texts:
+        text = F.regexp_replace(text, _key_pattern(texts) + _NUMBER_VALUE, '$1"$2"')
+    if doubles:
+        text = F.regexp_replace(text, _key_pattern(doubles) + _QUOTED_NON_FINITE, "$1null")
+    return text
+
+
+def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``name``: the one JSON object that ``text`` holds, else null.
+
+    ``from_json`` alone stops reading after the first object.  Here the text is
+    the only element of an array inside an object with a closing field, so text
+    before or after the object makes the result null.
+    """
+    wrapped = T.StructType([T.StructField("values", T.ArrayType(schema)), T.StructField("closed", T.BooleanType())])
+    whole = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    parsed = df.select(*keep, F.from_json(whole, wrapped, _DECODE_OPTIONS).alias("_json"))
+    single = F.col("_json.closed") & (F.size("_json.values") == 1)
+    return parsed.select(*keep, F.when(single, F.get("_json.values", F.lit(0))).alias(name))
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType = TRANSACTION,
                     keep: tuple[str, ...] = ("msg_partition", "msg_offset"),
                     value: str = "value") -> DataFrame:
     """One row per message: the ``keep`` columns followed by the decoded fields."""
-    parsed = decode_struct(message_text(F.col(value)), schema).alias("_msg")
-    fields = [F.col(f"_msg.{f.name}").alias(f.name) for f in schema.fields]
-    return messages.select(*keep, parsed).select(*keep, *fields)
+    text = _keep_source_text(message_text(F.col(value)), schema)
+    parsed = with_json_object(messages, text, schema, "_msg", list(keep))
+    return parsed.select(*keep, *[F.col(f"_msg.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def decode_predictions(messages: DataFrame,

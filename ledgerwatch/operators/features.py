@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerwatch.functions.json_fields import message_text
+from ledgerwatch.functions.json_fields import message_text, with_json_object
 from ledgerwatch.operators.network import TYPE_PREFIX, DetectorModel, feature_column
 from ledgerwatch.schemas import MONEY_FIELDS, NUMBER_TEXT
 
 
-
 def select_features(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The model inputs of each row: ``type`` and the five money fields.
 
@@ -127,18 +127,12 @@ def cast_money_fields(messages: DataFrame, keep: tuple[str, ...] = ("msg_partiti
     unreadable message gives null.  A string that is not a number makes the
     job fail (ANSI cast), so bad input is never silently zeroed.
     """
-    text = message_text(F.col(value))
-    as_number = F.from_json(text, ", ".join(f"{m} DOUBLE" for m in MONEY_FIELDS),
-                            {"allowNonNumericNumbers": "true"})
-    as_text = F.from_json(text, ", ".join(f"{m} STRING" for m in MONEY_FIELDS))
-    as_flag = F.from_json(text, ", ".join(f"{m} BOOLEAN" for m in MONEY_FIELDS))
-    staged = messages.select(*keep, as_number.alias("_n"), as_text.alias("_s"), as_flag.alias("_b"))
+    schema = T.StructType([T.StructField(m, T.VariantType()) for m in MONEY_FIELDS])
+    parsed = with_json_object(messages, message_text(F.col(value)), schema, "_msg", list(keep))
     out = []
     for m in MONEY_FIELDS:
-        n, s, b = F.col(f"_n.{m}"), F.col(f"_s.{m}"), F.col(f"_b.{m}")
-        out.append(F.when(n.isNotNull(), n)
-                   .when(b.isNotNull(), F.lit(None).cast("double"))
-                   .when(s.isNotNull(), F.when(F.trim(s).rlike(NUMBER_TEXT), F.trim(s))
-                         .otherwise(F.concat(F.lit("no number: "), s)).cast("double"))
-                   .alias(m))
-    return staged.select(*keep, *out)
+        text = F.trim(F.call_function("try_variant_get", F.col(f"_msg.{m}"), F.lit("$"), F.lit("string")))
+        is_flag = F.to_json(F.col(f"_msg.{m}")).isin("true", "false")
+        out.append(F.when(~is_flag, F.when(text.rlike(NUMBER_TEXT), text)
+                          .otherwise(F.concat(F.lit("no number: "), text))).cast("double").alias(m))
+    return parsed.select(*keep, *out)

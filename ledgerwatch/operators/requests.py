@@ -1,7 +1,7 @@
 """Validation of posted transaction bodies by the ingest endpoint's field rules.
 
-Bodies are parsed once into a VARIANT, and each field's JSON type is read
-with ``schema_of_variant``, so the rules run inside the JVM:
+Each body is parsed once, with every known field as a VARIANT that keeps its
+JSON type, so the rules run inside the JVM:
 
 * the body must be a JSON object;
 * type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest,
@@ -20,27 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.schemas import MONEY_FIELDS, NUMBER_TEXT
+from pyspark.sql import types as T
+
+from ledgerwatch.functions.json_fields import with_json_object
+from ledgerwatch.schemas import MONEY_FIELDS, NUMBER_TEXT, TRANSACTION_FIELDS
 
 WHOLE_FIELDS = {"step": 1, "isFraud": 0, "isFlaggedFraud": 0}
-_INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
-
-
-def _field(v: Column, name: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(f"$.{name}"), F.lit("variant"))
-
-
-def _kind(field: Column) -> Column:
-    return F.call_function("schema_of_variant", field)
-
-
-def _is_numeric_kind(kind: Column) -> Column:
-    return kind.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-
-
-def _string_to_double(text: Column) -> Column:
-    return F.when(F.trim(text).rlike(NUMBER_TEXT), F.trim(text)).try_cast("double")
+_BODY = T.StructType([T.StructField(name, T.VariantType()) for name in TRANSACTION_FIELDS])
 
 
 def validated_requests(requests: DataFrame, body: str = "body",
@@ -48,58 +35,41 @@ def validated_requests(requests: DataFrame, body: str = "body",
     """Every request with ``accepted``, ``reason`` and the 11 typed fields.
 
     Fields are filled only for accepted requests; ``reason`` names every
-    failing field of a rejected one.  The work is staged in projections (parse,
-    extract each field, read its JSON type and values, judge) so that each
-    step's expressions stay small enough for generated code.
+    failing field of a rejected one.  The verdict leaves through a one-element
+    ``inline``, so a filter on it can't be pushed back through the rules, which
+    would run them twice.
     """
-    names = ["step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
-             "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud"]
-    parsed = requests.select(*keep, F.col(body), F.try_parse_json(F.col(body)).alias("_v"))
-    parsed = parsed.select(*keep, body, (F.col("_v").isNotNull() & _kind(F.col("_v")).startswith("OBJECT"))
-                           .alias("_obj"), *[_field(F.col("_v"), n).alias(f"_f_{n}") for n in names])
-    typed = []
-    for n in names:
-        f = F.col(f"_f_{n}")
-        typed += [f.isNull().alias(f"_miss_{n}"), _kind(f).alias(f"_k_{n}"),
-                  F.call_function("try_variant_get", f, F.lit("$"), F.lit("string")).alias(f"_t_{n}"),
-                  F.call_function("try_variant_get", f, F.lit("$"), F.lit("double")).alias(f"_n_{n}")]
-    typed_df = parsed.select(*keep, body, "_obj", *typed)
+    columns = [*keep, body]
+    parsed = with_json_object(requests, F.col(body), _BODY, "_body", columns)
+    texts = parsed.select(*columns, "_body", *[
+        F.call_function("try_variant_get", F.col(f"_body.{n}"), F.lit("$"), F.lit("string")).alias(f"_text_{n}")
+        for n in TRANSACTION_FIELDS])
     problems: list[Column] = []
     values: list[Column] = []
-    for n in names:
-        missing, kind = F.col(f"_miss_{n}"), F.col(f"_k_{n}")
-        text, number = F.col(f"_t_{n}"), F.col(f"_n_{n}")
-        as_double = (F.when(_is_numeric_kind(kind), number)
-                     .when(kind == F.lit("STRING"), _string_to_double(text)))
+    for n in TRANSACTION_FIELDS:
+        missing, text = F.col(f"_body.{n}").isNull(), F.col(f"_text_{n}")
+        number = F.when(F.trim(text).rlike(NUMBER_TEXT), F.trim(text)).try_cast("double")
         if n in WHOLE_FIELDS:
-            whole = (as_double.isNotNull() & ~F.isnan(as_double) & (as_double == F.floor(as_double))
-                     & (as_double >= F.lit(_INT_MIN)) & (as_double <= F.lit(_INT_MAX)))
-            problems.append(F.when(~missing & ~F.coalesce(whole, F.lit(False)),
-                                   F.lit(f"{n} is not a whole number")))
-            values.append(F.when(missing, F.lit(WHOLE_FIELDS[n])).otherwise(as_double.cast("int")).alias(n))
+            whole = (number == F.floor(number)) & number.between(_INT_MIN, _INT_MAX)
+            problems.append(F.when(~missing & ~F.coalesce(whole, F.lit(False)), F.lit(f"{n} is not a whole number")))
+            values.append(F.when(missing, F.lit(WHOLE_FIELDS[n])).otherwise(number.try_cast("int")).alias(n))
         elif n in MONEY_FIELDS:
-            problems.append(F.when(missing, F.lit(f"{n} is missing")))
-            problems.append(F.when(~missing & as_double.isNull(), F.lit(f"{n} is not a number")))
-            values.append(as_double.alias(n))
+            problems.append(F.when(missing, F.lit(f"{n} is missing"))
+                            .when(number.isNull(), F.lit(f"{n} is not a number")))
+            values.append(number.alias(n))
         else:
-            problems.append(F.when(missing, F.lit(f"{n} is missing")))
-            problems.append(F.when(~missing & (kind != F.lit("STRING")), F.lit(f"{n} is not a string")))
+            kind = F.call_function("schema_of_variant", F.col(f"_body.{n}"))
+            problems.append(F.when(missing, F.lit(f"{n} is missing"))
+                            .when(kind != "STRING", F.lit(f"{n} is not a string")))
             values.append(text.alias(n))
-    reason = F.when(~F.col("_obj"), F.lit("not a JSON object")).otherwise(F.concat_ws("; ", *problems))
-    judged = typed_df.select(*keep, body, F.when(reason != F.lit(""), reason).alias("reason"), *values)
+    reason = F.when(F.col("_body").isNull(), F.lit("not a JSON object")).otherwise(F.concat_ws("; ", *problems))
+    judged = texts.select(*columns, F.inline(F.array(F.struct(F.nullif(reason, F.lit("")).alias("reason"), *values))))
     accepted = F.col("reason").isNull()
-    return judged.select(*keep, body, accepted.alias("accepted"), "reason",
-                         *[F.when(accepted, F.col(n)).alias(n) for n in names])
+    return judged.select(*columns, accepted.alias("accepted"), "reason",
+                         *[F.when(accepted, F.col(n)).alias(n) for n in TRANSACTION_FIELDS])
 
 
 def accepted_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """The accepted requests as typed transaction rows with defaults filled."""
-    from ledgerwatch.schemas import TRANSACTION_FIELDS
     return (validated_requests(requests, keep=keep)
             .filter(F.col("accepted")).select(*keep, *TRANSACTION_FIELDS))
-
-
-def rejected_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """The refused requests with their body unchanged and the reason."""
-    return (validated_requests(requests, keep=keep)
-            .filter(~F.col("accepted")).select(*keep, "body", "reason"))

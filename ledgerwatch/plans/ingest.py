@@ -26,9 +26,22 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     return req.accepted_requests(inputs.api_requests(spark, folder))
 
 
-def rejected_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Refused requests with their body and reason."""
-    return req.rejected_requests(inputs.api_requests(spark, folder))
+def quarantine_rejects(spark: SparkSession, checked: DataFrame, location: str, batch_id: int = 0) -> None:
+    """Keep the refused requests of a validated batch, with body and reason, in the quarantine table."""
+    rejects = checked.filter(~F.col("accepted")).select("request_id", "body", "reason")
+    batches.commit_batch(spark, location, batch_id,
+                         lambda path: rejects.write.mode("errorifexists").parquet(path))
+
+
+def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    return batches.read_folder_table(spark, location, QUARANTINE)
+
+
+def rejected_requests(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Write refused requests to a quarantine table and return what it holds."""
+    location = location or scratch_path(spark, "quarantine")
+    quarantine_rejects(spark, req.validated_requests(inputs.api_requests(spark, folder)), location)
+    return read_quarantine(spark, location)
 
 
 def ingest(spark: SparkSession, requests: DataFrame, topic: Topic, quarantine: str, batch_id: int = 0) -> None:
@@ -39,12 +52,10 @@ def ingest(spark: SparkSession, requests: DataFrame, topic: Topic, quarantine: s
     checked = req.validated_requests(requests).persist()
     try:
         accepted = (checked.filter(F.col("accepted")).select("request_id", *TRANSACTION_FIELDS)
-                    .sortWithinPartitions("request_id"))
+                    .repartitionByRange("request_id").sortWithinPartitions("request_id"))
         messages = accepted.select("request_id", encode_json(accepted, TRANSACTION_FIELDS).alias("value"))
         write_messages(spark, messages, topic, batch_id, ["request_id"])
-        rejects = checked.filter(~F.col("accepted")).select("request_id", "body", "reason")
-        batches.commit_batch(spark, quarantine, batch_id,
-                             lambda path: rejects.write.mode("errorifexists").parquet(path))
+        quarantine_rejects(spark, checked, quarantine, batch_id)
     finally:
         checked.unpersist()
 
@@ -58,10 +69,6 @@ def ingest_requests(spark: SparkSession, folder: str, workdir: str | None = None
     return decode_messages(published, keep=("request_id",))
 
 
-def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return batches.read_folder_table(spark, location, QUARANTINE)
-
-
 def replay(spark: SparkSession, history: DataFrame, topic: Topic, batch_id: int = 0) -> None:
     """Publish one JSON message per history row (13 fields), keeping file order per partition."""
     columns = [f.name for f in PAYMENT_HISTORY.fields]

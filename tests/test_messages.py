@@ -12,6 +12,7 @@ from ledgerwatch.operators.features import cast_money_fields
 from ledgerwatch.operators.reports import monitor_feed
 from ledgerwatch.operators.requests import validated_requests
 from ledgerwatch.operators.scoring import flag_anomalies
+from ledgerwatch.plans import ingest, inputs
 
 
 def messages(spark, values):
@@ -36,6 +37,20 @@ def test_decode_follows_field_rules(spark):
     assert len(got) == 9
 
 
+def test_decode_is_strict_and_keeps_number_text(spark):
+    # Made-up messages, several deliberately malformed for the test.
+    df = messages(spark, ['{"step":1,"amount":5} trailing', "{'step':1}", '{"step":1},{"step":2}', '{"step":1}]',
+                          '{"step":1,"amount":"NaN","oldbalanceOrg":"Infinity","newbalanceOrg":NaN}',
+                          '{"type":1.50,"nameOrig":1e2 ,"nameDest":"\\"type\\": 7"}', '{"step":1,"x":1,"x":2}', ""])
+    got = {r["msg_offset"]: r for r in decode_messages(df).collect()}
+    assert len(got) == 8
+    for k in (0, 1, 2, 3, 7):
+        assert all(v is None for v in got[k][2:]), k
+    assert got[4]["step"] == 1 and got[4]["amount"] is None and got[4]["oldbalanceOrg"] is None
+    assert (got[5]["type"], got[5]["nameOrig"], got[5]["nameDest"]) == ("1.50", "1e2", '"type": 7')
+    assert got[6]["step"] == 1
+
+
 def test_prediction_fields_take_only_json_types(spark):
     df = messages(spark, ['{"anomaly_score":0.5,"is_fraud_prediction":true}',
                           '{"anomaly_score":"0.5","is_fraud_prediction":"true"}',
@@ -74,9 +89,9 @@ def test_cast_money_fields_parses_numeric_text_and_fails_on_other_text(spark):
     assert rows[0]["amount"] == 5.5 and rows[0]["oldbalanceOrg"] == 1.0
     assert math.isnan(rows[0]["newbalanceOrig"]) and rows[0]["oldbalanceDest"] is None
     assert rows[1]["amount"] is None
-    bad = messages(spark, ['{"amount":"five"}'])
-    with pytest.raises(Exception):
-        cast_money_fields(bad).collect()
+    for text in ("five", "5.5d", "0x1p3", ""):
+        with pytest.raises(Exception):
+            cast_money_fields(messages(spark, [json.dumps({"amount": text})])).collect()
 
 
 BASE = {"type": "PAYMENT", "amount": 5.0, "nameOrig": "C1", "oldbalanceOrg": 1.0, "newbalanceOrig": 0.0,
@@ -100,6 +115,8 @@ def test_validation_rules(spark):
         2: _with(amount="5.5", step=1.0, channel="app"),
         3: _with(step="3"),
         4: _with(amount=-2),
+        5: _with(amount=math.nan),
+        6: _with()[:-1] + ', "note": 1, "note": 2}',
         10: _with(type=KeyError),
         11: _with(nameOrig=None),
         12: _with(step=1.5),
@@ -109,15 +126,33 @@ def test_validation_rules(spark):
         16: "",
         17: "null",
         18: _with(amount="abc"),
+        19: _with(amount="5d"),
+        20: _with() + " trailing",
+        21: None,
     }
     df = spark.createDataFrame(list(bodies.items()), "request_id BIGINT, body STRING")
     out = {r["request_id"]: r for r in validated_requests(df).collect()}
-    for rid in (1, 2, 3, 4):
+    for rid in (1, 2, 3, 4, 5, 6):
         assert out[rid]["accepted"], out[rid]["reason"]
     assert (out[1]["step"], out[1]["isFraud"], out[1]["isFlaggedFraud"]) == (1, 0, 0)
     assert out[2]["amount"] == 5.5 and out[2]["step"] == 1
     assert out[3]["step"] == 3
-    for rid in (10, 11, 12, 13, 14, 15, 16, 17, 18):
+    for rid in (10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21):
         assert not out[rid]["accepted"] and out[rid]["reason"], rid
     assert "type" in out[10]["reason"] and "step" in out[12]["reason"]
-    assert out[15]["reason"] == "not a JSON object"
+    assert out[15]["reason"] == out[20]["reason"] == "not a JSON object"
+    assert math.isnan(out[5]["amount"])
+
+
+def test_ingest_publishes_in_order_and_quarantines_the_rest(spark, sf001, workdir):
+    published = ingest.ingest_requests(spark, sf001, workdir)
+    refused = ingest.read_quarantine(spark, f"{workdir}/quarantine")
+    accepted = ingest.validate_requests(spark, sf001)
+    assert refused.filter("reason = '' OR reason IS NULL").isEmpty() and not refused.isEmpty()
+    assert published.count() + refused.count() == inputs.api_requests(spark, sf001).count()
+    assert published.select("request_id").exceptAll(accepted.select("request_id")).isEmpty()
+    spans = sorted(tuple(r) for r in published.groupBy(F.input_file_name()).agg(
+        F.min("request_id").alias("low"), F.max("request_id").alias("high")).select("low", "high").collect())
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    again = ingest.rejected_requests(spark, sf001, f"{workdir}/again")
+    assert sorted(r[0] for r in again.collect()) == sorted(r[0] for r in refused.collect())
