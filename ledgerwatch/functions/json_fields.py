@@ -40,17 +40,19 @@ def message_text(value: Column) -> Column:
 
 def _key_pattern(names: list[str]) -> str:
     """Any of these keys and its colon.  Quotes inside a JSON string are escaped, so it matches keys alone."""
-    return rf'(?<!\\)("(?:{"|".join(names)})"\s*:\s*)'
+    return rf'("(?<!\\")(?:{"|".join(names)})"\s*:\s*)'
 
 
 def _keep_source_text(text: Column, schema: T.StructType) -> Column:
     """Quote bare numbers of text fields, and make quoted NaN or infinity of number fields null."""
     texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
+    if doubles:
+        # The plain search spares nearly all messages the pattern.
+        found = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+        text = F.when(found, F.regexp_replace(text, _key_pattern(doubles) + _QUOTED_NON_FINITE, "$1null")).otherwise(text)
     if texts:
         text = F.regexp_replace(text, _key_pattern(texts) + _NUMBER_VALUE, '$1"$2"')
-    if doubles:
-        text = F.regexp_replace(text, _key_pattern(doubles) + _QUOTED_NON_FINITE, "$1null")
     return text
 
 

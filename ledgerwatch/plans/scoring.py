@@ -12,6 +12,7 @@ from ledgerwatch.operators.requests import accepted_requests
 from ledgerwatch.plans import inputs
 from ledgerwatch.schemas import PAYMENT_HISTORY, TRANSACTION_FIELDS
 from ledgerwatch.session import scratch_path
+from ledgerwatch.sources.alert_log import create_alert_log, load_logged_messages
 from ledgerwatch.sources.topics import Topic, read_messages, write_messages
 from ledgerwatch.streaming.routing import (MESSAGE_KEY, MESSAGE_KEY_SCHEMA, Sinks, prediction_messages,
                                            route_results)
@@ -136,7 +137,6 @@ def route_all_messages(spark: SparkSession, folder: str, version: str | None = N
                        threshold: float = T_DEFAULT, workdir: str | None = None,
                        batch_id: int = 0) -> DataFrame:
     """Treat every raw message as one batch, route it, and list what each sink received."""
-    from ledgerwatch.sources.alert_log import create_alert_log, load_alert_log
     workdir = workdir or scratch_path(spark, "route")
     sinks = Sinks(Topic("json", f"{workdir}/predictions"), Topic("json", f"{workdir}/alerts"),
                   f"{workdir}/alert_log")
@@ -147,12 +147,5 @@ def route_all_messages(spark: SparkSession, folder: str, version: str | None = N
     preds = read_messages(spark, sinks.predictions, MESSAGE_KEY_SCHEMA).select(
         F.lit("predictions").alias("sink"), *MESSAGE_KEY)
     alerts = read_messages(spark, sinks.alerts, MESSAGE_KEY_SCHEMA).select(F.lit("alerts").alias("sink"), *MESSAGE_KEY)
-    # The alert log carries no message key; join its rows back by arrival rank.
-    log = load_alert_log(spark, sinks.alert_log)
-    flagged = scored.filter(F.col("is_fraud_prediction")).select("msg_ts", *MESSAGE_KEY)
-    from ledgerwatch.operators.ordering import arrival_order, consecutive_numbers
-    ranked = consecutive_numbers(flagged, arrival_order(), start=1, name="_rank")
-    first = log.agg(F.min("id").alias("first")).collect()[0]["first"]
-    log_keys = (log.select((F.col("id") - F.lit(first or 0) + F.lit(1)).alias("_rank"))
-                .join(ranked, "_rank").select(F.lit("alert_log").alias("sink"), *MESSAGE_KEY))
-    return preds.unionByName(alerts).unionByName(log_keys)
+    logged = load_logged_messages(spark, sinks.alert_log).select(F.lit("alert_log").alias("sink"), *MESSAGE_KEY)
+    return preds.unionByName(alerts).unionByName(logged)

@@ -48,6 +48,10 @@ TOPIC_MESSAGE = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# What identifies a message of a topic.
+MESSAGE_KEY_SCHEMA = T.StructType([T.StructField("msg_partition", T.IntegerType()),
+                                   T.StructField("msg_offset", T.LongType())])
+
 ALERT_LOG = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("amount", T.DoubleType()),

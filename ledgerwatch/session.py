@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from ledgerwatch.sources.files import remove_own
+
 # Let the JIT compile the large generated methods that the scoring network produces.
 JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 
@@ -36,6 +40,8 @@ def build_session(master: str | None = None, app_name: str = "ledgerwatch",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove a checkpoint once nothing refers to it any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.driver.extraJavaOptions": JIT_OPTIONS,
         "spark.executor.extraJavaOptions": JIT_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
@@ -74,3 +80,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the checkpoint folder for job output."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh scratch location that is removed again at the end."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        remove_own(spark, path)

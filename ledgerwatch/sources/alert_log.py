@@ -8,13 +8,14 @@ JDBC table can be used instead through ``read_jdbc_alert_log`` /
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwatch.operators.ordering import arrival_order, consecutive_numbers
-from ledgerwatch.schemas import ALERT_LOG, ALERT_LOG_COLUMNS
-from ledgerwatch.sources import batches
+from ledgerwatch.schemas import ALERT_LOG, ALERT_LOG_COLUMNS, MESSAGE_KEY_SCHEMA, TRANSACTION_ARCHIVE
+from ledgerwatch.session import scratch_folder
+from ledgerwatch.sources import batches, files
 
 
 def create_alert_log(spark: SparkSession, location: str) -> bool:
@@ -24,8 +25,7 @@ def create_alert_log(spark: SparkSession, location: str) -> bool:
     mode ``ignore``, which does nothing when the location exists.  Returns
     True when a new table was created.
     """
-    from ledgerwatch.sources.files import folder_exists
-    existed = folder_exists(spark, location)
+    existed = files.folder_exists(spark, location)
     spark.createDataFrame([], ALERT_LOG).write.mode("ignore").parquet(location)
     return not existed
 
@@ -33,11 +33,9 @@ def create_alert_log(spark: SparkSession, location: str) -> bool:
 def ensure_tables(spark: SparkSession, alert_log: str, archive: str | None = None) -> dict[str, bool]:
     """Start-up step: create the alert log and, if a location is given, the
     transaction archive, each only when absent.  Returns which were created."""
-    from ledgerwatch.schemas import TRANSACTION_ARCHIVE
-    from ledgerwatch.sources.files import folder_exists
     created = {"alert_log": create_alert_log(spark, alert_log)}
     if archive is not None:
-        existed = folder_exists(spark, archive)
+        existed = files.folder_exists(spark, archive)
         spark.createDataFrame([], TRANSACTION_ARCHIVE).write.mode("ignore").parquet(archive)
         created["transaction_archive"] = not existed
     return created
@@ -48,24 +46,36 @@ def load_alert_log(spark: SparkSession, location: str) -> DataFrame:
     return batches.read_folder_table(spark, location, ALERT_LOG)
 
 
+def load_logged_messages(spark: SparkSession, location: str) -> DataFrame:
+    """Key of the message behind each appended row: ``id``, ``msg_partition``, ``msg_offset``."""
+    rows = batches.read_folder_table(spark, location, T.StructType([ALERT_LOG["id"], *MESSAGE_KEY_SCHEMA.fields]))
+    return rows.where(F.col("msg_offset").isNotNull())
+
+
 _MAX_ID_MARKER = "_max_id_"
+_ROWS_PER_TASK = 1_000_000
 
 
 def next_id(spark: SparkSession, location: str) -> int:
     """The id after the largest one in the log (1 for an empty log).
 
     Every appended batch carries a hidden marker with its largest id,
-    published atomically with the batch, so once the log has batches this is
-    a listing of markers rather than a scan of the log.  Ids only grow, so
-    the largest marker is the largest id.  A log without batches yet is
-    scanned once.
+    published with the batch.  Besides the markers, only rows that reached the
+    log by another way since the newest marker was written are read.
     """
-    from ledgerwatch.sources import files
-    markers = files.glob(spark, f"{location.rstrip('/')}/batch_*/{_MAX_ID_MARKER}*")
-    if markers:
-        return max(int(m.rsplit(_MAX_ID_MARKER, 1)[1]) for m in markers) + 1
-    top = load_alert_log(spark, location).agg(F.max("id").alias("m")).collect()[0]["m"]
-    return 1 if top is None else int(top) + 1
+    root = location.rstrip("/")
+    markers = files.glob(spark, f"{root}/batch_*/{_MAX_ID_MARKER}*")
+    if not markers:
+        top = load_alert_log(spark, location).agg(F.max("id")).first()[0]
+        return (top or 0) + 1
+    newest = max(markers, key=_marked_id)
+    others = files.changed_since(spark, f"{root}/*.parquet", newest)
+    top = spark.read.schema(ALERT_LOG).parquet(*others).agg(F.max("id")).first()[0] if others else None
+    return max(_marked_id(newest), top or 0) + 1
+
+
+def _marked_id(marker: str) -> int:
+    return int(marker.rsplit(_MAX_ID_MARKER, 1)[1])
 
 
 def append_alert_log(spark: SparkSession, location: str, rows: DataFrame, batch_id: int | str,
@@ -74,25 +84,27 @@ def append_alert_log(spark: SparkSession, location: str, rows: DataFrame, batch_
 
     ``rows`` carries amount, anomaly_score, is_predicted_fraud, model_version,
     created_at and the ``order_by`` columns (arrival order by default).  Ids
-    continue from the log's largest id in that order.  An empty batch writes
-    nothing, and a batch id that was already committed is skipped, so a
+    continue from the log's largest id in that order.  The message key, if
+    ``rows`` has it, is stored beside the log's own columns.  An empty batch
+    writes nothing, and a batch id that was already committed is skipped, so a
     replayed batch adds no rows.  One writer per log is assumed.
     """
     if batches.is_committed(spark, location, batch_id):
         return False
-    if rows.isEmpty():
+    count = rows.count()
+    if not count:
         return False
-    from ledgerwatch.sources import files
     start = next_id(spark, location)
-    numbered = consecutive_numbers(rows, order_by or arrival_order(), start=start, name="id")
-    out = numbered.select(*ALERT_LOG_COLUMNS)
+    key = [name for name in MESSAGE_KEY_SCHEMA.names if name in rows.columns]
 
-    def write(path: str) -> None:
-        out.write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path).agg(F.max("id").alias("m")).collect()[0]["m"]
-        files.touch(spark, f"{path}/{_MAX_ID_MARKER}{int(written)}")
+    with scratch_folder(spark, "alert-order") as scratch:
+        def write(path: str) -> None:
+            numbered = consecutive_numbers(rows, order_by or arrival_order(), start=start, name="id",
+                                           partitions=-(-count // _ROWS_PER_TASK), scratch=scratch)
+            numbered.select(*ALERT_LOG_COLUMNS, *key).write.parquet(path)
+            files.touch(spark, f"{path}/{_MAX_ID_MARKER}{start + count - 1}")
 
-    return batches.commit_batch(spark, location, batch_id, write)
+        return batches.commit_batch(spark, location, batch_id, write)
 
 
 def read_jdbc_alert_log(spark: SparkSession, url: str, table: str = "fraud_logs", **options) -> DataFrame:

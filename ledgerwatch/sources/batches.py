@@ -30,20 +30,28 @@ def is_committed(spark: SparkSession, location: str, batch_id: int | str) -> boo
 
 def commit_batch(spark: SparkSession, location: str, batch_id: int | str,
                  write: Callable[[str], None]) -> bool:
-    """Run ``write(staging_path)`` and publish the result as batch ``batch_id``.
+    """Run ``write(staging_path)`` and publish the result as batch ``batch_id``; see ``publish``."""
+    return publish(spark, location, f"batch_{batch_id}", write)
 
-    Returns True when this call published the batch, False when the batch was
-    already there (the staged copy made by this call is then removed).
+
+def publish(spark: SparkSession, location: str, name: str, write: Callable[[str], None]) -> bool:
+    """Run ``write(staging_path)`` and publish the result as the folder ``name``.
+
+    Returns True when this call published it, False when the folder was
+    already there.  If the write fails, nothing of it stays.
     """
-    target = batch_folder(location, batch_id)
+    target = f"{location.rstrip('/')}/{name}"
     if files.folder_exists(spark, target):
         return False
-    staging = f"{location.rstrip('/')}/{STAGING}/{batch_id}-{uuid.uuid4().hex[:12]}"
-    write(staging)
-    if files.folder_exists(spark, target) or not files.rename(spark, staging, target):
-        files.remove_own(spark, staging)
-        return False
-    return True
+    staging = f"{location.rstrip('/')}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
+    published = False
+    try:
+        write(staging)
+        published = not files.folder_exists(spark, target) and files.rename(spark, staging, target)
+    finally:
+        if not published:
+            files.remove_own(spark, staging)
+    return published
 
 
 def read_folder_table(spark: SparkSession, location: str, schema, fmt: str = "parquet") -> DataFrame:

@@ -26,6 +26,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
+def changed_since(spark: SparkSession, pattern: str, other: str) -> list[str]:
+    """Paths matching a glob pattern that were written when ``other`` was, or later."""
+    fs, p = _fs(spark, pattern)
+    _, q = _fs(spark, other)
+    since = fs.getFileStatus(q).getModificationTime()
+    return [str(s.getPath().toString()) for s in fs.globStatus(p) or [] if s.getModificationTime() >= since]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target`` in one file-system rename.
 

@@ -2,8 +2,8 @@
 
 ``model_versions`` has one row per version (feature order and scaler) and
 ``model_layers`` one row per network layer.  Versions are immutable: saving
-appends new rows under a new name and never rewrites existing ones.  Only the
-handful of rows of the requested version ever reach the driver.
+adds a folder ``version=<name>`` that holds its rows of both tables, published
+by one rename, and never rewrites existing ones.  Only the handful of rows of the requested version ever reach the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.network import DetectorModel, Layer, ModelError
 from ledgerwatch.schemas import MODEL_LAYERS, MODEL_VERSIONS
-
+from ledgerwatch.sources import batches
 
 
 def newest_version(versions: DataFrame) -> str:
@@ -69,10 +69,11 @@ def load_model(versions: DataFrame, layers: DataFrame, version: str | None = Non
 
 def read_store(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     """The two tables of a store kept as Parquet folders under ``location``."""
-    # Each version is a sub-folder ``version=<name>``; the name comes back as a
-    # partition column, so the declared column order is restored here.
-    versions = spark.read.schema(MODEL_VERSIONS).parquet(f"{location}/model_versions")
-    layers = spark.read.schema(MODEL_LAYERS).parquet(f"{location}/model_layers")
+    # The version name comes back as a partition column, so the declared
+    # column order is restored here.
+    reader = spark.read.option("basePath", location)
+    versions = reader.schema(MODEL_VERSIONS).parquet(f"{location}/version=*/model_versions")
+    layers = reader.schema(MODEL_LAYERS).parquet(f"{location}/version=*/model_layers")
     return (versions.select(*[f.name for f in MODEL_VERSIONS.fields]),
             layers.select(*[f.name for f in MODEL_LAYERS.fields]))
 
@@ -101,26 +102,20 @@ def save_model(spark: SparkSession, model: DetectorModel, location: str,
                trained_at: _dt.datetime | None = None) -> str:
     """Add ``model`` to the store at ``location`` as a new immutable version.
 
-    Layers are written first and the version row last, so a reader that
-    finds the version row always finds all of its parts; a save that fails
-    part-way leaves no visible version.  Saving a name that exists fails.
+    Both parts appear together or not at all, so a save that fails part-way
+    leaves nothing and can be repeated.  Saving a name that exists fails.
     """
     model.validate()
     if not model.version or not all(ch.isalnum() or ch in "._-" for ch in model.version):
         raise ModelError(f"version name {model.version!r} must be letters, digits, '.', '_' or '-'")
-    from ledgerwatch.sources.files import folder_exists
-    versions_path, layers_path = f"{location}/model_versions", f"{location}/model_layers"
-    if folder_exists(spark, versions_path):
-        taken = (spark.read.schema(MODEL_VERSIONS).parquet(versions_path)
-                 .filter(F.col("version") == F.lit(model.version)).limit(1).count())
-        if taken:
-            raise ModelError(f"model version {model.version!r} already exists")
     if trained_at is None:
         trained_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     version_df, layer_df = model_rows(spark, model, trained_at)
-    # Each version lives in its own sub-folder, so appending never touches
-    # the files of earlier versions.
-    part = f"version={model.version}"
-    layer_df.drop("version").coalesce(1).write.mode("errorifexists").parquet(f"{layers_path}/{part}")
-    version_df.drop("version").coalesce(1).write.mode("errorifexists").parquet(f"{versions_path}/{part}")
+
+    def write(path: str) -> None:
+        layer_df.drop("version").coalesce(1).write.parquet(f"{path}/model_layers")
+        version_df.drop("version").coalesce(1).write.parquet(f"{path}/model_versions")
+
+    if not batches.publish(spark, location, f"version={model.version}", write):
+        raise ModelError(f"model version {model.version!r} already exists")
     return model.version

@@ -78,8 +78,8 @@ def write_messages(spark: SparkSession, messages: DataFrame, topic: Topic, batch
 
     File topics commit each batch atomically under its batch id, so writing
     the same batch again changes nothing.  Kafka writes are at-least-once;
-    the key columns become the Kafka message key.  Row order within a
-    partition is kept.
+    the key columns become the Kafka message key.  File topics keep further
+    columns beside ``value``.  Row order within a partition is kept.
     """
     if topic.kind == "kafka":
         out = messages.select(F.concat_ws(":", *[F.col(k).cast("string") for k in key]).alias("key"),
@@ -90,8 +90,7 @@ def write_messages(spark: SparkSession, messages: DataFrame, topic: Topic, batch
         writer.save()
         return True
     return batches.commit_batch(spark, topic.location, batch_id,
-                                lambda path: messages.select(*key, "value").write.mode("errorifexists")
-                                .format(topic.kind).save(path))
+                                lambda path: messages.write.format(topic.kind).save(path))
 
 
 def read_messages(spark: SparkSession, topic: Topic, key_schema: T.StructType) -> DataFrame:

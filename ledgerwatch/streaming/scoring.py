@@ -20,15 +20,16 @@ from ledgerwatch.functions.json_fields import decode_messages
 from ledgerwatch.operators.network import DetectorModel
 from ledgerwatch.operators.scoring import DEFAULT_THRESHOLD, score_transactions
 from ledgerwatch.sources.topics import Topic, read_topic_stream
-from ledgerwatch.streaming.routing import Sinks, record_metrics, route_results
+from ledgerwatch.streaming.routing import Sinks, record_metrics, route_results, version_of_batch
 
-ModelProvider = Callable[[], DetectorModel]
+# Gives the model for a batch: the named version, or its own choice for null.
+ModelProvider = Callable[[str | None], DetectorModel]
 
 
 def pinned(model: DetectorModel) -> ModelProvider:
     """Always score with one version, loaded (and checked) before the stream starts."""
     model.validate()
-    return lambda: model
+    return lambda version: model
 
 
 def newest_from_store(spark: SparkSession, location: str) -> ModelProvider:
@@ -40,15 +41,15 @@ def newest_from_store(spark: SparkSession, location: str) -> ModelProvider:
     from ledgerwatch.sources.model_store import load_model, newest_version, read_store
     cache: dict = {}
 
-    def provide() -> DetectorModel:
+    def provide(version: str | None) -> DetectorModel:
         versions, layers = read_store(spark, location)
-        name = newest_version(versions)
+        name = version or newest_version(versions)
         if cache.get("name") != name:
             cache["model"] = load_model(versions, layers, name)
             cache["name"] = name
         return cache["model"]
 
-    provide()  # fail at start when the store holds no usable version
+    provide(None)  # fail at start when the store holds no usable version
     return provide
 
 
@@ -56,7 +57,8 @@ def batch_handler(spark: SparkSession, models: ModelProvider, sinks: Sinks,
                   threshold: float = DEFAULT_THRESHOLD) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        model = models()
+        # A batch replayed after a crash keeps the version that its first run used.
+        model = models(version_of_batch(spark, sinks.predictions, batch_id))
         parsed = decode_messages(batch, keep=("msg_partition", "msg_offset", "msg_ts"))
         scored = score_transactions(parsed, model, threshold)
         counts = route_results(spark, scored, batch_id, sinks, model.version)

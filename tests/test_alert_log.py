@@ -1,12 +1,14 @@
 """The alert log, consecutive numbering and the reports over it."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ordering import consecutive_numbers, latest
 from ledgerwatch.operators.reports import alert_log_report, alert_summary, recent_alerts
 from ledgerwatch.schemas import ALERT_LOG
+from ledgerwatch.session import checkpoint_dir
 from ledgerwatch.sources.alert_log import append_alert_log, create_alert_log, load_alert_log
 
 AT = dt.datetime(2024, 7, 1, 12, 0)
@@ -68,6 +70,23 @@ def test_create_then_append_is_idempotent(spark, workdir):
     assert amounts == {8: 0.0, 9: 1.0, 10: 2.0}
 
 
+def test_ids_never_repeat_when_rows_arrive_outside_a_batch(spark, workdir):
+    location = f"{workdir}/log"
+    create_alert_log(spark, location)
+    append_alert_log(spark, location, batch(spark, 3), batch_id=1)
+    log_rows(spark, [4, 5]).write.mode("append").parquet(location)
+    before = set(os.listdir(checkpoint_dir(spark).removeprefix("file:")))
+    append_alert_log(spark, location, batch(spark, 2), batch_id=2)
+    assert sorted(r["id"] for r in load_alert_log(spark, location).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert set(os.listdir(checkpoint_dir(spark).removeprefix("file:"))) == before
+
+
+def test_numbering_in_a_scratch_folder(spark, workdir):
+    rows = spark.range(1000).select((999 - F.col("id")).alias("k"))
+    got = consecutive_numbers(rows, ["k"], start=5, name="n", partitions=4, scratch=f"{workdir}/order")
+    assert got.where("n != k + 5").isEmpty() and got.count() == 1000
+
+
 def test_ensure_tables_creates_archive_once(spark, workdir):
     from ledgerwatch.sources.alert_log import ensure_tables
     first = ensure_tables(spark, f"{workdir}/log", f"{workdir}/archive")

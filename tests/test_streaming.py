@@ -6,11 +6,13 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.scoring import score_transactions
-from ledgerwatch.plans import inputs, streams
-from ledgerwatch.sources.alert_log import load_alert_log
+from ledgerwatch.plans import inputs, scoring, streams
+from ledgerwatch.sources.alert_log import create_alert_log, load_alert_log, load_logged_messages
+from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.topics import Topic, read_messages
-from ledgerwatch.streaming.routing import MESSAGE_KEY_SCHEMA, read_metrics
-from ledgerwatch.streaming.scoring import pinned
+from ledgerwatch.streaming.routing import (MESSAGE_KEY_SCHEMA, Sinks, read_metrics, read_predictions,
+                                           version_of_batch)
+from ledgerwatch.streaming.scoring import batch_handler, pinned
 
 FIELDS = {"step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig", "nameDest", "oldbalanceDest",
           "newbalanceDest", "isFraud", "isFlaggedFraud", "anomaly_score", "is_fraud_prediction"}
@@ -48,6 +50,10 @@ def test_stream_equals_batch_and_replay_adds_nothing(spark, sf001, workdir):
         value = json.loads(r["value"])
         assert set(value) == FIELDS
         assert value["anomaly_score"] == expected[(r["msg_partition"], r["msg_offset"])]
+    # NaN amounts and balances come back too, so all 15 columns are those of the batch.
+    columns = sorted(set(batch.columns) - {"msg_ts"})
+    assert len(columns) == 15
+    assert batch.select(*columns).exceptAll(read_predictions(spark, sinks.predictions).select(*columns)).isEmpty()
     flagged = batch.filter(F.col("is_fraud_prediction")).count()
     alerts = read_messages(spark, sinks.alerts, MESSAGE_KEY_SCHEMA)
     assert alerts.count() == flagged
@@ -59,3 +65,28 @@ def test_stream_equals_batch_and_replay_adds_nothing(spark, sf001, workdir):
     assert metrics.count() == 3
     assert metrics.agg(F.sum("rows_scored")).first()[0] == total
     assert metrics.agg(F.sum("rows_flagged")).first()[0] == flagged
+
+
+def test_replayed_batch_keeps_its_first_model(spark, sf001, workdir):
+    first, second = (inputs.model(spark, sf001, version) for version in
+                     [r["version"] for r in read_table(spark, sf001, "model_versions").orderBy("trained_at").take(2)])
+    sinks = streams.scoring_sinks(workdir)
+    create_alert_log(spark, sinks.alert_log)
+    messages = inputs.raw_messages(spark, sf001)
+    batch_handler(spark, pinned(first), Sinks(sinks.predictions, sinks.alerts, f"{workdir}/lost"))(messages, 0)
+    assert version_of_batch(spark, sinks.predictions, 0) == first.version
+    assert version_of_batch(spark, sinks.predictions, 1) is None
+    # The log write was lost; by the time of the replay a newer model is served.
+    models = {None: second, first.version: first}
+    batch_handler(spark, models.get, sinks)(messages, 0)
+    log = load_alert_log(spark, sinks.alert_log)
+    assert [r[0] for r in log.select("model_version").distinct().collect()] == [first.version]
+
+
+def test_listed_routes_come_from_the_sinks(spark, sf001, workdir):
+    routed = scoring.route_all_messages(spark, sf001, workdir=workdir)
+    counts = {r["sink"]: r["count"] for r in routed.groupBy("sink").count().collect()}
+    assert counts["alerts"] == counts["alert_log"] < counts["predictions"]
+    # Take the rows of the log away: they must be missing from the result as well.
+    os.rename(f"{workdir}/alert_log/batch_0", f"{workdir}/aside")
+    assert load_logged_messages(spark, f"{workdir}/alert_log").isEmpty()
