@@ -1,15 +1,19 @@
 """Measure a detector version against the labelled history.
 
-Every figure is one aggregation pass over the scored rows: partial counts
-and quantile sketches are merged map-side, so the shuffle carries one small
-row per partition whatever the history size.
+Apart from the drift report, every figure is one aggregation pass over the
+scored rows: partial counts and quantile sketches are merged map-side, so the
+shuffle carries one small row per partition whatever the history size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import checkpoint_dir
+
 DEFAULT_THRESHOLDS = (0.05, 0.1, 0.5, 1.0, 3.0)
 DEFAULT_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # Relative rank error of the quantile sketch is 1 / accuracy: 1e-4 of the rows.
@@ -90,3 +94,56 @@ def validation_loss(scored: DataFrame, version: str | None) -> DataFrame:
     return scored.agg(F.count(F.lit(1)).alias("validation_rows"),
                       F.avg("anomaly_score").alias("validation_loss")
                       ).select(F.lit(version).cast("string").alias("version"), "validation_rows", "validation_loss")
+
+
+def score_drift(scored: DataFrame, version: str, trained_at: _dt.datetime) -> DataFrame:
+    """Scores of each day since ``trained_at`` against all scores before it.
+
+    ``ks`` is the largest difference between the two cumulative distributions.
+    Equal scores are counted first; the distinct ones are range-partitioned, so
+    that running counts need only the totals of the lower partitions and no
+    task sees a whole day.
+    """
+    spark = scored.sparkSession
+    checkpoint_dir(spark)
+    recent = F.col("created_at") >= F.lit(trained_at).cast("timestamp_ntz")
+    # The baseline is the group without a day.
+    counts = (scored.where(F.col("created_at").isNotNull())
+              .groupBy(F.when(recent, F.to_date("created_at")).alias("day"),
+                       F.when(_usable(), F.col("anomaly_score")).alias("score"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .repartitionByRange("score").withColumn("part", F.spark_partition_id()).checkpoint())
+    has_score = F.col("score").isNotNull()
+    totals = counts.groupBy("day").agg(F.coalesce(F.sum(F.when(has_score, F.col("n"))), F.lit(0)).alias("rows"),
+                                       F.sum(F.col("score") * F.col("n")).alias("total"))
+    totals = totals.select("day", "rows", (F.col("total") / F.nullif("rows", F.lit(0))).alias("mean"))
+    before = totals.where(F.col("day").isNull()).agg(F.coalesce(F.max("rows"), F.lit(0)).alias("baseline_rows"),
+                                                     F.max("mean").alias("baseline_mean"))
+    baseline_rows, baseline_mean = before.first()
+
+    # Running counts up to and below each score of a day, first within the partition.
+    upto = Window.partitionBy("part").orderBy("score").rangeBetween(Window.unboundedPreceding, 0)
+    same = Window.partitionBy("part", "score")
+    own = F.when(F.col("day").isNull(), F.col("n")).otherwise(0)
+    points = (counts.where(has_score)
+              .withColumn("base_upto", F.sum(own).over(upto)).withColumn("base_here", F.sum(own).over(same))
+              .where(F.col("day").isNotNull())
+              .withColumn("day_upto", F.sum("n").over(Window.partitionBy("part", "day").orderBy("score"))))
+    # Then the totals of the lower partitions: one row for each partition and day.
+    lower = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.where(has_score).groupBy("part", "day").agg(F.sum("n").alias("n"))
+    base_lower = (parts.groupBy("part").agg(F.sum(own).alias("n"))
+                  .select("part", F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("base_lower")))
+    day_lower = parts.where(F.col("day").isNotNull()).select(
+        "part", "day", F.coalesce(F.sum("n").over(lower.partitionBy("day")), F.lit(0)).alias("day_lower"))
+    days = totals.where(F.col("day").isNotNull()).withColumnRenamed("rows", "day_rows")
+    base = F.lit(baseline_rows or None)
+    base_upto, day_upto = F.col("base_lower") + F.col("base_upto"), F.col("day_lower") + F.col("day_upto")
+    gap = F.greatest(
+        F.abs(base_upto / base - day_upto / F.col("day_rows")),
+        F.abs((base_upto - F.col("base_here")) / base - (day_upto - F.col("n")) / F.col("day_rows")))
+    distance = (points.join(base_lower, "part").join(day_lower, ["part", "day"]).join(days, "day")
+                .groupBy("day").agg(F.max(gap).alias("ks")))
+    return days.join(distance, "day", "left").select(
+        "day", F.lit(version).alias("version"), F.lit(baseline_rows).cast("long").alias("baseline_rows"), "day_rows",
+        F.lit(baseline_mean).cast("double").alias("baseline_mean"), F.col("mean").alias("day_mean"), "ks")

@@ -99,3 +99,14 @@ def append_feed_alerts(spark: SparkSession, folder: str, location: str, batch_id
     rows = alerts.to_alert_log_rows(flagged, version, at, keep=("msg_ts", "msg_partition", "msg_offset"))
     log_store.append_alert_log(spark, location, rows, batch_id)
     return log_store.load_alert_log(spark, location)
+
+
+def alert_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged share of the prediction feed per hour of arrival, to watch the alert volume."""
+    feed = reports.monitor_feed(inputs.predictions(spark, folder, with_time=True), keep=("msg_ts",))
+    return reports.alert_rate_by_hour(feed)
+
+
+def account_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account involved in flagged transactions, for investigators."""
+    return reports.account_alerts(alerts.alerts_only(inputs.predictions(spark, folder, with_time=True)))

@@ -13,6 +13,7 @@ from ledgerwatch.plans import inputs
 from ledgerwatch.schemas import PAYMENT_HISTORY, TRANSACTION_FIELDS
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.alert_log import create_alert_log, load_logged_messages
+from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.topics import Topic, read_messages, write_messages
 from ledgerwatch.streaming.routing import (MESSAGE_KEY, MESSAGE_KEY_SCHEMA, Sinks, prediction_messages,
                                            route_results)
@@ -83,6 +84,14 @@ def type_detection_quality(spark: SparkSession, folder: str, version: str | None
     return evaluation.detection_quality_by(scored_history(spark, folder, version, threshold), "type")
 
 
+def score_drift(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
+    """How far each day's scores are from those before the version was trained, to see when it goes stale."""
+    model = inputs.model(spark, folder, version)
+    trained_at = (read_table(spark, folder, "model_versions").where(F.col("version") == model.version)
+                  .first()["trained_at"])
+    return evaluation.score_drift(scored_history(spark, folder, model.version), model.version, trained_at)
+
+
 def held_out_rows(history: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Normal, complete history rows on the validation side of the split."""
     return complete_money_rows(normal_rows(history)).filter(is_held_out(F.col("tx_id"), fraction, seed))
