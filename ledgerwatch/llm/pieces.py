@@ -43,8 +43,12 @@ class PieceModel:
         self.costs = {piece.replace(SPACE, " "): (number, -score) for number, (piece, score)
                       in enumerate(zip(pieces, scores)) if number not in special and score < 0}
         self.longest = max(map(len, self.costs), default=1)
-        # Each piece, and None for each beginning of one that is no piece itself.
-        self.lookup = {piece[:n]: self.costs.get(piece[:n]) for piece in self.costs for n in range(1, len(piece) + 1)}
+        # Pieces by character: a node holds the nodes after it and its piece's id (-1: none) and cost.
+        self.root: dict = {}
+        for piece in sorted(self.costs, key=len):
+            nodes = self.root
+            for n, character in enumerate(piece, 1):
+                nodes = nodes.setdefault(character, ({}, *self.costs.get(piece[:n], (-1, 0.0))))[0]
         self.key = zlib.crc32("\n".join(pieces).encode())
 
     @classmethod
@@ -61,10 +65,11 @@ class PieceModel:
 
     def stream(self, chunks: Iterator[str]) -> Iterator[int]:
         """Ids of the cheapest segmentation of a text that comes in chunks, each as soon as it is certain."""
-        lookup, longest, byte_cost = self.lookup, self.longest, self.byte_cost
+        root, longest, byte_cost = self.root, self.longest, self.byte_cost
         window = ""  # characters from the last committed boundary on
         best: list[float] = [0.0]  # cost up to each boundary in the window
-        back: list[tuple[int, int]] = [(0, -1)]  # boundary before it and the piece's id; -1: the bytes of a character
+        start: list[int] = [0]  # boundary before it on the cheapest path
+        piece: list[int] = [-1]  # id of the piece between them; -1: the bytes of a character
         done = 0  # boundaries whose outgoing pieces are all known
         source, ended = iter(chunks), False
         while not ended or done < len(window):
@@ -74,44 +79,48 @@ class PieceModel:
                     ended = True
                 else:
                     window += more
-            if done == len(window):
-                break
-            reach = min(done + longest, len(window)) + 1
-            if len(best) < reach:
-                best += [float("inf")] * (reach - len(best))
-                back += [(0, -1)] * (reach - len(back))
-            here = best[done]
-            if here + byte_cost < best[done + 1]:
-                best[done + 1], back[done + 1] = here + byte_cost, (done, -1)
-            for end in range(done + 1, reach):
-                found = lookup.get(window[done:end], self)
-                if found is self:  # no piece begins like this
-                    break
-                if found and here + found[1] < best[end]:
-                    best[end], back[end] = here + found[1], (done, found[0])
-            done += 1
-            if done >= 4 * longest:  # look for a boundary that all surviving paths share
+                    best += [float("inf")] * len(more)
+                    start += [0] * len(more)
+                    piece += [-1] * len(more)
+            # Pieces that begin near the end of the window may go on in the next chunk.
+            for done in range(done, len(window) if ended else len(window) - longest + 1):
+                here, end, nodes = best[done], done, root
+                if here + byte_cost < best[done + 1]:
+                    best[done + 1], start[done + 1], piece[done + 1] = here + byte_cost, done, -1
+                for character in window[done:done + longest]:
+                    node = nodes.get(character)
+                    if node is None:  # no piece begins like this
+                        break
+                    nodes, number, cost = node
+                    end += 1
+                    if number >= 0 and here + cost < best[end]:
+                        best[end], start[end], piece[end] = here + cost, done, number
+            done = len(window) if ended else len(window) - longest + 1
+            if not ended and done >= 4 * longest:  # look for a boundary that all surviving paths share
                 alive = {i for i in range(done, len(best)) if best[i] < float("inf")}
                 while len(alive) > 1:
                     last = max(alive)
                     alive.remove(last)
-                    alive.add(back[last][0])
+                    alive.add(start[last])
                 shared = alive.pop()
                 if shared:
-                    yield from self._path(window, back, shared)
+                    yield from self._path(window, start, piece, shared)
                     window, done = window[shared:], done - shared
                     base = best[shared]
                     best = [cost - base for cost in best[shared:]]
-                    back = [(max(0, start - shared), number) for start, number in back[shared:]]
-        yield from self._path(window, back, len(window))
+                    start = [max(0, boundary - shared) for boundary in start[shared:]]
+                    piece = piece[shared:]
+        yield from self._path(window, start, piece, len(window))
 
-    def _path(self, window: str, back: list[tuple[int, int]], end: int) -> list[int]:
-        pieces: list[list[int]] = []
+    def _path(self, window: str, start: list[int], piece: list[int], end: int) -> list[int]:
+        ids: list[int] = []
         while end:
-            start, number = back[end]
-            pieces.append([number] if number >= 0 else [self.byte_ids[b] for b in window[start:end].encode()])
-            end = start
-        return [number for piece in reversed(pieces) for number in piece]
+            if piece[end] >= 0:
+                ids.append(piece[end])
+            else:
+                ids += [self.byte_ids[b] for b in reversed(window[start[end]:end].encode())]
+            end = start[end]
+        return ids[::-1]
 
     def encode(self, text: str, known: dict[str, tuple[int, ...]] | None = None) -> list[int]:
         """Ids of a text; ``known`` keeps those of words seen before."""
