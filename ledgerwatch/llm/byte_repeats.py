@@ -88,10 +88,11 @@ def _shard_matches(shard: pa.Table, length: int) -> pa.RecordBatch:
     owner = np.repeat(np.arange(len(pieces)), sizes)
     begin = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8)
-    text = data.astype(np.int64) + 2
+    text = data.astype(np.uint16) + 2
     text[begin + sizes - 1] = 1
     order = suffix_array(np.append(text, 0))[1:]
-    order = order[begin[owner[order]] + sizes[owner[order]] - 1 - order >= length]
+    fits = np.repeat(begin + sizes - 1 - length, sizes) >= np.arange(len(data))
+    order = order[fits[order]]
     shared = common_with_previous(data, order, length)
     first, last = np.asarray(shard["first"]), np.asarray(shard["last"])
     starts = np.flatnonzero(~shared)

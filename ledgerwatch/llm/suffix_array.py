@@ -17,18 +17,16 @@ from ledgerwatch.llm.arrow_text import hash_spans
 
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is of type S; equal symbols take the type of the next suffix."""
-    smaller = np.ones(len(text), bool)
     differs = np.flatnonzero(text[:-1] != text[1:])
-    following = differs[np.minimum(np.searchsorted(differs, np.arange(len(text) - 1)), len(differs) - 1)]
-    smaller[:-1] = text[following] < text[following + 1]
-    return smaller
+    runs = np.diff(differs, prepend=-1, append=len(text) - 1)
+    return np.repeat(np.append(text[differs] < text[differs + 1], True), runs)
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
     """All suffixes in order, given the LMS suffixes in order."""
     sizes = np.bincount(text)
     ends = np.cumsum(sizes)
-    out = np.full(len(text), -1, np.int64)
+    out = np.full(len(text), -1, lms.dtype)
     head, tail = ends - sizes, ends.copy()
     by_symbol = lms[np.argsort(text[lms], kind="stable")]
     edges = np.searchsorted(text[by_symbol], np.arange(len(sizes) + 1))
@@ -78,15 +76,37 @@ def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarra
     return out
 
 
+def _break_ties(rank: np.ndarray, tied: np.ndarray) -> None:
+    """Order the suffixes of a text of ``tied`` names in place.
+
+    A rank is the number of smaller names, so those of a group of equals leave room
+    to tell them apart.  Each level compares names twice as far on, among the tied only.
+    """
+    reach = 1
+    while len(tied):
+        group = rank[tied]
+        further = rank[tied + reach]  # the last name is the only one of its kind, so no tie reaches it
+        order = np.argsort(group * len(rank) + further)
+        tied, group, further = tied[order], group[order], further[order]
+        new_group = np.concatenate([[True], group[1:] != group[:-1]])
+        new = new_group | np.concatenate([[True], further[1:] != further[:-1]])
+        place = np.arange(len(tied))
+        heads = np.maximum.accumulate(np.where(new, place, 0))
+        rank[tied] = group + heads - np.maximum.accumulate(np.where(new_group, place, 0))
+        tied = tied[~(new & np.append(new[1:], True))]
+        reach *= 2
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``text`` in order; the last symbol has to be the only smallest one."""
-    if text.max(initial=0) < 1 << 16:
-        text = text.astype(np.uint16)  # these are sorted by radix
+    highest = text.max(initial=0)
+    if highest < 1 << 16:  # these are sorted by radix
+        text = text.astype(np.uint8 if highest < 1 << 8 else np.uint16)
     if len(text) < 3:
         return np.argsort(text, kind="stable")
     smaller = _smaller_than_next(text)
     is_lms = np.concatenate([[False], smaller[1:] & ~smaller[:-1]])
-    lms = np.flatnonzero(is_lms)
+    lms = np.flatnonzero(is_lms).astype(np.int32 if len(text) < 1 << 31 else np.int64)
     last = len(text) - 1
     # The final symbol is no one's predecessor, so the scan from the right cannot place it.
     def induced(order: np.ndarray) -> np.ndarray:
@@ -95,36 +115,31 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return found
 
     rough = induced(lms)
-    ordered = rough[is_lms[rough]]
-    following = np.append(lms[1:], last)
-    end = np.minimum(following + 1, len(text))
-    contents = np.zeros(len(text), np.uint64)
-    contents[lms] = hash_spans(text, lms, end)
-    same = contents[ordered[1:]] == contents[ordered[:-1]]
-    names = np.zeros(len(text), np.int64)
-    names[ordered] = np.concatenate([[0], np.cumsum(~same)])
-    rank = names[lms]
-    reach = 1
-    while rank.max() + 1 < len(rank):
-        pair = rank * (len(rank) + 1)
-        pair[:-reach] += rank[reach:] + 1
-        order = np.argsort(pair, kind="stable")
-        rank[order] = np.concatenate([[0], np.cumsum(pair[order][1:] != pair[order][:-1])])
-        reach *= 2
-    return induced(lms[np.argsort(rank)])
+    number = np.zeros(len(text), lms.dtype)
+    number[lms] = np.arange(len(lms))
+    ordered = number[rough[is_lms[rough]]]
+    contents = hash_spans(text, lms, np.minimum(np.append(lms[1:], last) + 1, len(text)))[ordered]
+    new = np.concatenate([[True], contents[1:] != contents[:-1]])
+    rank = np.zeros(len(lms), np.int64)
+    rank[ordered] = np.maximum.accumulate(np.where(new, np.arange(len(lms)), 0))
+    _break_ties(rank, ordered[~(new & np.append(new[1:], True))])
+    sorted_lms = np.empty_like(lms)
+    sorted_lms[rank] = lms
+    return induced(sorted_lms)
 
 
 def common_with_previous(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     """Whether each suffix of ``order`` shares its first ``length`` symbols (bytes) with the one before it.
 
-    Read as eight-symbol blocks; only pairs equal so far are compared further.
+    Read as eight-symbol blocks; only pairs equal so far are compared further.  The last
+    block comes first, since neighbours mostly differ there if anywhere.
     """
-    padded = np.concatenate([text, np.zeros(8, text.dtype)]).astype(np.uint64)
-    blocks = np.zeros(len(text), np.uint64)
-    for shift in range(8):
-        blocks = blocks << np.uint64(8) | padded[shift:shift + len(text)] & np.uint64(255)
-    equal = np.arange(1, len(order))
-    for at in [*range(0, length - 7, 8), length - 8]:
+    blocks = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.uint64)
+    for width in (1, 2, 4):
+        blocks = blocks[:-width] << np.uint64(8 * width) | blocks[width:]
+    furthest = blocks[order + (length - 8)]
+    equal = np.flatnonzero(furthest[1:] == furthest[:-1]) + 1
+    for at in range(0, length - 8, 8):
         equal = equal[blocks[order[equal] + at] == blocks[order[equal - 1] + at]]
     shared = np.zeros(len(order), bool)
     shared[equal] = True
