@@ -89,6 +89,29 @@ def calibrate_threshold(scored: DataFrame, version: str | None, q: float = 0.99)
                                F.lit(float(q)).alias("q"), "rows", "threshold")
 
 
+def separation(scored: DataFrame) -> DataFrame:
+    """How well the scores of each ``version`` tell fraud from normal rows, at any threshold.
+
+    ``auc`` is the share of pairs of a fraud and a normal row in which the fraud
+    row scores higher, equal scores counting one half; null without such a pair.
+    Equal scores are counted first.  The distinct ones are range-partitioned, so
+    pairs within a partition need one running count, and pairs across partitions
+    only their totals.
+    """
+    counts = (scored.where(_usable() & F.col("isFraud").isin(0, 1)).groupBy("version", "anomaly_score")
+              .agg(F.count_if(F.col("isFraud") == 0).alias("normal"), F.count_if(F.col("isFraud") == 1).alias("fraud"))
+              .repartitionByRange("version", "anomaly_score").withColumn("part", F.spark_partition_id()))
+    lower = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("normal").over(lower("version", "part").orderBy("anomaly_score")), F.lit(0))
+    parts = (counts.withColumn("won", F.col("fraud") * (below + F.col("normal") / 2)).groupBy("version", "part")
+             .agg(*[F.sum(c).alias(c) for c in ("normal", "fraud", "won")]))
+    below = F.coalesce(F.sum("normal").over(lower("version").orderBy("part")), F.lit(0))
+    totals = (parts.withColumn("won", F.col("won") + F.col("fraud") * below.cast("double")).groupBy("version")
+              .agg(F.sum("normal").alias("normal_rows"), F.sum("fraud").alias("fraud_rows"), F.sum("won").alias("won")))
+    pairs = F.col("normal_rows").cast("double") * F.col("fraud_rows")
+    return totals.select("version", "normal_rows", "fraud_rows", F.when(pairs > 0, F.col("won") / pairs).alias("auc"))
+
+
 def validation_loss(scored: DataFrame, version: str | None) -> DataFrame:
     """Mean score over the given (held-out) rows, with their count."""
     return scored.agg(F.count(F.lit(1)).alias("validation_rows"),

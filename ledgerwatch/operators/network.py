@@ -48,6 +48,10 @@ class Layer:
 LAYER_KINDS = (DENSE_TANH, BATCH_NORM, DENSE_TANH, DENSE_TANH, DENSE_LINEAR)
 
 
+def _complete(values: tuple | None, size: int) -> bool:
+    return values is not None and len(values) == size and None not in values
+
+
 @dataclass(frozen=True)
 class DetectorModel:
     """Feature order, scaler and network of one detector version."""
@@ -66,9 +70,9 @@ class DetectorModel:
         d = self.width
         if d == 0:
             raise ModelError(f"model {self.version!r} has no features")
-        if len(self.scaler_mean) != d or len(self.scaler_scale) != d:
-            raise ModelError(f"model {self.version!r}: scaler length differs from {d} features")
-        if any(s is None or s == 0 or math.isnan(s) for s in self.scaler_scale):
+        if not _complete(self.scaler_mean, d) or not _complete(self.scaler_scale, d):
+            raise ModelError(f"model {self.version!r}: the scaler has no value for each of {d} features")
+        if any(s == 0 or math.isnan(s) for s in self.scaler_scale):
             raise ModelError(f"model {self.version!r}: scaler scale must be non-zero")
         kinds = tuple(layer.kind for layer in self.layers)
         if kinds != LAYER_KINDS:
@@ -77,18 +81,19 @@ class DetectorModel:
             raise ModelError(f"model {self.version!r}: network width differs from {d} features")
         previous = d
         for index, layer in enumerate(self.layers):
-            if layer.n_in != previous:
-                raise ModelError(f"model {self.version!r}: layer {index} takes {layer.n_in}, gets {previous}")
+            if layer.n_in != previous or layer.n_out is None:
+                raise ModelError(f"model {self.version!r}: layer {index} is {layer.n_in} to {layer.n_out} wide, "
+                                 f"gets {previous}")
             if layer.kind in (DENSE_TANH, DENSE_LINEAR):
-                if layer.weights is None or len(layer.weights) != layer.n_in * layer.n_out:
+                if not _complete(layer.weights, layer.n_in * layer.n_out):
                     raise ModelError(f"model {self.version!r}: layer {index} weights have the wrong size")
-                if layer.bias is None or len(layer.bias) != layer.n_out:
+                if not _complete(layer.bias, layer.n_out):
                     raise ModelError(f"model {self.version!r}: layer {index} bias has the wrong size")
             elif layer.kind == BATCH_NORM:
                 if layer.n_in != layer.n_out:
                     raise ModelError(f"model {self.version!r}: batch norm {index} changes width")
                 for part in (layer.gamma, layer.beta, layer.moving_mean, layer.moving_variance):
-                    if part is None or len(part) != layer.n_out:
+                    if not _complete(part, layer.n_out):
                         raise ModelError(f"model {self.version!r}: batch norm {index} is incomplete")
                 if layer.epsilon is None:
                     raise ModelError(f"model {self.version!r}: batch norm {index} has no epsilon")

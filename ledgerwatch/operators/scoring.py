@@ -69,6 +69,24 @@ def score_transactions(df: DataFrame, model: DetectorModel,
     return scored.withColumn("is_fraud_prediction", flag(F.col("anomaly_score"), threshold))
 
 
+def explain_alerts(df: DataFrame, model: DetectorModel, threshold: float = DEFAULT_THRESHOLD,
+                   keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
+    """What each feature adds to the score of every flagged row.
+
+    ``contributions`` has one element per feature in the model's order; they add up
+    to ``anomaly_score``.  ``top_feature`` has the largest one, the earliest of equals.
+    """
+    staged, z, r = _network(df.select(*keep, *_inputs(df, model, keep)), model)
+    score = F.when(F.col("_lw_ok"), squared_error_mean(z, r))
+    parts = F.array(*[(F.col(a) - F.col(b)) * (F.col(a) - F.col(b)) / F.lit(float(model.width)) for a, b in zip(z, r)])
+    result = F.struct(score.alias("anomaly_score"), parts.alias("contributions"))
+    names = F.array(*[F.lit(name) for name in model.feature_names])
+    largest = F.array_position("contributions", F.array_max("contributions")).cast("int")
+    return (staged.select(*keep, F.inline(F.array(result)))
+            .where(flag(F.col("anomaly_score"), threshold))
+            .withColumn("top_feature", F.element_at(names, largest)))
+
+
 def _inputs(df: DataFrame, model: DetectorModel, keep) -> list[str]:
     needed = {"type"} | {n for n in model.feature_names}
     return [c for c in df.columns if c in needed and c not in keep]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.split import is_held_out
 from ledgerwatch.operators import evaluation, features, scaler, scoring
 from ledgerwatch.operators.features import complete_money_rows, normal_rows
+from ledgerwatch.operators.network import ModelError
 from ledgerwatch.operators.requests import accepted_requests
 from ledgerwatch.plans import inputs
 from ledgerwatch.schemas import PAYMENT_HISTORY, TRANSACTION_FIELDS
@@ -92,6 +93,37 @@ def score_drift(spark: SparkSession, folder: str, version: str | None = None) ->
     return evaluation.score_drift(scored_history(spark, folder, model.version), model.version, trained_at)
 
 
+def explain_alerts(spark: SparkSession, folder: str, version: str | None = None,
+                   threshold: float = T_DEFAULT) -> DataFrame:
+    """What each feature adds to the score of every flagged message, for the analyst who checks it."""
+    return scoring.explain_alerts(inputs.parsed_messages(spark, folder), inputs.model(spark, folder, version), threshold)
+
+
+def compare_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each stored version separates fraud from normal history, to decide which one to serve.
+
+    A version that can't score keeps its row, without scored rows.
+    """
+    versions = read_table(spark, folder, "model_versions").select("version", "trained_at")
+    history = inputs.history(spark, folder)
+    found = None
+    for row in versions.collect():
+        try:
+            model = inputs.model(spark, folder, row["version"])
+        except ModelError:
+            continue
+        scored = scoring.score_transactions(history, model).select(F.lit(model.version).alias("version"), "isFraud",
+                                                                   "anomaly_score")
+        found = scored if found is None else found.unionByName(scored)
+    none = F.lit(0).cast("long")
+    if found is None:
+        return versions.select("*", none.alias("normal_rows"), none.alias("fraud_rows"),
+                               F.lit(None).cast("double").alias("auc"))
+    return versions.join(evaluation.separation(found), "version", "left").select(
+        "version", "trained_at", F.coalesce("normal_rows", none).alias("normal_rows"),
+        F.coalesce("fraud_rows", none).alias("fraud_rows"), "auc")
+
+
 def held_out_rows(history: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Normal, complete history rows on the validation side of the split."""
     return complete_money_rows(normal_rows(history)).filter(is_held_out(F.col("tx_id"), fraction, seed))

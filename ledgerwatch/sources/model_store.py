@@ -28,7 +28,7 @@ def newest_version(versions: DataFrame) -> str:
 
 
 def _tuple(values):
-    return None if values is None else tuple(float(v) for v in values)
+    return None if values is None else tuple(None if v is None else float(v) for v in values)
 
 
 def load_model(versions: DataFrame, layers: DataFrame, version: str | None = None) -> DetectorModel:
