@@ -70,12 +70,17 @@ def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: st
     return parsed.select(*keep, F.when(single, F.get("_json.values", F.lit(0))).alias(name))
 
 
+def with_message(messages: DataFrame, schema: T.StructType, name: str, keep: list[str],
+                 value: str = "value") -> DataFrame:
+    """``keep`` columns plus ``name``: the decoded message as one struct, null if it isn't a JSON object."""
+    return with_json_object(messages, _keep_source_text(message_text(F.col(value)), schema), schema, name, keep)
+
+
 def decode_messages(messages: DataFrame, schema: T.StructType = TRANSACTION,
                     keep: tuple[str, ...] = ("msg_partition", "msg_offset"),
                     value: str = "value") -> DataFrame:
     """One row per message: the ``keep`` columns followed by the decoded fields."""
-    text = _keep_source_text(message_text(F.col(value)), schema)
-    parsed = with_json_object(messages, text, schema, "_msg", list(keep))
+    parsed = with_message(messages, schema, "_msg", list(keep), value)
     return parsed.select(*keep, *[F.col(f"_msg.{f.name}").alias(f.name) for f in schema.fields])
 
 

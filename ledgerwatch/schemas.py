@@ -52,6 +52,13 @@ TOPIC_MESSAGE = T.StructType([
 MESSAGE_KEY_SCHEMA = T.StructType([T.StructField("msg_partition", T.IntegerType()),
                                    T.StructField("msg_offset", T.LongType())])
 
+# Messages that the archive refuses, as they came.
+REFUSED_MESSAGE = T.StructType(MESSAGE_KEY_SCHEMA.fields + [
+    T.StructField("msg_ts", T.TimestampNTZType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("reason", T.StringType()),
+])
+
 ALERT_LOG = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("amount", T.DoubleType()),
@@ -91,10 +98,11 @@ API_REQUEST = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# The transaction archive declared at start-up: an id, the transaction
-# without the legacy rule flag, and the time it was recorded.
+# The transaction archive declared at start-up: an id, the message it came in, the
+# transaction without the legacy rule flag, and the time it was recorded.
 TRANSACTION_ARCHIVE = T.StructType(
     [T.StructField("transaction_id", T.LongType())]
+    + MESSAGE_KEY_SCHEMA.fields
     + [f for f in TRANSACTION.fields if f.name != "isFlaggedFraud"]
     + [T.StructField("created_at", T.TimestampNTZType())]
 )
