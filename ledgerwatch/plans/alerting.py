@@ -28,6 +28,12 @@ def alerts_only(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alerts_only(inputs.predictions(spark, folder)).select(*PREDICTION_COLUMNS)
 
 
+def compact_alert_log(spark: SparkSession, location: str) -> DataFrame:
+    """Merge the many small files that the scoring stream leaves in an alert log; return the log."""
+    log_store.compact_alert_log(spark, location)
+    return log_store.load_alert_log(spark, location)
+
+
 def to_alert_log_rows(spark: SparkSession, folder: str, version: str | None = None,
                       at: _dt.datetime | None = None) -> DataFrame:
     """Flagged prediction messages shaped as alert-log rows with one batch time."""

@@ -18,6 +18,10 @@ from ledgerwatch.session import scratch_folder
 from ledgerwatch.sources import batches, files
 
 
+# The columns of the log's files: its own, and the key of the message behind a row if known.
+_STORED = T.StructType([*ALERT_LOG.fields, *MESSAGE_KEY_SCHEMA.fields])
+
+
 def create_alert_log(spark: SparkSession, location: str) -> bool:
     """Create an empty alert log at ``location`` unless one exists there.
 
@@ -46,9 +50,14 @@ def load_alert_log(spark: SparkSession, location: str) -> DataFrame:
     return batches.read_folder_table(spark, location, ALERT_LOG)
 
 
+def compact_alert_log(spark: SparkSession, location: str) -> bool:
+    """Merge the small files of the log into few; its rows and committed batch ids stay the same."""
+    return batches.merge_batches(spark, location, _STORED)
+
+
 def load_logged_messages(spark: SparkSession, location: str) -> DataFrame:
     """Key of the message behind each appended row: ``id``, ``msg_partition``, ``msg_offset``."""
-    rows = batches.read_folder_table(spark, location, T.StructType([ALERT_LOG["id"], *MESSAGE_KEY_SCHEMA.fields]))
+    rows = batches.read_folder_table(spark, location, _STORED).select("id", *MESSAGE_KEY_SCHEMA.names)
     return rows.where(F.col("msg_offset").isNotNull())
 
 
@@ -69,7 +78,8 @@ def next_id(spark: SparkSession, location: str) -> int:
         top = load_alert_log(spark, location).agg(F.max("id")).first()[0]
         return (top or 0) + 1
     newest = max(markers, key=_marked_id)
-    others = files.changed_since(spark, f"{root}/*.parquet", newest)
+    others = [path for pattern in ("*.parquet", f"{batches.MERGED}*/*.parquet")
+              for path in files.changed_since(spark, f"{root}/{pattern}", newest)]
     top = spark.read.schema(ALERT_LOG).parquet(*others).agg(F.max("id")).first()[0] if others else None
     return max(_marked_id(newest), top or 0) + 1
 

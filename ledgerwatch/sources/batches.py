@@ -6,6 +6,11 @@ file-system rename.  Readers see either none or all of a batch, and
 committing an id that is already present changes nothing, which makes a
 replayed micro-batch a no-op.  Tables are read with recursive file lookup
 so that batch folders need no partition column.
+
+``merge_batches`` copies the rows of many small batches into one folder that
+also lists what it replaces.  That folder appears in one rename too, so a
+reader takes either the old folders or the merged one.  The old ones stay:
+readers may still use them, and their names are the record of committed ids.
 """
 
 from __future__ import annotations
@@ -18,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.sources import files
 
 STAGING = "_staging"
+MERGED = "merged_"
+REPLACED = "_replaced"
+_ROWS_PER_FILE = 5_000_000
 
 
 def batch_folder(location: str, batch_id: int | str) -> str:
@@ -55,8 +63,56 @@ def publish(spark: SparkSession, location: str, name: str, write: Callable[[str]
 
 
 def read_folder_table(spark: SparkSession, location: str, schema, fmt: str = "parquet") -> DataFrame:
-    """All committed rows of a folder table (root files and every batch folder)."""
-    reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
-    if not files.folder_exists(spark, location):
+    """All committed rows of a folder table (root files and every batch folder), each once."""
+    names, replaced = _contents(spark, location)
+    return _read(spark, location, names, replaced, schema, fmt)
+
+
+def _contents(spark: SparkSession, location: str) -> tuple[list[str], set[str]]:
+    """Names in a folder table, and those of them that merged folders replace.  One listing decides both."""
+    names = [n for n in files.child_names(spark, location) if n[0] not in "._"]
+    replaced: set[str] = set()
+    for name in names:
+        if name.startswith(MERGED):
+            replaced.update(files.read_text(spark, f"{location.rstrip('/')}/{name}/{REPLACED}").splitlines())
+    return names, replaced
+
+
+def _read(spark: SparkSession, location: str, names: list[str], replaced: set[str], schema, fmt: str) -> DataFrame:
+    if not names:
         return spark.createDataFrame([], schema)
-    return reader.format(fmt).load(location)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", "true").format(fmt)
+    if not replaced:
+        return reader.load(location)
+    return reader.load([f"{location.rstrip('/')}/{n}" for n in names if n not in replaced])
+
+
+def merge_batches(spark: SparkSession, location: str, schema, fmt: str = "parquet",
+                  rows_per_file: int = _ROWS_PER_FILE) -> bool:
+    """Merge the files of a folder table into as few as its rows need.
+
+    Returns False if there is nothing to gain.  Batches committed meanwhile are
+    kept as they are, and a failed run changes nothing.  One merge at a time.
+    """
+    names, replaced = _contents(spark, location)
+    rows = _read(spark, location, names, replaced, schema, fmt)
+    wanted = -(-rows.count() // rows_per_file)
+    if not wanted or len(rows.inputFiles()) <= wanted:
+        return False
+    number = 1 + max((int(n.removeprefix(MERGED)) for n in names if n.startswith(MERGED)), default=0)
+
+    def write(path: str) -> None:
+        rows.coalesce(wanted).write.format(fmt).save(path)
+        files.write_text(spark, f"{path}/{REPLACED}", "\n".join(names))
+
+    return publish(spark, location, f"{MERGED}{number}", write)
+
+
+def replaced_folders(spark: SparkSession, location: str) -> list[str]:
+    """Folders and files whose rows a merged folder holds by now.
+
+    Their data files can be deleted once no reader that started before the merge is
+    left.  Keep the batch folders themselves with their markers.
+    """
+    names, replaced = _contents(spark, location)
+    return [f"{location.rstrip('/')}/{n}" for n in names if n in replaced]

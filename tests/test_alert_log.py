@@ -1,15 +1,20 @@
 """The alert log, consecutive numbering and the reports over it."""
 
 import datetime as dt
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ordering import consecutive_numbers, latest
 from ledgerwatch.operators.reports import alert_log_report, alert_summary, recent_alerts
 from ledgerwatch.schemas import ALERT_LOG
 from ledgerwatch.session import checkpoint_dir
-from ledgerwatch.sources.alert_log import append_alert_log, create_alert_log, load_alert_log
+from ledgerwatch.sources import files
+from ledgerwatch.sources.alert_log import (append_alert_log, compact_alert_log, create_alert_log, load_alert_log,
+                                           load_logged_messages)
+from ledgerwatch.sources.batches import replaced_folders
 
 AT = dt.datetime(2024, 7, 1, 12, 0)
 
@@ -81,6 +86,59 @@ def test_ids_never_repeat_when_rows_arrive_outside_a_batch(spark, workdir):
     assert set(os.listdir(checkpoint_dir(spark).removeprefix("file:"))) == before
 
 
+def test_compaction_keeps_rows_and_batch_ids(spark, workdir, monkeypatch):
+    location = f"{workdir}/log"
+    create_alert_log(spark, location)
+    assert not compact_alert_log(spark, location)
+    log_rows(spark, [1, 2]).write.mode("append").parquet(location)
+    for n in range(4):
+        append_alert_log(spark, location, batch(spark, 2), batch_id=n)
+    log_rows(spark, [11]).write.mode("append").parquet(location)
+    old = load_alert_log(spark, location)
+    before = sorted(old.collect())
+    write_text = files.write_text
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    def append_first(*args):
+        append_alert_log(spark, location, batch(spark, 1), batch_id=4)
+        write_text(*args)
+
+    monkeypatch.setattr(files, "write_text", fail)
+    with pytest.raises(OSError):
+        compact_alert_log(spark, location)
+    assert sorted(load_alert_log(spark, location).collect()) == before
+    monkeypatch.setattr(files, "write_text", append_first)
+    assert compact_alert_log(spark, location)
+    monkeypatch.undo()
+
+    after = load_alert_log(spark, location)
+    assert sorted(after.where("id < 12").collect()) == before == sorted(old.collect())
+    assert [r["id"] for r in after.where("id > 11").collect()] == [12]
+    assert len(after.inputFiles()) < len(old.inputFiles())
+    assert load_logged_messages(spark, location).count() == 9
+    assert not append_alert_log(spark, location, batch(spark, 2), batch_id=1)
+    assert compact_alert_log(spark, location) and not compact_alert_log(spark, location)
+    assert len(load_alert_log(spark, location).inputFiles()) == 1
+    append_alert_log(spark, location, batch(spark, 1), batch_id=5)
+    assert sorted(r["id"] for r in load_alert_log(spark, location).collect()) == list(range(1, 14))
+
+
+def test_ids_continue_after_merged_files_are_deleted(spark, workdir):
+    location = f"{workdir}/log"
+    create_alert_log(spark, location)
+    append_alert_log(spark, location, batch(spark, 2), batch_id=0)
+    log_rows(spark, [50]).write.mode("append").parquet(location)
+    compact_alert_log(spark, location)
+    for path in replaced_folders(spark, location):
+        path = path.removeprefix("file:")
+        for name in [path] if path.endswith(".parquet") else glob.glob(f"{path}/*.parquet"):
+            os.remove(name)
+    append_alert_log(spark, location, batch(spark, 1), batch_id=1)
+    assert sorted(r["id"] for r in load_alert_log(spark, location).collect()) == [1, 2, 50, 51]
+
+
 def test_numbering_in_a_scratch_folder(spark, workdir):
     rows = spark.range(1000).select((999 - F.col("id")).alias("k"))
     got = consecutive_numbers(rows, ["k"], start=5, name="n", partitions=4, scratch=f"{workdir}/order")
