@@ -17,13 +17,36 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tables import durable, stored
 
+GAP = r"(?:[ .\-/\x{A0}\x{202F}\x{2011}]| - )?"  # may stand between two digits of a phone number
+DIGIT = rf"(?! (?:\d{{1,3}}\.){{3}}\d){GAP}\d"  # an address after a space is no part of the number
+ALONE, ENDED = r"(?<![\w+])(?<!\d[.,:/\-])", r"(?![\w&&[^xX]])"  # an extension may follow after an x
+AFTER_COUNTRY = rf"(?:{GAP}\(0\))?"
+# International numbers.  Where a country's numbers have one length, it ends them; others have 8 to 15 digits.
+ABROAD = "|".join([
+    r"[17](?:[ .\-/()\x{A0}\x{202F}\x{2011}]{0,3}\d){10}(?!\d)",
+    rf"(?:44|52|9[01]){AFTER_COUNTRY}(?:{DIGIT}){{10}}(?!\d)",
+    rf"(?:27|3[134]|4[18]|61|351|380|420){AFTER_COUNTRY}(?:{DIGIT}){{9}}(?!\d)",
+    rf"(?=(?:[^\d\p{{L}}]{{0,3}}\d){{8}})\d{{1,3}}(?:{GAP}\(\d{{1,5}}\)(?:{DIGIT}){{4,9}}"
+    rf"|(?:{DIGIT}){{5,12}})(?!\d)",
+])
+# National numbers: with an area code in brackets, with a leading 0, or in the usual groups of 9 to 11 digits.
+AT_HOME = "|".join([
+    rf"\(\d{{3}}\){GAP}\d{{3}}{GAP}\d{{4}}{ENDED}",
+    rf"\(\d{{2,5}}\)(?:{DIGIT}){{6,9}}{ENDED}",
+    rf"(?!\d\d[.\-/]\d\d?[.\-/]\d{{4}}\b)0[1-9](?:(?:{GAP}\d\d){{4}}|(?:{DIGIT}){{7,10}}){ENDED}",
+    rf"(?:[18]{GAP})?(?:\(\d{{3}}\){GAP}|\d{{3}}[ .\-])\d{{3}}[ .\-](?:\d{{4}}|\d\d[ .\-]\d\d){ENDED}",
+    rf"[2-9]\d{{9}}{ENDED}",
+    rf"1[3-9]\d[ \-]?\d{{4}}[ \-]?\d{{4}}{ENDED}",
+    rf"[1-9]\d[ \-]\d{{4,5}}-\d{{4}}{ENDED}",
+    rf"[6-9]\d\d[ \-](?:\d{{3}}[ \-]\d{{3}}|\d\d[ \-]\d\d[ \-]\d\d){ENDED}",
+])
 # In order of precedence; each must match without groups.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+\-]+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+",
     "token": r"\b(?=[a-fA-F]*[0-9])(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,64}\b",
-    "phone": r"\+\d{1,3}[ .\-]?(?:\(\d{1,4}\)|\d{1,4})[ .\-]?\d{3}[ .\-]?\d{4}\b",
+    "card": r"\b(?:\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{4,5}|\d{13,19})\b",
+    "phone": rf"\+(?:{ABROAD})|(?=[\d(]){ALONE}(?:{AT_HOME})",
     "ip": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
-    "card": r"\b(?:\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{13,19})\b",
     "name": r"\b(?:Mrs?|Ms|Miss|Herr|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())

@@ -170,6 +170,23 @@ def test_surrogates_keep_format_and_coreference(spark):
     assert (found[4]["text"], found[5]["text"], found[5]["n_entities"]) == (None, "nothing here", 0)
 
 
+def test_phone_and_card_numbers_of_every_format(spark):
+    # Made-up numbers.
+    numbers = ["(555) 123-4567", "555-123-4567", "555.123.4567", "555 123 4567", "5551234567", "1-555-123-4567", "+1 (555) 123-4567",
+               "+15551234567", "+44 20 7946 0958", "+44 (0)20 7946 0958", "+33 6 12 34 56 78", "+33.6.12.34.56.78", "+49 30 12345678",
+               "+49 (30) 1234567", "+34 612 345 678", "+45 12 34 56 78", "+86 138 1234 5678", "06 12 34 56 78", "020 7946 0958",
+               "030/12345678", "(020) 7946 0958", "(11) 91234-5678", "8 (495) 123-45-67", "03-1234-5678", "612 345 678",
+               "138 1234 5678", "3782 822463 10005", "3782-822463-10005", "4111 1111 1111 1111"]
+    others = ["on 01.02.2003 10:15", "2024-01-15 10:00", "2010-2015", "978-0-306-40615-7", "0.0512345678", "1,234,567,890", "1700000000"]
+    rows = [*enumerate(f"call {n} 10.20.30.40 or {n}, now" for n in numbers), *enumerate(others, 100)]
+    found = by_id(surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key"))
+    for i, number in enumerate(numbers):
+        shape = re.sub(r"\d", r"\\d", re.escape(number))
+        new = re.fullmatch(rf"call ({shape}) \d+\.\d+\.\d+\.\d+ or (.*), now", found[i]["text"])
+        assert new and new[1] == new[2] != number and found[i]["n_entities"] == 3, (number, found[i])
+    assert [found[i]["text"] for i in range(100, 100 + len(others))] == others
+
+
 def test_short_names_stay_distinct(spark):
     # Made-up names; too short for as many distinct surrogates of the same length.
     names = [f"Mr. {a}{b}" for a in "ABCDE" for b in "aeiou"]
