@@ -4,9 +4,11 @@ Entities are e-mail and IPv4 addresses, phone and card numbers, access tokens an
 names after a title.  A surrogate keeps the type, the format and the script: each
 digit becomes another digit, each vowel another vowel, each consonant another
 consonant of the same alphabet and case.  The title in front of a name and the
-name's last letter stay, and with them its gender.  The change depends on a
-secret key and the entity alone, so an entity has one surrogate wherever it
-stands.  Surrogates are checked against each other and against all entities of
+last letter of each of its words stay, and with them its gender.  Each word of a
+name is an entity of its own, and in a document that has it after a title it is
+replaced wherever it stands, so "Mrs. Anna Smith", "Mrs. Smith" and "Smith" still
+belong together.  The change depends on a secret key and the entity alone, so an
+entity has one surrogate wherever it stands.  Surrogates are checked against each other and against all entities of
 the corpus; one that is taken is drawn again.
 """
 
@@ -47,11 +49,16 @@ PATTERNS = {
     "card": r"\b(?:\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{4,5}|\d{13,19})\b",
     "phone": rf"\+(?:{ABROAD})|(?=[\d(]){ALONE}(?:{AT_HOME})",
     "ip": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
-    "name": r"\b(?:Mrs?|Ms|Miss|Herr|Frau|Señora?|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
+TITLE = (r"(?:Mrs?|Ms|Mx|Miss|Dr|Prof|Professor|Doctor|Doktor|Sir|Herrn?|Frau|Señor(?:a|ita)?|Sra?|Srta|Monsieur|Madame"
+         r"|Mademoiselle|Mme|Mlle|Господин|Госпожа)\.?\s+")
+NAME_WORD = r"\p{Lu}[\p{L}\p{M}]+"
+_ONE_NAME = (r"(?:\p{Lu}\.\s*|(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|zu|al|el|bin)\s+|[dl\p{Lu}]['’])*"
+             rf"{NAME_WORD}(?:['’\-]{NAME_WORD})*")
+# Up to three names after one or more titles; the first group is the names.
+TITLED = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}])(?:{TITLE})+({_ONE_NAME}(?: {_ONE_NAME}){{0,2}})"
 COUNTRY = r"^\+\d{1,3}(?=\D)"
-TITLE = r"^\p{L}+\.? "
 # Characters that stand in for each other.
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúäöüàèùâêîôû",
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
@@ -85,19 +92,25 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
     octets = [(F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
     address = F.concat(longer, F.regexp_replace(entity, r"\.[^.]*$", ""))
-    name = F.regexp_replace(entity, TITLE, "")
-    inner = F.concat(F.regexp_replace(name, r".$", ""), longer)
+    inner = F.concat(F.regexp_replace(entity, r".$", ""), longer)
     country = F.regexp_extract(entity, COUNTRY, 0)
     return (F.when(like("email"), F.concat(_substitute(address, digest, CLASSES), F.lit(".example")))
             .when(like("token"), _substitute(entity, digest, ["0123456789", "abcdef", "ABCDEF"]))
             .when(like("ip"), F.concat_ws(".", *octets))
-            .when(like("name"), F.concat(F.regexp_extract(entity, TITLE, 0), _substitute(inner, digest, CLASSES),
-                                         F.regexp_extract(name, r".$", 0)))
+            .when(entity.rlike(f"^{NAME_WORD}$"), F.concat(_substitute(inner, digest, CLASSES), F.regexp_extract(entity, r".$", 0)))
             .otherwise(F.concat(country, _substitute(F.regexp_replace(entity, COUNTRY, ""), digest, CLASSES[:1]))))
 
 
-def entities_in(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+def entity_pattern(text: Column) -> Column:
+    """What to replace in ``text``: entities of all kinds, and each word of the names that it has after a title."""
+    names = F.regexp_extract_all(text, F.lit(TITLED), F.lit(1))
+    words = F.array_distinct(F.regexp_extract_all(F.array_join(names, " "), F.lit(NAME_WORD), F.lit(0)))
+    return F.when(F.size(words) > 0, F.concat(
+        F.lit(ENTITY + r"|(?<![\p{L}\p{M}])(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{M}])"))).otherwise(ENTITY)
+
+
+def entities_in(text: Column, pattern: Column) -> Column:
+    return F.regexp_extract_all(text, pattern, F.lit(0))
 
 
 def redrawn(found: DataFrame, key: str) -> DataFrame:
@@ -122,21 +135,22 @@ def redrawn(found: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, and ``n_entities`` replaced in each.
 
-    Null texts stay null with 0 entities.  A column named ``n_entities`` or
-    ``attempts`` gives way.  ``n_chars``, if there, follows the new text.
+    Each word of a name counts.  Null texts stay null with 0 entities.  A column
+    named ``n_entities`` or ``attempts`` gives way.  ``n_chars``, if there, follows the new text.
     """
     documents = documents.drop("n_entities", "attempts")
-    found = durable(documents.select("doc_id", F.explode(F.array_distinct(entities_in(F.col("text")))).alias("entity")))
+    pattern = entity_pattern(F.col("text"))
+    found = durable(documents.select("doc_id", F.explode(F.array_distinct(entities_in(F.col("text"), pattern))).alias("entity")))
     by_document = stored(found.join(redrawn(found, key), "entity").distinct().groupBy("doc_id").agg(
         F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts")), "redrawn-surrogates")
-    entities = entities_in(F.col("text"))
+    entities = entities_in(F.col("text"), pattern)
 
     def rewrite(before: Column, entity: Column) -> Column:
         attempt = F.coalesce(F.try_element_at("attempts", entity), F.lit(0))
         return F.concat(before, F.coalesce(surrogate(entity, key, attempt), F.lit("")))
 
     text = F.when(F.col("n_entities") > 0, F.array_join(
-        F.zip_with(F.split("text", ENTITY, -1), entities, rewrite), "")).otherwise(F.col("text"))
+        F.zip_with(F.split("text", pattern, -1), entities, rewrite), "")).otherwise(F.col("text"))
     changed = (documents.join(by_document, "doc_id", "left")
                .withColumn("n_entities", F.coalesce(F.size(entities), F.lit(0))).withColumn("text", text))
     if "n_chars" in documents.columns:

@@ -187,6 +187,21 @@ def test_phone_and_card_numbers_of_every_format(spark):
     assert [found[i]["text"] for i in range(100, 100 + len(others))] == others
 
 
+def test_names_stay_together_in_a_document(spark):
+    # Made-up people.
+    rows = [(1, "Smith wrote. Mrs. Anna Smith came, Mrs. Smith sat, Anna Smith-Jones and Smith's dog left. Smithers stayed."),
+            (2, "Dr. J. R. O'Neil, Frau von Braun and Mr. John Ronald Tolkien: Neil, Braun, Tolkien, Ronald"),
+            (3, "A smith named Smith, without a title")]
+    found = by_id(surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key"))
+    new = re.fullmatch(r"(\w+) wrote\. Mrs\. (\w+) (\w+) came, Mrs\. (\w+) sat, (\w+) (\w+)-Jones and (\w+)'s dog left\. Smithers stayed\.",
+                       found[1]["text"])
+    assert new and len({new[i] for i in (1, 3, 4, 6, 7)}) == 1 and new[1] != "Smith" and new[2] == new[5] != "Anna"
+    new = re.fullmatch(r"Dr\. J\. R\. O'(\w+), Frau von (\w+) and Mr\. (\w+) (\w+) (\w+): (\w+), (\w+), (\w+), (\w+)", found[2]["text"])
+    assert new and (new[1], new[2], new[5], new[4]) == new.groups()[5:]
+    assert not set(new.groups()) & {"Neil", "Braun", "John", "Ronald", "Tolkien"}
+    assert found[3]["text"] == rows[2][1]
+
+
 def test_short_names_stay_distinct(spark):
     # Made-up names; too short for as many distinct surrogates of the same length.
     names = [f"Mr. {a}{b}" for a in "ABCDE" for b in "aeiou"]
