@@ -4,7 +4,8 @@ The test items form a BM25 inverted index.  Every passage of every document is a
 query against it.  Weights are scaled so that an item found whole scores 1, and
 block-max WAND retrieves all items above a threshold: it skips items whose terms,
 or whose blocks of postings, cannot reach it.  What it retrieves is verified by
-the word overlap of the item's question and of its answer with the passage.
+the word overlap of the item's question and of its answer with the passage, or of
+the whole item, so that an edited word in a short answer doesn't hide a copy.
 """
 
 from __future__ import annotations
@@ -177,7 +178,8 @@ def _search_block(documents: DataFrame, items: list[tuple[int, str, str]], thres
                         text = [data[a:b].tobytes() for a, b in zip(words.start[first:last], words.end[first:last])]
                         for item, score in hits:
                             shares = overlap(index.questions[item], text), overlap(index.answers[item], text)
-                            if min(shares) >= min_overlap:
+                            whole = index.questions[item] + index.answers[item]
+                            if min(shares) >= min_overlap or overlap(whole, text) >= min_overlap:
                                 rows.append((part["doc_id"][row].as_py(), index.ids[item], score, *shares))
                 columns = list(zip(*rows)) or [()] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]

@@ -146,6 +146,16 @@ def test_contamination_finds_whole_items_only(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(20 + i, i) for i in range(20)}
 
 
+def test_contamination_finds_an_item_with_an_edited_answer(spark):
+    draw = random.Random(8)
+    words = [a + b for a in "bcdfg" for b in ("at", "en", "il", "os", "ur", "aré")]
+    question, answer = " ".join(draw.choices(words, k=40)), draw.choices(words, k=5)
+    edited = f"{question}? {' '.join([*answer[:2], 'changed', *answer[3:]])}"
+    found = decontamination.find_contamination(spark.createDataFrame([(1, edited), (2, question[:90])], "doc_id long, text string"),
+                                               spark.createDataFrame([(7, f"{question}? {' '.join(answer)}")], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 7)]
+
+
 def test_wand_returns_all_items_above_the_threshold():
     draw = random.Random(2)
     words = [chr(97 + i) * 3 for i in range(12)]
