@@ -6,6 +6,8 @@ block-max WAND retrieves all items above a threshold: it skips items whose terms
 or whose blocks of postings, cannot reach it.  What it retrieves is verified by
 the word overlap of the item's question and of its answer with the passage, or of
 the whole item, so that an edited word in a short answer doesn't hide a copy.
+Items too short for that are found by the hash of all their words in order.  In
+scripts without spaces every character counts as a word.
 """
 
 from __future__ import annotations
@@ -21,16 +23,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.arrow_text import find_words, hash_words, slices, text_bytes
+from ledgerwatch.llm.arrow_text import Words, find_words, hash_spans, hash_words, row_windows, slices, text_bytes
 
 SHINGLE = 5
 BLOCK = 16
 _BETWEEN_WORDS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
-_ANSWER = re.compile(r"^(.*[.!?:\n])\s*(\S.*)$", re.DOTALL)
+_ANSWER = re.compile(r"^(.*[.!?:\n。！？：])\s*(\S.*)$", re.DOTALL)
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def lower_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and row offsets of the texts in lower case, with spaces around characters of scripts that have none."""
+    lower = pc.utf8_lower(column)
+    data, offsets = text_bytes(lower)
+    if not (data >= 0xE0).any():  # the first byte of a character in these scripts
+        return data, offsets
+    lower = pc.replace_substring_regex(lower.cast(pa.large_string()), _WIDE_PUNCTUATION, " ")
+    return text_bytes(pc.replace_substring_regex(lower, _UNSPACED, r" \1 "))
 
 
 def words_of(text: str) -> list[bytes]:
-    data, offsets = text_bytes(pc.utf8_lower(pa.array([text])))
+    data, offsets = lower_bytes(pa.array([text], pa.string()))
     found = find_words(data, offsets, _BETWEEN_WORDS)
     return [data[a:b].tobytes() for a, b in zip(found.start, found.end)]
 
@@ -116,6 +130,31 @@ class ItemIndex:
                 advance(cursor, pivot + 1)
 
 
+class ShortItems:
+    """Items of fewer than five words, by length and hash of their whole word sequence."""
+
+    def __init__(self, items: list[tuple[int, list[bytes]]]):
+        found: dict[int, dict[int, list[int]]] = {}
+        for item, own in items:
+            data, offsets = text_bytes(pa.array([b" ".join(own).decode()]))
+            hashes = hash_words(data, find_words(data, offsets, _BETWEEN_WORDS))
+            key = int(hash_spans(hashes, np.array([0]), np.array([len(own)]))[0])
+            found.setdefault(len(own), {}).setdefault(key, []).append(item)
+        self.items = found
+        self.keys = {size: np.array(sorted(own), np.uint64) for size, own in found.items()}
+
+    def search(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Row and item of every item that a row has."""
+        for size, keys in self.keys.items():
+            start = row_windows(words, size)
+            own = hash_spans(hashes, start, start + size)
+            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            there = keys[at] == own
+            for pair in np.unique(words.row[start[there]] * len(keys) + at[there]):
+                for item in self.items[size][int(keys[pair % len(keys)])]:
+                    yield int(pair // len(keys)), item
+
+
 class RareTerms:
     """A quick upper bound for many passages at once.
 
@@ -150,37 +189,46 @@ class RareTerms:
 
 
 def _search_block(documents: DataFrame, items: list[tuple[int, str, str]], threshold: float, min_overlap: float) -> DataFrame:
-    index = ItemIndex(items)
-    rare = RareTerms(index, threshold)
+    sized = [(item, words_of(question) + words_of(answer)) for item, question, answer in items]
+    short = ShortItems([(item, own) for item, own in sized if len(own) < SHINGLE])
+    index = ItemIndex([parts for parts, (_, own) in zip(items, sized) if len(own) >= SHINGLE])
+    rare = RareTerms(index, threshold) if index.ids else None
     step = index.longest  # a passage is two steps long, so that each item lies whole in one
 
+    def search_long(part: pa.RecordBatch, data: np.ndarray, words: Words, hashes: np.ndarray) -> list[tuple]:
+        term = index.terms_of(hashes)
+        steps = -(-words.per_row // step)
+        base = np.concatenate([[0], np.cumsum(steps)])
+        word_base = np.concatenate([[0], np.cumsum(words.per_row)])
+        passage = base[words.row] + (np.arange(len(term)) - word_base[words.row]) // step
+        known = term >= 0
+        follows = known & (passage > base[words.row])  # words also belong to the passage begun a step before
+        both = np.concatenate([passage[known], passage[follows] - 1])
+        rows = []
+        for number in rare.candidates(both, np.concatenate([term[known], term[follows]])):
+            row = int(np.searchsorted(base, number, side="right")) - 1
+            first = int(word_base[row] + (number - base[row]) * step)
+            last = min(first + 2 * step, int(word_base[row + 1]))
+            own = np.unique(term[first:last])
+            hits = index.search(own[own >= 0], threshold)
+            if hits:
+                text = [data[a:b].tobytes() for a, b in zip(words.start[first:last], words.end[first:last])]
+                for item, score in hits:
+                    shares = overlap(index.questions[item], text), overlap(index.answers[item], text)
+                    whole = index.questions[item] + index.answers[item]
+                    if min(shares) >= min_overlap or overlap(whole, text) >= min_overlap:
+                        rows.append((part["doc_id"][row].as_py(), index.ids[item], score, *shares))
+        return rows
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                data, offsets = text_bytes(pc.utf8_lower(part["text"]))
+                data, offsets = lower_bytes(part["text"])
                 words = find_words(data, offsets, _BETWEEN_WORDS)
-                term = index.terms_of(hash_words(data, words))
-                steps = -(-words.per_row // step)
-                base = np.concatenate([[0], np.cumsum(steps)])
-                word_base = np.concatenate([[0], np.cumsum(words.per_row)])
-                passage = base[words.row] + (np.arange(len(term)) - word_base[words.row]) // step
-                known = term >= 0
-                follows = known & (passage > base[words.row])  # words also belong to the passage begun a step before
-                both = np.concatenate([passage[known], passage[follows] - 1])
-                rows = []
-                for number in rare.candidates(both, np.concatenate([term[known], term[follows]])):
-                    row = int(np.searchsorted(base, number, side="right")) - 1
-                    first = int(word_base[row] + (number - base[row]) * step)
-                    last = min(first + 2 * step, int(word_base[row + 1]))
-                    own = np.unique(term[first:last])
-                    hits = index.search(own[own >= 0], threshold)
-                    if hits:
-                        text = [data[a:b].tobytes() for a, b in zip(words.start[first:last], words.end[first:last])]
-                        for item, score in hits:
-                            shares = overlap(index.questions[item], text), overlap(index.answers[item], text)
-                            whole = index.questions[item] + index.answers[item]
-                            if min(shares) >= min_overlap or overlap(whole, text) >= min_overlap:
-                                rows.append((part["doc_id"][row].as_py(), index.ids[item], score, *shares))
+                hashes = hash_words(data, words)
+                rows = [(part["doc_id"][row].as_py(), item, 1.0, 1.0, 1.0) for row, item in short.search(words, hashes)]
+                if rare:
+                    rows += search_long(part, data, words, hashes)
                 columns = list(zip(*rows)) or [()] * 5
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -197,8 +245,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
     ``benchmark`` has ``item_id`` and ``text``; the last sentence counts as the
     answer.  The corpus is searched once for each block of about ``items_at_once``
     items, so the index in memory is bounded whatever the number of items.  Items
-    of fewer than five words are too common to mark a document and are not
-    searched, nor are null ones.  Null and empty documents match nothing.
+    of fewer than five words have to be there whole.  Items that are null or have
+    no word are not searched.  Null and empty documents match nothing.
     """
     usable = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), "text").distinct()
@@ -206,7 +254,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
     found = None
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        items = [(r["item_id"], *split_item(r["text"])) for r in rows if len(words_of(r["text"])) >= SHINGLE]
+        items = [(r["item_id"], *split_item(r["text"])) for r in rows if words_of(r["text"])]
         if items:
             part = _search_block(documents, items, threshold, min_overlap)
             found = part if found is None else found.unionByName(part)

@@ -156,6 +156,17 @@ def test_contamination_finds_an_item_with_an_edited_answer(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 7)]
 
 
+def test_contamination_finds_short_items_and_scripts_without_spaces(spark):
+    # Made-up items.
+    items = [(1, "Who reigns? Nobody."), (2, "長い川の名前は何ですか。信濃川です。"), (3, "天空是什么颜色"), (4, "?!"), (5, "天空")]
+    texts = [(1, "They asked who reigns, nobody knew"), (2, "nobody asked who reigns"), (3, "問題：長い川の名前は何ですか。信濃川です。次"),
+             (4, "他问天空是什么颜色，我说蓝色"), (5, "空天"), (6, None), (7, "")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    for wanted, expected in ((items, {(1, 1), (3, 2), (4, 3), (4, 5)}), (items[:1], {(1, 1)})):
+        found = decontamination.find_contamination(documents, spark.createDataFrame(wanted, "item_id long, text string"))
+        assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 def test_wand_returns_all_items_above_the_threshold():
     draw = random.Random(2)
     words = [chr(97 + i) * 3 for i in range(12)]
