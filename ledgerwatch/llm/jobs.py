@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.byte_repeats import remove_shared_strings
 from ledgerwatch.llm.decontamination import find_contamination
+from ledgerwatch.llm.embedding_groups import near_embeddings
 from ledgerwatch.llm.language_id import identify_languages
 from ledgerwatch.llm.pieces import PieceModel, default_model_path, encode_documents
 from ledgerwatch.llm.quality import judge_quality
 from ledgerwatch.llm.sharding import assign_shards
 from ledgerwatch.llm.simhash import near_duplicates
 from ledgerwatch.llm.surrogates import replace_personal_data
-from ledgerwatch.llm.tables import documents, key_remainder
+from ledgerwatch.llm.tables import documents, key_remainder, stored
 from ledgerwatch.llm.toxicity import rate_toxicity
+from ledgerwatch.llm.vector_codes import codebook_digest, compress_vectors
 from ledgerwatch.llm.word_repeats import remove_repeated_passages
 from ledgerwatch.sources.tables import read_table
 
@@ -71,3 +73,19 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def without_shared_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-byte strings that one with a smaller id already has."""
     return remove_shared_strings(documents(spark, folder)).drop("kept")
+
+
+def near_embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding, by cosine."""
+    return near_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding, its error, and the error of all embeddings with its label."""
+    compressed, books = compress_vectors(read_table(spark, folder, "embeddings"))
+    coded = stored(compressed, "vector-codes")
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "other")
+    two_digits = F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0")))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("other"))).select(
+        "vec_id", F.concat_ws("", two_digits).alias("code"), "error", "label_error",
+        F.lit(codebook_digest(books)).alias("codebooks_sha256"))

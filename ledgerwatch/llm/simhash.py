@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrow_text import slices
+from ledgerwatch.llm.components import components
 from ledgerwatch.llm.tables import durable
 
 SEED = 42
@@ -75,27 +76,6 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
             .select("a", F.col("other.node").alias("b")).distinct())
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node that has a link.
-
-    Each round takes the smallest component among the neighbours and then the
-    component of that component, so long chains close in a few rounds.
-    """
-    edges = durable(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = durable(edges.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")))
-    total = None
-    while True:
-        now = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if now == total:
-            return labels
-        total = now
-        lowest = (edges.join(labels.withColumnRenamed("node", "b"), "b")
-                  .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        better = durable(labels.join(lowest, "node").select("node", F.least("component", "near").alias("component")))
-        jump = better.select(F.col("node").alias("component"), F.col("component").alias("further"))
-        labels = durable(better.join(jump, "component").select("node", F.least("component", "further").alias("component")))
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links.
 
