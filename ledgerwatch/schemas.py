@@ -59,6 +59,11 @@ REFUSED_MESSAGE = T.StructType(MESSAGE_KEY_SCHEMA.fields + [
     T.StructField("reason", T.StringType()),
 ])
 
+# What the sender of a message did in the last hour and day before it.
+ACCOUNT_ACTIVITY = T.StructType(MESSAGE_KEY_SCHEMA.fields + [T.StructField("account", T.StringType())] + [
+    T.StructField(f"{name}_{window}", kind) for window in ("1h", "24h")
+    for name, kind in (("payments", T.LongType()), ("amount", T.DoubleType()), ("receivers", T.LongType()))])
+
 ALERT_LOG = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("amount", T.DoubleType()),

@@ -34,6 +34,12 @@ def changed_since(spark: SparkSession, pattern: str, other: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.globStatus(p) or [] if s.getModificationTime() >= since]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target`` in one file-system rename.
 
