@@ -32,8 +32,8 @@ class TrainingConfig:
     bn_epsilon: float = 1e-3
     seed: int = 42
     hidden: tuple[int, int, int] = (8, 4, 8)
-    rows_per_shard: int = 65536  # at least so many, while there are fewer shards than cores
-    max_shards: int | None = None  # one for each core by default
+    rows_per_shard: int = 65536
+    max_shards: int = 256  # beyond that, shards get more rows
 
 
 def param_shapes(d: int, hidden=(8, 4, 8)) -> dict[str, tuple[int, ...]]:

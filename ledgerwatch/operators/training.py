@@ -163,9 +163,8 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
     d = len(stats.feature_names)
     rows = training_set(history, stats, seed=config.seed)
     train_rows = stats.rows
-    # Beyond one shard for each core, more rows mean more steps in each shard.
-    most = config.max_shards or spark.sparkContext.defaultParallelism
-    shards = min(most, max(1, math.ceil(train_rows / config.rows_per_shard)))
+    # The rows decide, not the cluster, so the same history gives the same model anywhere.
+    shards = min(config.max_shards, max(1, math.ceil(train_rows / config.rows_per_shard)))
     # Hash rows into shards once and checkpoint them; every epoch then runs
     # over the same partitions with no further shuffle of the rows.
     train = (rows.filter(~F.col("is_validation")).select("tx_id", "z").repartition(shards, "tx_id")

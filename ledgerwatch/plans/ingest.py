@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.json_fields import decode_messages, encode_json
 from ledgerwatch.operators import requests as req
 from ledgerwatch.plans import inputs
-from ledgerwatch.schemas import PAYMENT_HISTORY, TRANSACTION_FIELDS
+from ledgerwatch.schemas import API_REQUEST, PAYMENT_HISTORY, TRANSACTION_FIELDS
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources import batches
 from ledgerwatch.sources.history import load_payment_history
@@ -69,6 +70,32 @@ def ingest_requests(spark: SparkSession, folder: str, workdir: str | None = None
     return decode_messages(published, keep=("request_id",))
 
 
+def start_ingesting(spark: SparkSession, location: str, topic: Topic, quarantine: str, checkpoint: str,
+                    trigger: str = "2 seconds", available_now: bool = False,
+                    max_per_trigger: int | None = None) -> StreamingQuery:
+    """Take up posted requests as they land at ``location``; publish the valid ones, quarantine the rest.
+
+    Both outputs commit per batch id, so a batch repeated after a crash adds nothing.
+    """
+    reader = spark.readStream.schema(API_REQUEST)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    when = {"availableNow": True} if available_now else {"processingTime": trigger}
+    return (reader.parquet(location).writeStream
+            .foreachBatch(lambda requests, n: ingest(spark, requests, topic, quarantine, n))
+            .option("checkpointLocation", checkpoint).trigger(**when).start())
+
+
+def ingest_stream(spark: SparkSession, folder: str, workdir: str | None = None,
+                  max_per_trigger: int | None = None) -> DataFrame:
+    """Ingest all posted requests as a stream; return the published messages read back as typed rows."""
+    workdir = workdir or scratch_path(spark, "ingest-stream")
+    topic = Topic("json", f"{workdir}/raw_transactions")
+    start_ingesting(spark, f"{folder}/api_requests*.parquet", topic, f"{workdir}/quarantine", f"{workdir}/checkpoint",
+                    available_now=True, max_per_trigger=max_per_trigger).awaitTermination()
+    return decode_messages(read_messages(spark, topic, REQUEST_KEY), keep=("request_id",))
+
+
 def replay(spark: SparkSession, history: DataFrame, topic: Topic, batch_id: int = 0) -> None:
     """Publish one JSON message per history row (13 fields), keeping file order per partition."""
     columns = [f.name for f in PAYMENT_HISTORY.fields]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import scoring, training
 from ledgerwatch.operators.autoencoder import TrainingConfig
 from ledgerwatch.plans import inputs
-from ledgerwatch.schemas import MODEL_LAYERS
+from ledgerwatch.plans.streams import archive_transactions
+from ledgerwatch.schemas import MODEL_LAYERS, MONEY_FIELDS
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources import model_store
 from ledgerwatch.sources.tables import read_table
@@ -98,3 +99,29 @@ def retrain_and_rescore(spark: SparkSession, folder: str, store: str | None = No
     scored = scoring.score_transactions(inputs.history(spark, folder), saved, threshold)
     return scored.select("tx_id", "anomaly_score", "is_fraud_prediction",
                          F.lit(saved.version).alias("model_version"))
+
+
+def history_and_archive(history: DataFrame, archived: DataFrame) -> DataFrame:
+    """Learning rows of the payment history and of the archive under one text key, ``tx_id``.
+
+    An archived transaction is known by the place of its message, ``partition:offset``.
+    """
+    fields = ["type", *MONEY_FIELDS, "isFraud"]
+    place = F.concat_ws(":", "msg_partition", "msg_offset")
+    return history.select(F.col("tx_id").cast("string").alias("tx_id"), *fields).unionByName(
+        archived.select(place.alias("tx_id"), *fields))
+
+
+def retrain_from_archive(spark: SparkSession, folder: str, archived: DataFrame | None = None, store: str | None = None,
+                         config: TrainingConfig = TrainingConfig()) -> DataFrame:
+    """Train and save a new version from the history and the transactions archived since; summarise it.
+
+    Without ``archived``, the raw topic is archived first.  Nothing is saved if no
+    training row remains.
+    """
+    archived = archive_transactions(spark, folder) if archived is None else archived
+    store = store or scratch_path(spark, "model-store")
+    result = training.fit_autoencoder(spark, history_and_archive(inputs.history(spark, folder), archived), config,
+                                      training.new_version_name())
+    model_store.save_model(spark, result.model, store)
+    return training_summary(spark, result)
