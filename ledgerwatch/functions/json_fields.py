@@ -21,6 +21,8 @@ _DECODE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allo
 
 # A JSON number as the value of a key, up to the end of that value.
 _NUMBER_VALUE = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+# The key that ends the text to parse.
+_SEAL = "end of text"
 # Quoted words that the parser would otherwise take for numbers.
 _QUOTED_NON_FINITE = r'"[+-]?(?:NaN|INF|Infinity)"'
 
@@ -43,37 +45,53 @@ def _key_pattern(names: list[str]) -> str:
     return rf'("(?<!\\")(?:{"|".join(names)})"\s*:\s*)'
 
 
-def _keep_source_text(text: Column, schema: T.StructType) -> Column:
-    """Quote bare numbers of text fields, and make quoted NaN or infinity of number fields null."""
-    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+def _without_quoted_non_finite(text: Column, schema: T.StructType) -> Column:
+    """Make quoted NaN or infinity of number fields null."""
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
-    if doubles:
-        # The plain search spares nearly all messages the pattern.
-        found = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
-        text = F.when(found, F.regexp_replace(text, _key_pattern(doubles) + _QUOTED_NON_FINITE, "$1null")).otherwise(text)
-    if texts:
-        text = F.regexp_replace(text, _key_pattern(texts) + _NUMBER_VALUE, '$1"$2"')
-    return text
+    if not doubles:
+        return text
+    # The plain search spares nearly all messages the pattern.
+    found = text.contains('NaN"') | text.contains('INF"') | text.contains('Infinity"')
+    return F.when(found, F.regexp_replace(text, _key_pattern(doubles) + _QUOTED_NON_FINITE, "$1null")).otherwise(text)
+
+
+def _as_written(value: Column, name: str, text: Column) -> Column:
+    """A text field's value; if it was a bare number, exactly as the message has it.
+
+    Only values that begin like a number cost a search of the message.
+    """
+    written = F.regexp_extract(text, _key_pattern([name]) + _NUMBER_VALUE, 2)
+    like_number = (value >= "-") & (value < ":")  # signs and digits lie between these
+    return F.when(like_number & (written != ""), written).otherwise(value)
 
 
 def with_json_object(df: DataFrame, text: Column, schema: T.StructType, name: str, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``name``: the one JSON object that ``text`` holds, else null.
 
-    ``from_json`` alone stops reading after the first object.  Here the text is
-    the only element of an array inside an object with a closing field, so text
-    before or after the object makes the result null.
+    ``from_json`` alone stops reading after the first object.  Here the text is the
+    first element of an array, and the second holds a hash of the text.  Whatever else
+    the text holds, or closes, the array then has other elements or the wrong hash.
     """
-    wrapped = T.StructType([T.StructField("values", T.ArrayType(schema)), T.StructField("closed", T.BooleanType())])
-    whole = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = df.select(*keep, F.from_json(whole, wrapped, _DECODE_OPTIONS).alias("_json"))
-    single = F.col("_json.closed") & (F.size("_json.values") == 1)
-    return parsed.select(*keep, F.when(single, F.get("_json.values", F.lit(0))).alias(name))
+    df = df.select(*keep, text.alias("_text"))
+    text = F.col("_text")
+    elements = T.ArrayType(T.StructType([*schema.fields, T.StructField(_SEAL, T.LongType())]))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    parsed = df.select(*keep, F.xxhash64(text).alias("_hash"), F.from_json(sealed, elements, _DECODE_OPTIONS).alias("_json"))
+    second = F.get("_json", F.lit(1))[_SEAL]
+    single = (F.size("_json") == 2) & (second == F.col("_hash"))
+    return parsed.select(*keep, F.when(single, F.get("_json", F.lit(0))).alias(name))
 
 
 def with_message(messages: DataFrame, schema: T.StructType, name: str, keep: list[str],
                  value: str = "value") -> DataFrame:
     """``keep`` columns plus ``name``: the decoded message as one struct, null if it isn't a JSON object."""
-    return with_json_object(messages, _keep_source_text(message_text(F.col(value)), schema), schema, name, keep)
+    text = message_text(F.col(value))
+    parsed = with_json_object(messages, _without_quoted_non_finite(text, schema), schema, "_object",
+                              list(dict.fromkeys([*keep, value])))
+    fields = [F.col(f"_object.{f.name}") for f in schema.fields]
+    fields = [_as_written(c, f.name, text) if isinstance(f.dataType, T.StringType) else c for c, f in zip(fields, schema.fields)]
+    whole = F.struct(*[c.alias(f.name) for c, f in zip(fields, schema.fields)])
+    return parsed.select(*keep, F.when(F.col("_object").isNotNull(), whole).alias(name))
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType = TRANSACTION,

@@ -51,6 +51,20 @@ def test_decode_is_strict_and_keeps_number_text(spark):
     assert got[6]["step"] == 1
 
 
+# Made-up texts that are no JSON object but could close whatever is put around them.
+CLOSING_TEXTS = ['{"amount":1}],"closed":true,"x":[{}', '{"amount":1}],[{}', '{"amount":1},{}', '{"amount":1}]', '{"amount":1},{"x":[1',
+                 '{"amount":1},{"end of text":1}]', '{"amount":1},{"end of text":1},{"x":{}', '{"amount":1', 'null', '{"amount":1},', '']
+
+
+def test_no_text_passes_by_closing_what_surrounds_it(spark):
+    assert {r["amount"] for r in decode_messages(messages(spark, CLOSING_TEXTS)).collect()} == {None}
+    assert {r["amount"] for r in cast_money_fields(messages(spark, CLOSING_TEXTS)).collect()} == {None}
+    bodies = [(n, json.dumps(BASE) + text.removeprefix('{"amount":1}')) for n, text in enumerate(CLOSING_TEXTS)
+              if text.startswith('{"amount":1}')]
+    judged = validated_requests(spark.createDataFrame(bodies, "request_id BIGINT, body STRING")).collect()
+    assert len(judged) == 8 and {r["reason"] for r in judged} == {"not a JSON object"}
+
+
 def test_prediction_fields_take_only_json_types(spark):
     df = messages(spark, ['{"anomaly_score":0.5,"is_fraud_prediction":true}',
                           '{"anomaly_score":"0.5","is_fraud_prediction":"true"}',
