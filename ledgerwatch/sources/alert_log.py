@@ -62,17 +62,25 @@ def load_logged_messages(spark: SparkSession, location: str) -> DataFrame:
 
 
 _MAX_ID_MARKER = "_max_id_"
+_NEWEST = "_newest"
 _ROWS_PER_TASK = 1_000_000
 
 
 def next_id(spark: SparkSession, location: str) -> int:
     """The id after the largest one in the log (1 for an empty log).
 
-    Every appended batch carries a hidden marker with its largest id,
-    published with the batch.  Besides the markers, only rows that reached the
-    log by another way since the newest marker was written are read.
+    The last append noted its largest id and the state of the log's folder.  If
+    nothing was added since, that note is all that is read, however long the log is.
+
+    Else the log is searched: every appended batch carries a hidden marker with
+    its largest id, published with the batch.  Besides the markers, only rows
+    that reached the log by another way since the newest marker was written are
+    read.
     """
     root = location.rstrip("/")
+    noted = _noted(spark, root)
+    if noted and noted[1] == files.modified_at(spark, root):
+        return noted[0] + 1
     markers = files.glob(spark, f"{root}/batch_*/{_MAX_ID_MARKER}*")
     if not markers:
         top = load_alert_log(spark, location).agg(F.max("id")).first()[0]
@@ -84,6 +92,20 @@ def next_id(spark: SparkSession, location: str) -> int:
     return max(_marked_id(newest), top or 0) + 1
 
 
+def _note_newest(spark: SparkSession, location: str, top: int) -> None:
+    """Note the largest id together with the time of the last change to the log's folder."""
+    root = location.rstrip("/")
+    files.make_folder(spark, f"{root}/{_NEWEST}")
+    files.replace_text(spark, f"{root}/{_NEWEST}/id", f"{top} {files.modified_at(spark, root)}")
+
+
+def _noted(spark: SparkSession, root: str) -> tuple[int, int] | None:
+    path = f"{root}/{_NEWEST}/id"
+    parts = files.read_text(spark, path).split() if files.folder_exists(spark, path) else []
+    # Stores without folders have no time of change, and a crash can leave half a note.
+    return (int(parts[0]), int(parts[1])) if len(parts) == 2 and int(parts[1]) else None
+
+
 def _marked_id(marker: str) -> int:
     return int(marker.rsplit(_MAX_ID_MARKER, 1)[1])
 
@@ -114,7 +136,10 @@ def append_alert_log(spark: SparkSession, location: str, rows: DataFrame, batch_
             numbered.select(*ALERT_LOG_COLUMNS, *key).write.parquet(path)
             files.touch(spark, f"{path}/{_MAX_ID_MARKER}{start + count - 1}")
 
-        return batches.commit_batch(spark, location, batch_id, write)
+        added = batches.commit_batch(spark, location, batch_id, write)
+    if added:
+        _note_newest(spark, location, start + count - 1)
+    return added
 
 
 def read_jdbc_alert_log(spark: SparkSession, url: str, table: str = "fraud_logs", **options) -> DataFrame:

@@ -40,6 +40,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file changed, or a folder got or lost an entry, in milliseconds."""
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target`` in one file-system rename.
 
@@ -69,8 +75,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    _write_text(spark, path, text, False)
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """As ``write_text``, also if the file is there."""
+    _write_text(spark, path, text, True)
+
+
+def _write_text(spark: SparkSession, path: str, text: str, replace: bool) -> None:
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    out = fs.create(p, replace)
     try:
         out.write(bytearray(text.encode()))
     finally:

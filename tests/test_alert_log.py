@@ -86,6 +86,22 @@ def test_ids_never_repeat_when_rows_arrive_outside_a_batch(spark, workdir):
     assert set(os.listdir(checkpoint_dir(spark).removeprefix("file:"))) == before
 
 
+def test_appending_reads_one_note_however_many_batches(spark, workdir, monkeypatch):
+    location = f"{workdir}/log"
+    create_alert_log(spark, location)
+    append_alert_log(spark, location, batch(spark, 3), batch_id=1)
+
+    def fail(*_):
+        raise AssertionError("the log was listed")
+
+    for name in ("glob", "child_names", "changed_since"):
+        monkeypatch.setattr(files, name, fail)
+    for n in range(2, 6):
+        assert append_alert_log(spark, location, batch(spark, 2), batch_id=n)
+    monkeypatch.undo()
+    assert sorted(r["id"] for r in load_alert_log(spark, location).collect()) == list(range(1, 12))
+
+
 def test_compaction_keeps_rows_and_batch_ids(spark, workdir, monkeypatch):
     location = f"{workdir}/log"
     create_alert_log(spark, location)
