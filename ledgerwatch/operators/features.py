@@ -18,6 +18,9 @@ from ledgerwatch.operators.network import TYPE_PREFIX, DetectorModel, feature_co
 from ledgerwatch.schemas import MONEY_FIELDS, NUMBER_TEXT
 
 
+MOST_TYPES = 1000
+
+
 def select_features(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The model inputs of each row: ``type`` and the five money fields.
 
@@ -55,8 +58,12 @@ def type_vocabulary(history: DataFrame) -> list[str]:
 
     Its size is the number of distinct type spellings, which is what fixes
     the model's input width; it is collected to build the indicator columns.
+    More than ``MOST_TYPES`` can only come from a broken column and fail the job.
     """
-    return [r["type"] for r in type_counts(history).select("type").collect()]
+    found = [r["type"] for r in type_counts(history).select("type").limit(MOST_TYPES + 1).collect()]
+    if len(found) > MOST_TYPES:
+        raise ValueError(f"the history has over {MOST_TYPES} different types; check the column 'type'")
+    return found
 
 
 def vocabulary_table(history: DataFrame) -> DataFrame:

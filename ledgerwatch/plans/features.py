@@ -13,7 +13,7 @@ from ledgerwatch.sources.history import load_payment_history
 
 
 def load_history_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the history from the first matching location pattern (CSV before Parquet)."""
+    """Read all history files of the folder, CSV and Parquet, with their columns bound by name."""
     patterns = [f"{folder}/payment_history*.csv", f"{folder}/payment_history*.parquet"]
     return load_payment_history(spark, patterns)
 

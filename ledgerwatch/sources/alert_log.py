@@ -111,7 +111,7 @@ def _marked_id(marker: str) -> int:
 
 
 def append_alert_log(spark: SparkSession, location: str, rows: DataFrame, batch_id: int | str,
-                     order_by: list[str] | None = None) -> bool:
+                     order_by: list[str] | None = None, count: int | None = None) -> bool:
     """Append one batch of alert-log rows in a single commit.
 
     ``rows`` carries amount, anomaly_score, is_predicted_fraud, model_version,
@@ -119,11 +119,12 @@ def append_alert_log(spark: SparkSession, location: str, rows: DataFrame, batch_
     continue from the log's largest id in that order.  The message key, if
     ``rows`` has it, is stored beside the log's own columns.  An empty batch
     writes nothing, and a batch id that was already committed is skipped, so a
-    replayed batch adds no rows.  One writer per log is assumed.
+    replayed batch adds no rows.  ``count`` is the number of ``rows``, if known.  One
+    writer per log is assumed.
     """
     if batches.is_committed(spark, location, batch_id):
         return False
-    count = rows.count()
+    count = rows.count() if count is None else count
     if not count:
         return False
     start = next_id(spark, location)

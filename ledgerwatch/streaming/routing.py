@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.functions.json_fields import decode_messages, encode_json
 from ledgerwatch.operators.alerts import alerts_only, to_alert_log_rows
 from ledgerwatch.schemas import MESSAGE_KEY_SCHEMA, PREDICTION
-from ledgerwatch.sources import batches
+from ledgerwatch.sources import batches, files
 from ledgerwatch.sources.alert_log import append_alert_log, append_jdbc_alert_log
 from ledgerwatch.sources.topics import Topic, read_messages, write_messages
 
@@ -67,28 +68,32 @@ def version_of_batch(spark: SparkSession, topic: Topic, batch_id: int) -> str |
     return written and written["model_version"]
 
 
+def _counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("rows_scored"), F.count_if(F.col("is_fraud_prediction")).alias("rows_flagged"),
+            F.count_if(F.col("anomaly_score").isNull()).alias("rows_unscored")]
+
+
 def batch_counts(scored: DataFrame) -> dict:
-    row = scored.agg(F.count(F.lit(1)).alias("rows_scored"),
-                     F.count_if(F.col("is_fraud_prediction")).alias("rows_flagged"),
-                     F.count_if(F.col("anomaly_score").isNull()).alias("rows_unscored")).collect()[0]
-    return row.asDict()
+    return scored.agg(*_counts()).collect()[0].asDict()
 
 
 def route_results(spark: SparkSession, scored: DataFrame, batch_id: int, sinks: Sinks,
                   model_version: str | None, at: _dt.datetime | None = None) -> dict:
     """Write predictions, then alerts, then alert-log rows for one scored batch.
 
-    The batch is scored once and kept in memory for the three writes.  An
-    empty batch writes nothing; a batch without flags writes predictions
-    only.  Each sink commits per batch id, so a replayed batch is a no-op.
-    Returns the batch's counts.
+    The batch is scored once, while the predictions are written and counted,
+    and kept in memory for the other two writes.  An empty batch writes nothing;
+    a batch without flags writes predictions only.  Each sink commits per batch
+    id, so a replayed batch is a no-op.  Returns the batch's counts.
     """
     scored = scored.persist()
     try:
-        counts = batch_counts(scored)
-        if counts["rows_scored"] == 0:
-            return counts
-        write_messages(spark, prediction_messages(scored, model_version), sinks.predictions, batch_id, MESSAGE_KEY)
+        if scored.isEmpty():
+            return dict.fromkeys(("rows_scored", "rows_flagged", "rows_unscored"), 0)
+        counted = Observation()
+        messages = prediction_messages(scored.observe(counted, *_counts()), model_version)
+        written = write_messages(spark, messages, sinks.predictions, batch_id, MESSAGE_KEY)
+        counts = counted.get if written else batch_counts(scored)
         if counts["rows_flagged"]:
             alerts = alerts_only(scored)
             write_messages(spark, prediction_messages(alerts, model_version), sinks.alerts, batch_id, MESSAGE_KEY)
@@ -96,18 +101,17 @@ def route_results(spark: SparkSession, scored: DataFrame, batch_id: int, sinks:
             rows = to_alert_log_rows(alerts, model_version, at, keep=("msg_ts", "msg_partition", "msg_offset"))
             if sinks.alert_database and not batches.is_committed(spark, sinks.alert_log, batch_id):
                 append_jdbc_alert_log(rows, **sinks.alert_database)
-            append_alert_log(spark, sinks.alert_log, rows, batch_id)
+            append_alert_log(spark, sinks.alert_log, rows, batch_id, count=counts["rows_flagged"])
         return counts
     finally:
         scored.unpersist()
 
 
 def record_metrics(spark: SparkSession, location: str, batch_id: int, counts: dict, seconds: float) -> None:
-    row = [(int(batch_id), int(counts["rows_scored"]), int(counts["rows_flagged"]),
-            int(counts["rows_unscored"]), float(seconds))]
-    df = spark.createDataFrame(row, METRICS)
-    batches.commit_batch(spark, location, batch_id, lambda path: df.write.mode("errorifexists").parquet(path))
+    """One line of JSON, written without a Spark job."""
+    row = json.dumps({"batch_id": int(batch_id), **counts, "seconds": float(seconds)})
+    batches.commit_batch(spark, location, batch_id, lambda path: files.write_text(spark, f"{path}/figures.json", row))
 
 
 def read_metrics(spark: SparkSession, location: str) -> DataFrame:
-    return batches.read_folder_table(spark, location, METRICS)
+    return batches.read_folder_table(spark, location, METRICS, "json")
