@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrow_text import Words, find_words, hash_spans, hash_words, row_windows, slices, text_bytes
+from ledgerwatch.llm.tables import durable
 
 SHINGLE = 5
 BLOCK = 16
@@ -64,22 +66,34 @@ def overlap(part: list[bytes], passage: list[bytes]) -> float:
     return len(wanted & {tuple(passage[i:i + size]) for i in range(len(passage) - size + 1)}) / len(wanted)
 
 
+class ItemFigures(NamedTuple):
+    """What BM25 needs to know of all items: how many there are, their lengths, and how many have each term."""
+
+    count: int
+    average: float
+    longest: int
+    spread: dict[bytes, int]
+
+
 class ItemIndex:
-    """Postings of the test items by term, with the highest weight of each term and of each block."""
+    """Postings of test items by term, with the highest weight of each term and of each block.
+
+    ``figures`` are those of all items, if ``items`` are only a part of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str, str]], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple[int, str, str]], figures: ItemFigures | None = None, k1: float = 1.2, b: float = 0.75):
         self.ids = [item for item, _, _ in items]
         self.questions = [words_of(question) for _, question, _ in items]
         self.answers = [words_of(answer) for _, _, answer in items]
         lengths = [len(q) + len(a) for q, a in zip(self.questions, self.answers)]
-        average = sum(lengths) / max(len(lengths), 1)
-        self.longest = max(lengths, default=0)
         counts = [Counter(q + a) for q, a in zip(self.questions, self.answers)]
-        spread = Counter(term for count in counts for term in count)
+        figures = figures or ItemFigures(len(items), sum(lengths) / max(len(lengths), 1), max(lengths, default=0),
+                                         Counter(term for count in counts for term in count))
+        self.longest, spread = figures.longest, figures.spread
         postings: dict[bytes, list[tuple[int, float]]] = {}
         for number, count in enumerate(counts):
-            weights = {term: log(1 + (len(items) - spread[term] + 0.5) / (spread[term] + 0.5)) * n * (k1 + 1)
-                       / (n + k1 * (1 - b + b * lengths[number] / average)) for term, n in count.items()}
+            weights = {term: log(1 + (figures.count - spread[term] + 0.5) / (spread[term] + 0.5)) * n * (k1 + 1)
+                       / (n + k1 * (1 - b + b * lengths[number] / figures.average)) for term, n in count.items()}
             whole = sum(weights.values())
             for term, weight in weights.items():
                 postings.setdefault(term, []).append((number, weight / whole))
@@ -188,10 +202,24 @@ class RareTerms:
         return np.unique(possible // len(self.needed))
 
 
-def _search_block(documents: DataFrame, items: list[tuple[int, str, str]], threshold: float, min_overlap: float) -> DataFrame:
+def item_terms(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``text``, its number of words ``length`` and its different words ``terms``; items without words are left out."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [words_of(question) + words_of(answer) for question, answer in map(split_item, batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["item_id"], batch["text"], pa.array(map(len, words), pa.int64()),
+                 pa.array([sorted(set(own)) for own in words], pa.list_(pa.binary()))], names=["item_id", "text", "length", "terms"])
+
+    usable = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
+    return usable.mapInArrow(work, "item_id long, text string, length long, terms array<binary>").where("length > 0")
+
+
+def _search_block(documents: DataFrame, items: list[tuple[int, str, str]], figures: ItemFigures, threshold: float,
+                  min_overlap: float) -> DataFrame:
     sized = [(item, words_of(question) + words_of(answer)) for item, question, answer in items]
     short = ShortItems([(item, own) for item, own in sized if len(own) < SHINGLE])
-    index = ItemIndex([parts for parts, (_, own) in zip(items, sized) if len(own) >= SHINGLE])
+    index = ItemIndex([parts for parts, (_, own) in zip(items, sized) if len(own) >= SHINGLE], figures)
     rare = RareTerms(index, threshold) if index.ids else None
     step = index.longest  # a passage is two steps long, so that each item lies whole in one
 
@@ -246,17 +274,23 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, threshold: fl
     answer.  The corpus is searched once for each block of about ``items_at_once``
     items, so the index in memory is bounded whatever the number of items.  Items
     of fewer than five words have to be there whole.  Items that are null or have
-    no word are not searched.  Null and empty documents match nothing.
+    no word are not searched.  Words are weighed by all items, so the scores don't
+    depend on the blocks.  Null and empty documents match nothing, repeated ones
+    count once.
     """
-    usable = benchmark.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("long"), "text").distinct()
+    usable = durable(item_terms(benchmark))
+    long = usable.where(F.col("length") >= SHINGLE)
+    spread = durable(long.select(F.explode("terms").alias("term")).groupBy("term").count())
+    count, average, longest = long.agg(F.count("*"), F.avg("length"), F.max("length")).first()
     blocks = max(1, -(-usable.count() // items_at_once))
     found = None
     for block in range(blocks):
-        rows = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        items = [(r["item_id"], *split_item(r["text"])) for r in rows if words_of(r["text"])]
+        own = usable.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
+        items = [(r["item_id"], *split_item(r["text"])) for r in own.select("item_id", "text").orderBy("item_id", "text").collect()]
         if items:
-            part = _search_block(documents, items, threshold, min_overlap)
+            terms = own.select(F.explode("terms").alias("term")).distinct().join(spread, "term").collect()
+            figures = ItemFigures(count, average or 1.0, longest or 0, {bytes(r["term"]): r["count"] for r in terms})
+            part = _search_block(documents, items, figures, threshold, min_overlap)
             found = part if found is None else found.unionByName(part)
     if found is None:
         return documents.sparkSession.createDataFrame(

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwatch.llm.arrow_text import slices, text_bytes
 from ledgerwatch.llm.tables import key_remainder
@@ -97,16 +98,47 @@ class ByteNetwork:
                         np.subtract.at(table, (seen, np.arange(filters)), step * 8 * back[:, own])
 
 
+def windows_at(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Windows of bytes from each ``start``, padded with zero bytes from ``end`` on."""
+    at = start[:, None] + np.arange(WINDOW)
+    padded = np.concatenate([data, np.zeros(1, np.uint8)])
+    return padded[np.where(at < end[:, None], at, len(data))]
+
+
 def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts cut into windows, the last of each padded with zero bytes, and each window's row."""
+    """All texts cut into windows, and each window's row."""
     per_row = -(-np.diff(offsets) // WINDOW)
     row = np.repeat(np.arange(len(per_row)), per_row)
     first = np.concatenate([[0], np.cumsum(per_row)])[:-1]
-    start = offsets[row] + (np.arange(len(row)) - first[row]) * WINDOW
-    at = start[:, None] + np.arange(WINDOW)
-    inside = at < offsets[row + 1][:, None]
-    padded = np.concatenate([data, np.zeros(1, np.uint8)])
-    return padded[np.where(inside, at, len(data))], row
+    return windows_at(data, offsets[row] + (np.arange(len(row)) - first[row]) * WINDOW, offsets[row + 1]), row
+
+
+def training_windows(labelled: DataFrame, shares: dict[str, float], each: int, seed: int) -> pa.Table:
+    """``lang`` and ``window`` of up to ``each`` windows from every sampled text, in an order that is always the same.
+
+    Texts are sampled by a hash of their content, a share of each language, and their
+    windows are drawn from the whole text.
+    """
+    place = F.xxhash64("text", F.lit(seed))
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
+    sampled = labelled.select("lang", "text", place.alias("place")).where(
+        F.pmod("place", F.lit(1 << 30)) < share * (1 << 30))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                data, offsets = text_bytes(part["text"])
+                chosen = [np.random.default_rng([seed, place % (1 << 63)]).permutation(-(-size // WINDOW))[:each]
+                          for place, size in zip(part["place"].to_pylist(), np.diff(offsets))]
+                row = np.repeat(np.arange(len(part)), [len(own) for own in chosen])
+                number = np.concatenate([*chosen, np.zeros(0, np.int64)]).astype(np.int64)
+                windows = windows_at(data, offsets[row] + number * WINDOW, offsets[row + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [part["lang"].take(pa.array(row)), part["place"].take(pa.array(row)), pa.array(number),
+                     pa.array([window.tobytes() for window in windows], pa.binary())], names=["lang", "place", "number", "window"])
+
+    found = sampled.mapInArrow(work, "lang string, place long, number long, window binary").toArrow()
+    return found.sort_by([(name, "ascending") for name in ("place", "number", "lang")])
 
 
 def fit_language_network(labelled: DataFrame, sample_rows: int = 4_000, filters: int = 16, epochs: int = 6,
@@ -121,12 +153,9 @@ def fit_language_network(labelled: DataFrame, sample_rows: int = 4_000, filters:
         return None
     languages = sorted(counts)
     each = sample_rows / len(languages)
-    sample = (labelled.sampleBy("lang", {name: min(1.0, each / n) for name, n in counts.items()}, seed)
-              .select("lang", F.expr(f"substring(text, 1, {8 * WINDOW})").alias("text")).toArrow())
-    sample = sample.combine_chunks()
-    data, offsets = text_bytes(sample["text"].combine_chunks())
-    windows, row = cut_windows(data, offsets)
-    labels = np.searchsorted(languages, sample["lang"].to_pylist())[row]
+    sample = training_windows(labelled, {name: min(1.0, each / n) for name, n in counts.items()}, 8, seed)
+    windows = np.frombuffer(b"".join(sample["window"].to_pylist()), np.uint8).reshape(-1, WINDOW).copy()
+    labels = np.searchsorted(languages, np.array(sample["lang"].to_pylist(), str))
     random = np.random.default_rng(seed)
     length = np.where(random.random(len(windows)) < 0.5, WINDOW, random.integers(12, WINDOW, len(windows)))
     windows[np.arange(WINDOW) >= length[:, None]] = 0
@@ -167,16 +196,21 @@ def predict_language(documents: DataFrame, network: ByteNetwork | None) -> DataF
                     [*(part[c] for c in kept), pa.array(names, pa.string()), pa.array(score)],
                     names=[*kept, "lang_pred", "score"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "has_letter")
-    return source.mapInArrow(work, f"{fields}, lang_pred string, score double")
+    fields = [f for f in source.schema if f.name != "has_letter"]
+    return source.mapInArrow(work, T.StructType([*fields, T.StructField("lang_pred", T.StringType()),
+                                                 T.StructField("score", T.DoubleType())]))
 
 
-def identify_languages(documents: DataFrame, keep: list[str]) -> DataFrame:
-    """Predict every document's language by a network learned from the ``lang`` column.
+def learned_languages(documents: DataFrame) -> ByteNetwork | None:
+    """A network learned from the ``lang`` column.
 
     Documents whose key's crc32 leaves 1 modulo 3 are held out of training.
     """
     taught = documents.where("lang is not null and text is not null").where(
         (key_remainder(F.col("doc_id"), 3) != 1) & F.col("text").rlike(r"\p{L}"))
-    network = fit_language_network(taught.select("lang", "text"))
-    return predict_language(documents.select(*keep), network)
+    return fit_language_network(taught.select("lang", "text"))
+
+
+def identify_languages(documents: DataFrame, keep: list[str]) -> DataFrame:
+    """Predict every document's language by a network learned from the ``lang`` column (see ``learned_languages``)."""
+    return predict_language(documents.select(*keep), learned_languages(documents))

@@ -177,5 +177,5 @@ def judge_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 50
               .select("doc_id", "quality", *(F.expr(rate).alias(name) for name, rate in RATES.items()))
               .toPandas().sort_values("doc_id"))
     rules = learn_rules({name: sample[name].to_numpy(float) for name in RATES}, sample["quality"].to_numpy() == 0)
-    return (statistics.withColumn("rule", F.when(~F.col("base_failed"), rule_number(rules)).otherwise(0))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))
+    judged = statistics.withColumn("rule", F.when(~F.col("base_failed"), rule_number(rules)).otherwise(0))
+    return judged.select(*statistics.columns, (~F.col("base_failed") & (F.col("rule") == 0)).alias("kept"), "rule")

@@ -113,16 +113,17 @@ def score_toxicity(documents: DataFrame, model: SparseModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(work, "doc_id long, score double")
 
 
-def rate_toxicity(documents: DataFrame, labels: DataFrame, held_out_of: int = 5) -> DataFrame:
+def rate_toxicity(documents: DataFrame, labels: DataFrame, held_out_of: int = 5, sample_rows: int = 12_000) -> DataFrame:
     """Score all ``documents`` by a model learned from ``labels`` (doc_id, toxic 0 or 1).
 
     Documents whose key's crc32 is divisible by ``held_out_of`` are held out:
-    their labels are never read.  Rows with null labels teach nothing; without
+    their labels are never read.  About ``sample_rows`` of the others, chosen by a hash
+    of the key, train the model.  Rows with null labels teach nothing; without
     any label every text scores one half.  Repeated rows are scored one by one.
     """
     held_out = key_remainder(F.col("doc_id"), held_out_of) == 0
     known = (labels.where("toxic is not null").where(~held_out).groupBy("doc_id")
              .agg(F.max("toxic").alias("toxic")))
-    model = fit_toxicity(documents.select("doc_id", "text").join(hashed_sample(known, "doc_id", 12_000), "doc_id"))
+    model = fit_toxicity(documents.select("doc_id", "text").join(hashed_sample(known, "doc_id", sample_rows), "doc_id"), sample_rows)
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerwatch.llm import decontamination, language_id, pieces, quality, sharding, simhash, surrogates, toxicity
 from ledgerwatch.llm.byte_repeats import remove_shared_strings
@@ -167,6 +168,47 @@ def test_contamination_finds_short_items_and_scripts_without_spaces(spark):
         assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
 
 
+def test_scores_do_not_depend_on_blocks_of_items(spark):
+    draw = random.Random(12)
+    words = [a + b for a in "bcdfg" for b in ("at", "en", "il", "os", "ur", "aré")]
+    items = [draw.choices(words, k=draw.choice([9, 20, 31])) for _ in range(40)]
+    texts = []
+    for i, item in enumerate(items):
+        edited = [*item]
+        edited[draw.randrange(len(item))] = "changed"
+        texts.append((i, " ".join([*draw.choices(words, k=50), *edited])))
+    found = [decontamination.find_contamination(
+        spark.createDataFrame(texts, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"),
+        items_at_once=most).collect() for most in (1000, 7)]
+    assert len(found[0]) >= 15
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in found[0]} == {
+        (r["doc_id"], r["item_id"]): pytest.approx(r["score"]) for r in found[1]}
+
+
+def test_languages_do_not_depend_on_partitions(spark):
+    draw = random.Random(3)
+    opening = "shared opening of every text " * 60
+    rows = [(i, opening + " ".join(draw.choices(["the", "and"] if i % 2 else ["der", "und"], k=600)), "en" if i % 2 else "de") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [by_id(language_id.identify_languages(docs.repartition(n), ["doc_id", "text"])) for n in (3, 7)]
+    assert {i: row["score"] for i, row in found[0].items()} == {i: row["score"] for i, row in found[1].items()}
+    assert np.mean([found[0][i]["lang_pred"] == lang for i, _, lang in rows]) > 0.95
+
+
+def test_rules_in_spark_equal_the_rules_in_numpy(documents):
+    rows = quality.text_statistics(documents).select("*", *(F.expr(rate).alias(name) for name, rate in quality.RATES.items()))
+    values = {name: rows.toPandas().sort_values("doc_id")[name].to_numpy(float) for name in quality.RATES}
+    first, second = [column for column in values.values() if len(np.unique(column)) > 5][:2]
+    poor = (first > np.median(first)) | (second < np.quantile(second, 0.2))
+    rules = quality.learn_rules(values, poor, min_covered=2)
+    expected = np.zeros(len(poor), int)
+    for number in range(len(rules), 0, -1):
+        expected[np.logical_and.reduce([condition.holds(values) for condition in rules[number - 1]])] = number
+    found = rows.withColumn("rule", quality.rule_number(rules)).toPandas().sort_values("doc_id")
+    assert found["rule"].tolist() == expected.tolist() and len(set(expected)) > 2
+
+
 def test_wand_returns_all_items_above_the_threshold():
     draw = random.Random(2)
     words = [chr(97 + i) * 3 for i in range(12)]
