@@ -1,15 +1,17 @@
 """Replace personal data by surrogates, in Spark expressions alone.
 
-Entities are e-mail and IPv4 addresses, phone and card numbers, access tokens and
-names after a title.  A surrogate keeps the type, the format and the script: each
+Entities are e-mail and IP addresses, phone, card, bank account and social security
+numbers, access tokens, and names after a title or an introduction.  Card and account
+numbers count only with a right check digit, and get a surrogate that has one too.  A
+surrogate keeps the type, the format and the script: each
 digit becomes another digit, each vowel another vowel, each consonant another
 consonant of the same alphabet and case.  The title in front of a name and the
 last letter of each of its words stay, and with them its gender.  Each word of a
 name is an entity of its own, and in a document that has it after a title it is
 replaced wherever it stands, so "Mrs. Anna Smith", "Mrs. Smith" and "Smith" still
 belong together.  The change depends on a secret key and the entity alone, so an
-entity has one surrogate wherever it stands.  Surrogates are checked against each other and against all entities of
-the corpus; one that is taken is drawn again.
+entity has one surrogate wherever it stands.  Surrogates are checked against each
+other and against all entities of the corpus; one that is taken is drawn again.
 """
 
 from __future__ import annotations
@@ -42,22 +44,30 @@ AT_HOME = "|".join([
     rf"[1-9]\d[ \-]\d{{4,5}}-\d{{4}}{ENDED}",
     rf"[6-9]\d\d[ \-](?:\d{{3}}[ \-]\d{{3}}|\d\d[ \-]\d\d[ \-]\d\d){ENDED}",
 ])
+HEX = "[0-9a-fA-F]{1,4}"
+OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # In order of precedence; each must match without groups.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+\-]+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+",
     "token": r"\b(?=[a-fA-F]*[0-9])(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,64}\b",
+    "ipv6": rf"(?<![\w:.])(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\w:])",
+    "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"\b(?:\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{4,5}|\d{13,19})\b",
+    "security": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "phone": rf"\+(?:{ABROAD})|(?=[\d(]){ALONE}(?:{AT_HOME})",
-    "ip": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
+    # Not the number of a version or part of a longer one.
+    "ip": rf"(?<![\w.])(?<!(?:[Vv]ersion|[Rr]elease|[Bb]uild) )(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.\d)",
 }
 ENTITY = "|".join(PATTERNS.values())
 TITLE = (r"(?:Mrs?|Ms|Mx|Miss|Dr|Prof|Professor|Doctor|Doktor|Sir|Herrn?|Frau|Señor(?:a|ita)?|Sra?|Srta|Monsieur|Madame"
          r"|Mademoiselle|Mme|Mlle|Господин|Госпожа)\.?\s+")
+INTRODUCTION = (r"(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es"
+                r"|[Мм]еня зовут)\s+")
 NAME_WORD = r"\p{Lu}[\p{L}\p{M}]+"
 _ONE_NAME = (r"(?:\p{Lu}\.\s*|(?:von|van|der|den|de|del|della|di|da|dos|du|la|le|zu|al|el|bin)\s+|[dl\p{Lu}]['’])*"
              rf"{NAME_WORD}(?:['’\-]{NAME_WORD})*")
-# Up to three names after one or more titles; the first group is the names.
-TITLED = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}])(?:{TITLE})+({_ONE_NAME}(?: {_ONE_NAME}){{0,2}})"
+# Up to three names after titles or an introduction; the first group is the names.
+TITLED = rf"(?=[\p{{Lu}}mijм])(?<![\p{{L}}\p{{M}}])(?:{INTRODUCTION}(?:{TITLE})*|(?:{TITLE})+)({_ONE_NAME}(?: {_ONE_NAME}){{0,2}})"
 COUNTRY = r"^\+\d{1,3}(?=\D)"
 # Characters that stand in for each other.
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "áéíóúäöüàèùâêîôû",
@@ -78,6 +88,38 @@ def _substitute(text: Column, digest: Column, classes: list[str]) -> Column:
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
+def _like(entity: Column, kind: str) -> Column:
+    return entity.rlike(f"^(?:{PATTERNS[kind]})$")
+
+
+def _account_remainder(account: Column) -> Column:
+    """A bank account number modulo 97, which is 1 if its check digits are right."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    moved = F.split(F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4)), "")
+    return F.aggregate(moved, F.lit(0), lambda sum_, c: F.when(
+        c.rlike("[A-Z]"), (sum_ * 100 + F.ascii(c) - 55) % 97).otherwise((sum_ * 10 + F.try_to_number(c, F.lit("9")).cast("int")) % 97))
+
+
+def _is_personal(entity: Column) -> Column:
+    """Whether the check digits are right where a plain number could also be anything else."""
+    return F.when(entity.rlike(r"^\d{13,19}$"), F.call_function("luhn_check", entity)).when(
+        _like(entity, "account"), _account_remainder(entity) == 1).otherwise(True)
+
+
+def _checked_card(card: Column) -> Column:
+    """A card number whose last digit is replaced by the right check digit."""
+    body = F.regexp_replace(card, ".$", "")
+    options = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.concat(body, digit.cast("string")))
+    return F.get(F.filter(options, lambda x: F.call_function("luhn_check", F.translate(x, " -", ""))), F.lit(0))
+
+
+def _checked_account(account: Column) -> Column:
+    """A bank account number with the right check digits."""
+    country, rest = F.substring(account, 1, 2), F.substring(account, F.lit(5), F.length(account))
+    check = 98 - _account_remainder(F.concat(country, F.lit("00"), rest))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), rest)
+
+
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement for an entity; each ``attempt`` draws another one.
 
@@ -87,16 +129,17 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     digest = F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), entity).cast("binary"), 256)
     longer = F.repeat(F.when(entity.rlike(r"\p{IsCyrillic}"), "ба").otherwise("ba"), F.greatest(attempt - 3, F.lit(0)))
 
-    def like(kind: str) -> Column:
-        return entity.rlike(f"^(?:{PATTERNS[kind]})$")
-
     octets = [(F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
     address = F.concat(longer, F.regexp_replace(entity, r"\.[^.]*$", ""))
     inner = F.concat(F.regexp_replace(entity, r".$", ""), longer)
     country = F.regexp_extract(entity, COUNTRY, 0)
-    return (F.when(like("email"), F.concat(_substitute(address, digest, CLASSES), F.lit(".example")))
-            .when(like("token"), _substitute(entity, digest, ["0123456789", "abcdef", "ABCDEF"]))
-            .when(like("ip"), F.concat_ws(".", *octets))
+    own = F.substring(entity, F.lit(3), F.length(entity))
+    return (F.when(_like(entity, "email"), F.concat(_substitute(address, digest, CLASSES), F.lit(".example")))
+            .when(_like(entity, "token") | _like(entity, "ipv6"), _substitute(entity, digest, ["0123456789", "abcdef", "ABCDEF"]))
+            .when(_like(entity, "ip"), F.concat_ws(".", *octets))
+            .when(_like(entity, "account"), _checked_account(F.concat(F.substring(entity, 1, 2), _substitute(
+                own, digest, ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]))))
+            .when(_like(entity, "card"), _checked_card(_substitute(entity, digest, CLASSES[:1])))
             .when(entity.rlike(f"^{NAME_WORD}$"), F.concat(_substitute(inner, digest, CLASSES), F.regexp_extract(entity, r".$", 0)))
             .otherwise(F.concat(country, _substitute(F.regexp_replace(entity, COUNTRY, ""), digest, CLASSES[:1]))))
 
@@ -140,19 +183,21 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """
     documents = documents.drop("n_entities", "attempts")
     pattern = entity_pattern(F.col("text"))
-    found = durable(documents.select("doc_id", F.explode(F.array_distinct(entities_in(F.col("text"), pattern))).alias("entity")))
+    found = durable(documents.select("doc_id", F.explode(F.array_distinct(entities_in(F.col("text"), pattern))).alias("entity"))
+                    .where(_is_personal(F.col("entity"))))
     by_document = stored(found.join(redrawn(found, key), "entity").distinct().groupBy("doc_id").agg(
         F.map_from_entries(F.collect_set(F.struct("entity", "attempt"))).alias("attempts")), "redrawn-surrogates")
     entities = entities_in(F.col("text"), pattern)
 
     def rewrite(before: Column, entity: Column) -> Column:
         attempt = F.coalesce(F.try_element_at("attempts", entity), F.lit(0))
-        return F.concat(before, F.coalesce(surrogate(entity, key, attempt), F.lit("")))
+        changed = F.when(_is_personal(entity), surrogate(entity, key, attempt)).otherwise(entity)
+        return F.concat(before, F.coalesce(changed, F.lit("")))
 
     text = F.when(F.col("n_entities") > 0, F.array_join(
         F.zip_with(F.split("text", pattern, -1), entities, rewrite), "")).otherwise(F.col("text"))
     changed = (documents.join(by_document, "doc_id", "left")
-               .withColumn("n_entities", F.coalesce(F.size(entities), F.lit(0))).withColumn("text", text))
+               .withColumn("n_entities", F.coalesce(F.size(F.filter(entities, _is_personal)), F.lit(0))).withColumn("text", text))
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return changed.select(*documents.columns, "n_entities")

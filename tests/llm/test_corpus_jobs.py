@@ -209,6 +209,30 @@ def test_rules_in_spark_equal_the_rules_in_numpy(documents):
     assert found["rule"].tolist() == expected.tolist() and len(set(expected)) > 2
 
 
+def test_numbers_count_by_their_check_digits(spark):
+    # Made-up or publicly documented example numbers; none belongs to anybody.
+    kept = ["at 1700000000000 sharp", "id 4111111111111112", "host 999.999.1.2", "version 1.2.3.4", "v1.2.3.4 of it", "at 12:30:45",
+            "GB00 WEST 1234 5698 7654 32", "My name is not known"]
+    found = {"card 4111111111111111": "4111111111111111", "card 5555 5555 5555 4444": "5555 5555 5555 4444", "from 10.0.0.77 on": "10.0.0.77",
+             "IBAN GB82 WEST 1234 5698 7654 32": "GB82 WEST 1234 5698 7654 32", "IBAN DE89370400440532013000.": "DE89370400440532013000",
+             "SSN 123-45-6789": "123-45-6789", "host 2001:db8::ff00:42:8329 up": "2001:db8::ff00:42:8329",
+             "My name is John Miller.": "Miller", "Ich heiße Anna Schmidt, ja": "Anna"}
+    rows = list(enumerate([*kept, *found]))
+    changed = by_id(surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key"))
+    assert [changed[i]["text"] for i in range(len(kept))] == kept and not any(changed[i]["n_entities"] for i in range(len(kept)))
+    for (i, text), entity in zip(rows[len(kept):], found.values()):
+        assert entity not in changed[i]["text"] and len(changed[i]["text"]) == len(text) or "10.0" in text, changed[i]["text"]
+
+    def luhn(digits):
+        return sum(int(d) if n % 2 == 0 else sum(divmod(2 * int(d), 10)) for n, d in enumerate(reversed(digits))) % 10 == 0
+
+    new = [changed[len(kept) + i]["text"] for i in range(5)]
+    assert all(luhn(re.sub(r"\D", "", text)) for text in new[:2])
+    for account in (new[3][5:], new[4][5:-1]):
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 and plain[:2] in ("GB", "DE")
+
+
 def test_wand_returns_all_items_above_the_threshold():
     draw = random.Random(2)
     words = [chr(97 + i) * 3 for i in range(12)]
