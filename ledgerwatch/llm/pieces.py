@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"  # how pieces write a space
 CACHED_WORDS = 1_000_000
-# No piece holds a space after another character, so a text can be cut before each run of spaces.
+# If no piece holds a space after another character, a text can be cut before each run of spaces.
 _UNIT = re.compile(r" *[^ ]+| +")
 _seen: dict[int, dict[str, tuple[int, ...]]] = {}  # ids of words by model, kept from task to task
 
@@ -43,6 +43,7 @@ class PieceModel:
         self.costs = {piece.replace(SPACE, " "): (number, -score) for number, (piece, score)
                       in enumerate(zip(pieces, scores)) if number not in special and score < 0}
         self.longest = max(map(len, self.costs), default=1)
+        self.one_word = not any(" " in piece.lstrip(" ") for piece in self.costs)
         # Pieces by character: a node holds the nodes after it and its piece's id (-1: none) and cost.
         self.root: dict = {}
         for piece in sorted(self.costs, key=len):
@@ -126,7 +127,8 @@ class PieceModel:
         """Ids of a text; ``known`` keeps those of words seen before."""
         known = {} if known is None else known
         ids: list[int] = []
-        for unit in _UNIT.findall(f" {text}" if text else ""):
+        text = f" {text}" if text else ""
+        for unit in _UNIT.findall(text) if self.one_word else [text]:
             found = known.get(unit)
             if found is None:
                 found = tuple(self.stream(unit[i:i + 64] for i in range(0, len(unit), 64)))

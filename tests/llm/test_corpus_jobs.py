@@ -357,6 +357,12 @@ def test_toxicity_on_held_out_text(spark):
     assert (held["predicted"] == (held["doc_id"] % 4 == 0)).mean() > 0.98
 
 
+def test_pieces_of_several_words():
+    several = pieces.PieceModel(["a", "b", "▁", "a▁b", *(f"<{b}>" for b in range(256))], [-3.0, -3.0, -3.0, -1.0, *[0.0] * 256],
+                                list(range(4, 260)))
+    assert several.encode("a b") == [2, 3] and several.decode([2, 3]) == "a b" and several.encode("") == []
+
+
 def test_empty_tables(spark, empty, piece_model):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")
