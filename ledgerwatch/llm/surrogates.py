@@ -44,19 +44,19 @@ AT_HOME = "|".join([
     rf"[1-9]\d[ \-]\d{{4,5}}-\d{{4}}{ENDED}",
     rf"[6-9]\d\d[ \-](?:\d{{3}}[ \-]\d{{3}}|\d\d[ \-]\d\d[ \-]\d\d){ENDED}",
 ])
-HEX = "[0-9a-fA-F]{1,4}"
+HEX = "[0-9a-fA-F]{1,4}+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # In order of precedence; each must match without groups.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+\-]+@[\p{L}\p{N}\-]+(?:\.[\p{L}\p{N}\-]+)+",
     "token": r"\b(?=[a-fA-F]*[0-9])(?=[0-9]*[a-fA-F])[0-9a-fA-F]{32,64}\b",
-    "ipv6": rf"(?<![\w:.])(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\w:])",
+    "ipv6": rf"(?<![\w:.])(?={HEX}:)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\w:])",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"\b(?:\d{4}[ \-]\d{4}[ \-]\d{4}[ \-]\d{4}|\d{4}[ \-]\d{6}[ \-]\d{4,5}|\d{13,19})\b",
-    "security": r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
+    "security": r"(?=\d)(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])",
     "phone": rf"\+(?:{ABROAD})|(?=[\d(]){ALONE}(?:{AT_HOME})",
     # Not the number of a version or part of a longer one.
-    "ip": rf"(?<![\w.])(?<!(?:[Vv]ersion|[Rr]elease|[Bb]uild) )(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.\d)",
+    "ip": rf"(?=\d)(?<![\w.])(?<!(?:[Vv]ersion|[Rr]elease|[Bb]uild) )(?:{OCTET}\.){{3}}{OCTET}(?![\w]|\.\d)",
 }
 ENTITY = "|".join(PATTERNS.values())
 TITLE = (r"(?:Mrs?|Ms|Mx|Miss|Dr|Prof|Professor|Doctor|Doktor|Sir|Herrn?|Frau|Señor(?:a|ita)?|Sra?|Srta|Monsieur|Madame"
