@@ -79,20 +79,27 @@ def test_quality_without_labels_keeps_all_but_the_base(spark, documents):
     assert judged.where("kept = base_failed").count() == 0
 
 
-def test_repeated_passages(documents, texts):
-    found, seen = by_id(remove_repeated_passages(documents)), set()
+@pytest.mark.parametrize("window, shortest", [(20, 10), (33, 4)])
+def test_repeated_passages(documents, texts, window, shortest):
+    found, seen = by_id(remove_repeated_passages(documents, window, shortest)), set()
     for i, text in enumerate(texts):
         words = WORD.findall(text or "")
         gone = [False] * len(words)
-        for k in range(len(words) - 19):
-            window = tuple(words[k:k + 20])
-            if window in seen:
-                gone[k:k + 20] = [True] * 20
-            seen.add(window)
+        for k in range(len(words) - window + 1):
+            passage = tuple(words[k:k + window])
+            if passage in seen:
+                gone[k:k + window] = [True] * window
+            seen.add(passage)
         kept = " ".join(w for w, g in zip(words, gone) if not g)
         assert (found[i]["n_words"], found[i]["n_removed"], found[i]["kept_text"]) == (len(words), sum(gone), kept)
 
 
+def test_no_repeated_passage(spark):
+    texts = [" ".join(f"w{n * 100 + k}" for k in range(60)) for n in range(4)]
+    found = by_id(remove_repeated_passages(spark.createDataFrame(list(enumerate(texts + texts[:1])), "doc_id long, text string")))
+    assert [found[n]["kept_text"] for n in range(5)] == [*texts, ""]
+
+
 def test_shared_strings(documents, texts):
     found, seen = by_id(remove_shared_strings(documents)), set()
     for i, text in enumerate(texts):
