@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwatch.operators.features import raw_feature_array
 
@@ -114,8 +115,8 @@ def fit_isolation_forest(train: DataFrame, names: list[str], key: str = "tx_id",
         Tree(*(nodes[name].to_numpy() for name in ("feature", "value", "below", "above"))) for nodes in ordered), size)
 
 
-def isolation_scores(rows: DataFrame, forest: IsolationForest, key: str = "tx_id") -> DataFrame:
-    """``key`` and ``isolation_score`` of every row, null where a money field is null or NaN."""
+def isolation_scores(rows: DataFrame, forest: IsolationForest, keep: tuple[str, ...] = ("tx_id",)) -> DataFrame:
+    """``keep`` columns and ``isolation_score`` of every row, null where a money field is null or NaN."""
     width = len(forest.feature_names)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +125,10 @@ def isolation_scores(rows: DataFrame, forest: IsolationForest, key: str = "tx_id
             known = batch["features"].is_valid().to_numpy(zero_copy_only=False)
             if known.any():
                 found[known] = forest.scores(_matrix(batch["features"].filter(pa.array(known)), width))
-            yield pa.RecordBatch.from_arrays([batch[key], pa.array(found, mask=~known)], names=[key, "isolation_score"])
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in keep), pa.array(found, mask=~known)],
+                                             names=[*keep, "isolation_score"])
 
     features = raw_feature_array(list(forest.feature_names))
     usable = F.forall(features, lambda x: x.isNotNull() & ~F.isnan(x))
-    kind = rows.schema[key].dataType.simpleString()
-    return rows.select(key, F.when(usable, features).alias("features")).mapInArrow(work, f"{key} {kind}, isolation_score double")
-
+    layout = T.StructType([*(rows.schema[name] for name in keep), T.StructField("isolation_score", T.DoubleType())])
+    return rows.select(*keep, F.when(usable, features).alias("features")).mapInArrow(work, layout)

@@ -17,7 +17,7 @@ def fraud_proximity(history: DataFrame, restart: float = 0.15, accuracy: float =
     Seeds are the accounts on either side of a fraud.  A walk starts at a random seed;
     each step returns to one with chance ``restart``, else follows one of the account's
     transactions.  ``risk`` is the long-run share of steps spent at an account.  It is
-    summed step by step until what is missing is about ``accuracy`` of each value.
+    improved step by step until no value changes by more than ``accuracy`` of itself.
 
     Transactions without two different names are ignored, repeated rows count once.
     Accounts that no seed reaches have risk 0, all of them if there is no seed.  The
@@ -39,23 +39,27 @@ def fraud_proximity(history: DataFrame, restart: float = 0.15, accuracy: float =
     links = (links.join(F.broadcast(large), "account", "left").select("account", number.alias("slice"), "other", "n")
              .repartition("account", "slice").checkpoint())
 
-    # ``arrived`` is the chance of standing at an account after so many steps since the last return.
-    start = F.when(F.col("is_seed"), restart / seeds).otherwise(0.0)
-    state = accounts.select("*", start.alias("arrived"), start.alias("risk"), F.lit(0.0).alias("gained"))
+    # Both directions of a link weigh the same, so steps may overshoot by a known factor and settle
+    # (Chebyshev's iteration) in about a third of the steps that the walk itself would take.
+    returned = F.when(F.col("is_seed"), restart / seeds).otherwise(0.0)
+    state = accounts.select("*", returned.alias("risk"), F.lit(0.0).alias("before"), F.lit(0.0).alias("earlier"))
+    follow = 1 - restart
+    overshoot = 2 / (2 - follow ** 2)
     while True:
         for _ in range(_STEPS_AT_ONCE):
-            leaving = state.where("arrived > 0").select(
+            leaving = state.where("risk != 0").select(
                 "account", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-                (F.col("arrived") * (1 - restart) / F.col("degree")).alias("share"))
+                (F.col("risk") * follow / F.col("degree")).alias("share"))
             moved = (links.join(leaving, ["account", "slice"]).groupBy(F.col("other").alias("account"))
                      .agg(F.sum(F.col("n") * F.col("share")).alias("moved")))
-            here = F.coalesce("moved", F.lit(0.0))
+            arrived = F.coalesce("moved", F.lit(0.0)) + returned
             state = state.join(moved, "account", "left").select(
-                *accounts.columns, here.alias("arrived"), (F.col("risk") + here).alias("risk"),
-                (F.col("arrived") + here).alias("gained"))
+                *accounts.columns, (overshoot * (arrived - F.col("before")) + F.col("before")).alias("risk"),
+                F.col("risk").alias("before"), F.col("before").alias("earlier"))
+            overshoot = 1 / (1 - follow ** 2 * overshoot / 4)
         state = state.checkpoint()
-        # Two steps, as walks can swing between two sides; what follows shrinks with each step.
-        rest = (1 - restart) ** 2 / (1 - (1 - restart) ** 2)
-        missing, total = state.agg(F.max(F.col("gained") * rest / F.nullif("risk", F.lit(0.0))), F.sum("risk")).first()
-        if missing <= accuracy:
+        # An account that was only just reached has changed by all of its risk, so the search goes on beyond it.
+        change = F.abs(F.col("risk") - F.col("before")) + F.abs(F.col("before") - F.col("earlier"))
+        largest, total = state.where("risk != 0").agg(F.max(change / F.abs("risk")), F.sum("risk")).first()
+        if largest <= accuracy:
             return state.select("account", "is_seed", (F.col("risk") / F.lit(total)).alias("risk"))

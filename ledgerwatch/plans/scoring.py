@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.split import is_held_out
-from ledgerwatch.operators import evaluation, features, scaler, scoring
+from ledgerwatch.operators import evaluation, features, isolation, scaler, scoring, sketches
 from ledgerwatch.operators.features import complete_money_rows, normal_rows
 from ledgerwatch.operators.network import ModelError
 from ledgerwatch.operators.requests import accepted_requests
+from ledgerwatch.operators.training import model_rows
 from ledgerwatch.plans import inputs
-from ledgerwatch.schemas import PAYMENT_HISTORY, TRANSACTION_FIELDS
-from ledgerwatch.session import scratch_path
+from ledgerwatch.schemas import MONEY_FIELDS, PAYMENT_HISTORY, SCORE_SKETCHES
+from ledgerwatch.session import checkpoint_dir, scratch_path
 from ledgerwatch.sources.alert_log import create_alert_log, load_logged_messages
+from ledgerwatch.sources.batches import commit_batch, read_folder_table
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.topics import Topic, read_messages, write_messages
 from ledgerwatch.streaming.routing import (MESSAGE_KEY, MESSAGE_KEY_SCHEMA, Sinks, prediction_messages,
@@ -85,12 +89,46 @@ def type_detection_quality(spark: SparkSession, folder: str, version: str | None
     return evaluation.detection_quality_by(scored_history(spark, folder, version, threshold), "type")
 
 
+def _trained_at(spark: SparkSession, folder: str, version: str) -> _dt.datetime:
+    return read_table(spark, folder, "model_versions").where(F.col("version") == version).first()["trained_at"]
+
+
 def score_drift(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
     """How far each day's scores are from those before the version was trained, to see when it goes stale."""
     model = inputs.model(spark, folder, version)
-    trained_at = (read_table(spark, folder, "model_versions").where(F.col("version") == model.version)
-                  .first()["trained_at"])
-    return evaluation.score_drift(scored_history(spark, folder, model.version), model.version, trained_at)
+    return evaluation.score_drift(scored_history(spark, folder, model.version), model.version,
+                                  _trained_at(spark, folder, model.version))
+
+
+def record_score_sketches(spark: SparkSession, folder: str, location: str, version: str | None = None,
+                          until: _dt.date | None = None) -> str:
+    """Score the days of the history that the sketches at ``location`` lack, and add theirs.
+
+    Only days before ``until`` are taken (all by default); name the current day if it
+    isn't over, since a day is never looked at again.  Returns the version.
+    """
+    model = inputs.model(spark, folder, version)
+    known = read_folder_table(spark, location, SCORE_SKETCHES).where(F.col("version") == model.version)
+    newest = known.agg(F.max("day")).first()[0]
+    history, midnight = inputs.history(spark, folder), lambda day: F.lit(str(day)).cast("timestamp_ntz")
+    if newest:
+        history = history.where(F.col("created_at") >= midnight(newest + _dt.timedelta(days=1)))
+    if until:
+        history = history.where(F.col("created_at") < midnight(until))
+    checkpoint_dir(spark)
+    added = sketches.day_sketches(scoring.score_transactions(history, model), model.version,
+                                  _trained_at(spark, folder, model.version)).checkpoint()
+    if not added.isEmpty():
+        commit_batch(spark, location, f"{model.version}-after-{newest or 'start'}", added.coalesce(1).write.parquet)
+    return model.version
+
+
+def sketched_score_drift(spark: SparkSession, folder: str, version: str | None = None,
+                         location: str | None = None) -> DataFrame:
+    """The drift report from stored sketches of each day's scores: only days that are new get scored."""
+    location = location or scratch_path(spark, "score-sketches")
+    version = record_score_sketches(spark, folder, location, version)
+    return sketches.sketched_drift(read_folder_table(spark, location, SCORE_SKETCHES), version)
 
 
 def explain_alerts(spark: SparkSession, folder: str, version: str | None = None,
@@ -99,31 +137,53 @@ def explain_alerts(spark: SparkSession, folder: str, version: str | None = None,
     return scoring.explain_alerts(inputs.parsed_messages(spark, folder), inputs.model(spark, folder, version), threshold)
 
 
-def compare_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """How well each stored version separates fraud from normal history, to decide which one to serve.
+def _scores_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """``version``, ``isFraud`` and ``anomaly_score`` of every history row by each version that can score.
 
-    A version that can't score keeps its row, without scored rows.
+    The history is read once; each row passes through all networks.
     """
-    versions = read_table(spark, folder, "model_versions").select("version", "trained_at")
-    history = inputs.history(spark, folder)
-    found = None
-    for row in versions.collect():
+    scored = inputs.history(spark, folder).select("type", *MONEY_FIELDS, "isFraud")
+    found = []
+    for row in read_table(spark, folder, "model_versions").select("version").collect():
         try:
             model = inputs.model(spark, folder, row["version"])
         except ModelError:
             continue
-        scored = scoring.score_transactions(history, model).select(F.lit(model.version).alias("version"), "isFraud",
-                                                                   "anomaly_score")
-        found = scored if found is None else found.unionByName(scored)
+        name = f"score_{len(found)}"
+        scored = (scoring.score_transactions(scored, model).drop("is_fraud_prediction")
+                  .withColumnRenamed("anomaly_score", name))
+        found.append(F.struct(F.lit(model.version).alias("version"), F.col(name).alias("anomaly_score")))
+    if not found:
+        return spark.createDataFrame([], "version string, isFraud int, anomaly_score double")
+    return scored.select("isFraud", F.inline(F.array(*found))).select("version", "isFraud", "anomaly_score")
+
+
+def compare_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each stored version separates fraud from normal history, to decide which one to serve.
+
+    A version that can't score keeps its row, without scored rows.
+    """
+    versions = read_table(spark, folder, "model_versions").select("version", "trained_at")
     none = F.lit(0).cast("long")
-    if found is None:
-        return versions.select("*", none.alias("normal_rows"), none.alias("fraud_rows"),
-                               F.lit(None).cast("double").alias("auc"))
-    return versions.join(evaluation.separation(found), "version", "left").select(
+    return versions.join(evaluation.separation(_scores_by_version(spark, folder)), "version", "left").select(
         "version", "trained_at", F.coalesce("normal_rows", none).alias("normal_rows"),
         F.coalesce("fraud_rows", none).alias("fraud_rows"), "auc")
 
 
+def compare_detectors(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """How well an isolation forest separates fraud from normal history, beside the stored versions that can score.
+
+    ``detector`` is a version, or ``isolation forest``.
+    """
+    history = inputs.history(spark, folder)
+    forest = isolation.fit_isolation_forest(model_rows(history).where("NOT is_validation"),
+                                            features.feature_names(features.type_vocabulary(history)), seed=seed)
+    isolated = isolation.isolation_scores(history, forest, ("isFraud",)).select(
+        F.lit("isolation forest").alias("version"), "isFraud", F.col("isolation_score").alias("anomaly_score"))
+    return (evaluation.separation(_scores_by_version(spark, folder).unionByName(isolated))
+            .withColumnRenamed("version", "detector"))
+
+
 def held_out_rows(history: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Normal, complete history rows on the validation side of the split."""
     return complete_money_rows(normal_rows(history)).filter(is_held_out(F.col("tx_id"), fraction, seed))

@@ -114,3 +114,13 @@ TRANSACTION_ARCHIVE = T.StructType(
 
 # Text that counts as a number; casts alone would also take a Java suffix or hexadecimal digits.
 NUMBER_TEXT = r"(?i)^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|nan|inf(?:inity)?)$"
+
+# Scores of a detector version, one row for each day (two for the day it was trained on).
+SCORE_SKETCHES = T.StructType([
+    T.StructField("version", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("is_recent", T.BooleanType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("total", T.DoubleType()),
+    T.StructField("sketch", T.BinaryType()),
+])

@@ -49,6 +49,14 @@ def test_compare_keeps_a_version_that_cannot_score(spark, sf001, workdir):
     assert 0 <= got[versions[2]]["auc"] <= 1
 
 
+def test_isolation_forest_beside_the_versions(spark, sf001):
+    found = {r["detector"]: r for r in scoring.compare_detectors(spark, sf001).collect()}
+    versions = {r["version"]: r for r in scoring.compare_versions(spark, sf001).collect()}
+    forest = found.pop("isolation forest")
+    assert {name: tuple(r)[1:] for name, r in found.items()} == {name: tuple(r)[2:] for name, r in versions.items()}
+    assert forest["normal_rows"] == max(r["normal_rows"] for r in versions.values()) and 0 < forest["auc"] < 1
+
+
 def test_contributions_add_up_to_the_score(spark, sf001):
     model = inputs.model(spark, sf001)
     flagged = {(r["msg_partition"], r["msg_offset"]): r["anomaly_score"]

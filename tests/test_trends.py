@@ -5,7 +5,11 @@ import random
 
 from ledgerwatch.operators.evaluation import score_drift
 from ledgerwatch.operators.reports import account_alerts, alert_rate_by_hour
+from ledgerwatch.operators.sketches import day_sketches, sketched_drift
 from ledgerwatch.plans import alerting, inputs, scoring
+from ledgerwatch.schemas import SCORE_SKETCHES
+from ledgerwatch.sources.batches import read_folder_table
+from ledgerwatch.sources.tables import read_table
 
 DAY = dt.datetime(2024, 6, 10)
 
@@ -50,6 +54,42 @@ def test_drift_covers_the_history(spark, sf001):
     assert all(0 <= r["ks"] <= 1 for r in drift)
 
 
+def test_sketches_give_nearly_the_same_drift(spark):
+    # Made-up scores, many of them equal, too many for a sketch to keep; day 2 has no usable score.
+    draw = random.Random(5)
+    score = lambda day: draw.choice([0.5, draw.gauss(0.3 * day, 1.0)])
+    rows = [(DAY + dt.timedelta(days=day, hours=draw.randrange(24)), score(day))
+            for day in (draw.choice([-3, -2, -1, 0, 1]) for _ in range(60_000))]
+    rows += [(DAY + dt.timedelta(days=2), None), (DAY + dt.timedelta(days=2), float("nan")), (None, 1.0)]
+    scored = spark.createDataFrame(rows, "created_at TIMESTAMP_NTZ, anomaly_score DOUBLE")
+    trained_at = DAY + dt.timedelta(hours=9)
+    exact = {r["day"]: r for r in score_drift(scored, "v", trained_at).collect()}
+    found = {r["day"]: r for r in sketched_drift(day_sketches(scored, "v", trained_at), "v").collect()}
+    assert exact.keys() == found.keys() and len(found) == 3
+    for day, row in found.items():
+        assert (row["baseline_rows"], row["day_rows"]) == (exact[day]["baseline_rows"], exact[day]["day_rows"])
+        for name, error in (("baseline_mean", 1e-9), ("day_mean", 1e-9), ("ks", 0.01)):
+            assert row[name] == exact[day][name] or abs(row[name] - exact[day][name]) < error
+    alone = sketched_drift(day_sketches(scored.where(scored.created_at >= DAY), "v", DAY), "v").collect()
+    assert {(r["baseline_rows"], r["baseline_mean"], r["ks"]) for r in alone} == {(0, None, None)}
+
+
+def test_sketches_need_only_new_days(spark, sf001, workdir):
+    for table in ("model_versions", "model_layers"):
+        read_table(spark, sf001, table).write.parquet(f"{workdir}/{table}.parquet")
+    history, middle = read_table(spark, sf001, "payment_history"), dt.date(2024, 6, 26)
+    store = f"{workdir}/sketches"
+    version = scoring.record_score_sketches(spark, sf001, store, until=middle)
+    # What was sketched once is not there any more when the later days are added.
+    history.where(history.created_at >= str(middle)).write.parquet(f"{workdir}/payment_history.parquet")
+    found = {r["day"]: r["day_rows"] for r in scoring.sketched_score_drift(spark, workdir, version, store).collect()}
+    assert found == {r["day"]: r["day_rows"] for r in scoring.score_drift(spark, sf001, version).collect()}
+    days = read_folder_table(spark, store, SCORE_SKETCHES)
+    before = days.count()
+    scoring.record_score_sketches(spark, workdir, store)
+    assert read_folder_table(spark, store, SCORE_SKETCHES).count() == before
+
+
 def test_alert_rate_by_clock_hour(spark, sf001):
     times = [(10, 0, 0, True), (10, 59, 999999, False), (10, 30, 0, False), (10, 31, 0, False), (11, 0, 0, True)]
     rows = [(DAY.replace(hour=h, minute=m, microsecond=u), flag) for h, m, u, flag in times]
