@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.schemas import TOPIC_MESSAGE
 from ledgerwatch.sources.topics import Topic
@@ -108,3 +109,19 @@ def test_retries_are_dropped(spark, workdir, messages):
 def test_a_chain_of_retries():
     assert first_sendings([(0, 0, 0), (6, 0, 1), (12, 0, 2)], None, 10) == ([(0, 0, 0), (12, 0, 2)], 12)
     assert first_sendings([(10, 0, 0)], 0, 10) == ([], 0)
+
+
+def states_kept(spark, workdir, start):
+    """Number of states after a stream took in messages, made up for the test, of 3,000 accounts."""
+    topic = Topic("parquet", f"{workdir}/landed")
+    body = F.format_string('{"nameOrig": "C%d", "nameDest": "M1", "amount": 1.0}', "id").cast("binary")
+    (spark.range(3000).select(F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"),
+                              F.lit(START).cast("timestamp_ntz").alias("msg_ts"), body.alias("value"))
+     .write.parquet(topic.location))
+    query = start(spark, topic, f"{workdir}/out", f"{workdir}/beats", f"{workdir}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return max(part["numRowsTotal"] for progress in query.recentProgress for part in progress["stateOperators"])
+
+
+def test_retries_share_states(spark, workdir):
+    assert 0 < states_kept(spark, workdir, start_dropping_retries) <= 2048
