@@ -125,3 +125,7 @@ def states_kept(spark, workdir, start):
 
 def test_retries_share_states(spark, workdir):
     assert 0 < states_kept(spark, workdir, start_dropping_retries) <= 2048
+
+
+def test_accounts_share_states(spark, workdir):
+    assert 0 < states_kept(spark, workdir, start_account_activity) <= 2048
