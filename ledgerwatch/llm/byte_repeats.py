@@ -25,6 +25,7 @@ from ledgerwatch.llm.tables import stored
 
 SPAN = 18
 SHARD_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20  # a task holds some hundred bytes for each of these
 
 
 def _representatives(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -50,7 +51,7 @@ def representatives(documents: DataFrame, length: int) -> DataFrame:
     """(doc_id, at, key) of the spans that stand for the windows of every text."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES):
                 data, offsets = text_bytes(part["text"])
                 row, _, _, at, key = _representatives(data, offsets, length)
                 yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row)), pa.array(at - offsets[row], pa.int32()),
@@ -63,7 +64,7 @@ def segments(marked: DataFrame, length: int) -> DataFrame:
     """(doc_id, start, key, segment): the text of all windows whose representative is one of ``places``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES):
                 data, offsets = text_bytes(part["text"])
                 row, first, last, at, key = _representatives(data, offsets, length)
                 places = part["places"]
@@ -144,7 +145,7 @@ def without_bytes(marked: DataFrame, length: int) -> DataFrame:
     """Drop the bytes of all windows that ``runs`` names by first start and number, or of all windows if ``copied``."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=SLICE_BYTES):
                 data, offsets = text_bytes(part["text"])
                 runs = part["runs"]
                 sizes = np.asarray(runs.value_lengths().fill_null(0))
