@@ -9,7 +9,7 @@ Steps, each a Spark job over the whole history:
 4. the network, by local mini-batch Adam with parameter averaging: the
    training rows are hashed into shards of bounded size once and
    checkpointed; every epoch each shard starts from the shared state, runs
-   its mini-batches in a ``mapInPandas`` task, and the states are averaged,
+   its mini-batches in a ``mapInArrow`` task, and the states are averaged,
    weighted by rows, in a Spark aggregation; the validation loss is then the
    mean score of the held-out rows under the averaged model;
 5. early stopping on the validation loss, keeping the best epoch.
@@ -26,7 +26,7 @@ import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,9 +95,10 @@ def _shard_trainer(state_vec: np.ndarray, d: int, epoch: int, config: TrainingCo
             loss, steps = run_epoch(state, x, np.arange(len(x)), config)
             rows, total, count = rows + len(x), total + loss, count + steps
 
-        for pdf in batches:
-            if len(pdf):
-                waiting = np.concatenate([waiting, np.stack(pdf["z"].to_numpy()).astype(np.float64).reshape(-1, d)])
+        for batch in batches:
+            if len(batch):
+                rows_of_batch = batch["z"].flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+                waiting = np.concatenate([waiting, rows_of_batch])
                 full = len(waiting) // config.batch_size * config.batch_size
                 if full:
                     step(waiting[:full])
@@ -105,8 +106,8 @@ def _shard_trainer(state_vec: np.ndarray, d: int, epoch: int, config: TrainingCo
         if len(waiting):
             step(waiting)
         if rows:
-            yield pd.DataFrame({"rows": [rows], "loss_sum": [total], "batches": [count],
-                                "state": [state.to_vector().tolist()]})
+            yield pa.RecordBatch.from_pydict({"rows": [rows], "loss_sum": [total], "batches": [count],
+                                              "state": [state.to_vector().tolist()]})
     return train
 
 
@@ -182,7 +183,7 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
             trainer = _shard_trainer(state.to_vector(), d, epoch, config)
             # A new order for each epoch, sorted within the shards.
             shuffled = train.sortWithinPartitions(F.xxhash64(F.lit(config.seed + epoch), "tx_id"), "tx_id").select("z")
-            per_shard = shuffled.mapInPandas(
+            per_shard = shuffled.mapInArrow(
                 trainer, "rows BIGINT, loss_sum DOUBLE, batches BIGINT, state ARRAY<DOUBLE>")
             # Row-weighted average of the shard states, element by element.
             averaged = (per_shard.select("rows", "loss_sum", "batches", F.posexplode("state").alias("pos", "value"))

@@ -1,13 +1,14 @@
 """The autoencoder maths, early stopping and distributed training."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.autoencoder import (PARAM_ORDER, TrainingConfig, TrainingState, forward,
                                                loss_and_gradients, run_epoch)
 from ledgerwatch.operators.scoring import score_transactions
-from ledgerwatch.operators.training import epochs_without_gain, fit_autoencoder, stop_epoch
+from ledgerwatch.operators.training import _shard_trainer, epochs_without_gain, fit_autoencoder, stop_epoch
 from ledgerwatch.plans import inputs
 from ledgerwatch.sources.model_store import load_model_from_store, save_model
 
@@ -106,3 +107,12 @@ def test_more_rows_take_more_steps_on_as_many_shards(spark):
         return fit_autoencoder(spark, history, config).history[0].batches
 
     assert steps(16000) == pytest.approx(4 * steps(4000), rel=0.1)
+
+
+def test_a_shard_streams_in_as_arrow_batches():
+    config, rows = TrainingConfig(batch_size=32), np.random.default_rng(3).normal(size=(100, 6))
+    train = _shard_trainer(TrainingState.fresh(6, config).to_vector(), 6, 1, config)
+    batch = pa.record_batch({"z": pa.array(rows.tolist(), pa.list_(pa.float64()))})
+    whole, parts = next(train([batch])), next(train([batch.slice(0, 45), batch.slice(45)]))
+    assert whole["rows"].to_pylist() == [100] and whole["batches"].to_pylist() == [4]
+    assert parts.equals(whole)
