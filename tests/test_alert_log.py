@@ -141,6 +141,22 @@ def test_compaction_keeps_rows_and_batch_ids(spark, workdir, monkeypatch):
     assert sorted(r["id"] for r in load_alert_log(spark, location).collect()) == list(range(1, 14))
 
 
+def test_small_files_are_merged_by_several_tasks(spark, workdir):
+    location, context = f"{workdir}/log", spark.sparkContext
+    create_alert_log(spark, location)
+    log_rows(spark, range(8)).repartition(8).write.mode("append").parquet(location)
+    context.setJobGroup(workdir, "merge")
+    try:
+        assert compact_alert_log(spark, location)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(workdir) for stage in tracker.getJobInfo(job).stageIds}
+    found = [tracker.getStageInfo(stage) for stage in stages]
+    # One such stage counts the rows, another one reads them for the merged files.
+    assert sum(info is not None and info.numTasks > 1 for info in found) >= 2
+
+
 def test_ids_continue_after_merged_files_are_deleted(spark, workdir):
     location = f"{workdir}/log"
     create_alert_log(spark, location)
