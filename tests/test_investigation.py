@@ -6,9 +6,11 @@ import random
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import proximity
 from ledgerwatch.operators.balances import balance_gaps
 from ledgerwatch.operators.drift import feature_drift
 from ledgerwatch.operators.isolation import fit_isolation_forest, isolation_scores, usual_path
@@ -121,6 +123,25 @@ def test_fraud_proximity(spark, history, rows):
     assert {r["account"]: r["is_seed"] for r in found} == {n: bool(x) for n, x in zip(names, seeds)}
 
 
+def test_busy_accounts_are_cut_and_blocks_exchange_sums(spark, monkeypatch):
+    payments = [(n, 1, "PAYMENT", 1.0, f"a{n % 30}", 1.0, 1.0, "hub", 1.0, 1.0, int(n == 7), 0, None) for n in range(90)]
+    frame = spark.createDataFrame(payments, PAYMENT_HISTORY)
+    monkeypatch.setattr(proximity, "_LINKS_PER_SLICE", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a block for each partition
+    try:
+        found = {r["account"]: r["risk"] for r in fraud_proximity(frame).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # Half of what leaves the hub or a7 returns to either; the hub gets all that the others pass on.
+    hub = (0.075 + 0.85) / 1.85
+    assert found["hub"] == pytest.approx(hub, rel=1e-3)
+    assert found["a7"] == pytest.approx(0.075 + 0.85 * hub / 30, rel=1e-3)
+    assert found["a1"] == pytest.approx(0.85 * hub / 30, rel=1e-3)
+    links = pa.table({"block": [0] * 4, "slice": [0] * 4, "source": [2, 1, 1, 1], "target": [5, 5, 5, 4]})
+    packed = proximity._pack(links)
+    assert len(packed) == 1 and np.frombuffer(packed["n"][0].as_py(), np.int32).tolist() == [1, 2, 1]
+
+
 def test_no_fraud_no_risk(history):
     found = fraud_proximity(history.withColumn("isFraud", F.lit(0))).collect()
     assert found and {(r["is_seed"], r["risk"]) for r in found} == {(False, 0.0)}
