@@ -8,7 +8,10 @@ shuffle carries one small row per partition whatever the history size.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +92,25 @@ def calibrate_threshold(scored: DataFrame, version: str | None, q: float = 0.99)
                                F.lit(float(q)).alias("q"), "rows", "threshold")
 
 
+def _won_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Totals of each version in a partition sorted by score, and the pairs that its fraud rows win there."""
+    totals: dict[str, list] = {}
+    for batch in batches:
+        versions = batch["version"].dictionary_encode()
+        kind = versions.indices.to_numpy()
+        normal, fraud = (batch[name].to_numpy() for name in ("normal", "fraud"))
+        for number, version in enumerate(versions.dictionary.to_pylist()):
+            normals, frauds = normal[kind == number], fraud[kind == number]
+            found = totals.setdefault(version, [batch["part"][0].as_py(), version, 0, 0, 0.0])
+            below = found[2] + np.cumsum(normals) - normals
+            found[2] += int(normals.sum())
+            found[3] += int(frauds.sum())
+            found[4] += float((frauds * (below + normals / 2)).sum())
+    if totals:
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*totals.values())],
+                                         names=["part", "version", "normal", "fraud", "won"])
+
+
 def separation(scored: DataFrame) -> DataFrame:
     """How well the scores of each ``version`` tell fraud from normal rows, at any threshold.
 
@@ -96,16 +118,16 @@ def separation(scored: DataFrame) -> DataFrame:
     row scores higher, equal scores counting one half; null without such a pair.
     Equal scores are counted first.  The distinct ones are range-partitioned, so
     pairs within a partition need one running count, and pairs across partitions
-    only their totals.
+    only their totals.  Partitions are sorted by the score alone, which is far
+    cheaper than by version and score.
     """
     counts = (scored.where(_usable() & F.col("isFraud").isin(0, 1)).groupBy("version", "anomaly_score")
               .agg(F.count_if(F.col("isFraud") == 0).alias("normal"), F.count_if(F.col("isFraud") == 1).alias("fraud"))
-              .repartitionByRange("version", "anomaly_score").withColumn("part", F.spark_partition_id()))
-    lower = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("normal").over(lower("version", "part").orderBy("anomaly_score")), F.lit(0))
-    parts = (counts.withColumn("won", F.col("fraud") * (below + F.col("normal") / 2)).groupBy("version", "part")
-             .agg(*[F.sum(c).alias(c) for c in ("normal", "fraud", "won")]))
-    below = F.coalesce(F.sum("normal").over(lower("version").orderBy("part")), F.lit(0))
+              .repartitionByRange("anomaly_score").withColumn("part", F.spark_partition_id()))
+    parts = counts.sortWithinPartitions("anomaly_score").mapInArrow(
+        _won_pairs, "part long, version string, normal long, fraud long, won double")
+    lower = Window.partitionBy("version").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("normal").over(lower), F.lit(0))
     totals = (parts.withColumn("won", F.col("won") + F.col("fraud") * below.cast("double")).groupBy("version")
               .agg(F.sum("normal").alias("normal_rows"), F.sum("fraud").alias("fraud_rows"), F.sum("won").alias("won")))
     pairs = F.col("normal_rows").cast("double") * F.col("fraud_rows")

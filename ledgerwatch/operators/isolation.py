@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,34 @@ class Tree:
     above: np.ndarray
 
 
+@dataclass(frozen=True)
+class LinkedTree:
+    """A tree whose node above a split follows the one below it; a leaf leads to itself."""
+
+    feature: np.ndarray
+    limit: np.ndarray
+    below: np.ndarray
+    path: np.ndarray
+    splits: int
+
+
+def link(tree: Tree) -> LinkedTree:
+    """Number the nodes level by level, so that every row can take the same steps."""
+    nodes, below, level, splits = [0], [], [0], 0
+    while level:
+        children = []
+        for node in level:
+            is_leaf = tree.feature[node] < 0
+            below.append(len(below) if is_leaf else len(nodes) + len(children))
+            children += [] if is_leaf else [tree.below[node], tree.above[node]]
+        nodes += children
+        level, splits = children, splits + bool(children)
+    feature, value = tree.feature[nodes], tree.value[nodes]
+    is_leaf = feature < 0
+    return LinkedTree(np.where(is_leaf, 0, feature).astype(np.intp), np.where(is_leaf, np.inf, value),
+                      np.array(below, np.intp), np.where(is_leaf, value, 0.0), splits)
+
+
 def usual_path(rows: int) -> float:
     """Mean number of splits that separate one of so many random rows from the others."""
     if rows < 2:
@@ -72,20 +101,26 @@ class IsolationForest:
     rows_per_tree: int
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(rows))
-        every = np.arange(len(rows))
-        for tree in self.trees:
-            node = np.zeros(len(rows), np.int64)
-            while True:
-                feature = tree.feature[node]
-                inner = feature >= 0
-                if not inner.any():
-                    break
-                step = np.where(rows[every, feature] > tree.value[node], tree.above[node], tree.below[node])
-                node = np.where(inner, step, node)
-            total += tree.value[node]
+        n = len(rows)
+        columns, every = np.ascontiguousarray(rows.T).ravel(), np.arange(n)
+        total, value, limit = np.zeros(n), np.empty(n), np.empty(n)
+        place, following = np.empty(n, np.intp), np.empty(n, np.intp)
+        # All indexes are valid; "clip" only spares NumPy a copy of each result.
+        take = lambda source, at, out: np.take(source, at, out=out, mode="clip")
+        for tree in self._linked:
+            starts, node = tree.feature * n, np.zeros(n, np.intp)
+            for _ in range(tree.splits):
+                take(columns, np.add(take(starts, node, place), every, out=place), value)
+                is_above = value > take(tree.limit, node, limit)
+                np.add(take(tree.below, node, following), is_above, out=following)
+                node, following = following, node
+            total += tree.path[node]
         return 2.0 ** (-total / len(self.trees) / max(usual_path(self.rows_per_tree), 1.0))
 
+    @cached_property
+    def _linked(self) -> list[LinkedTree]:
+        return [link(tree) for tree in self.trees]
+
 
 def fit_isolation_forest(train: DataFrame, names: list[str], key: str = "tx_id", trees: int = 100,
                          rows_per_tree: int = 256, most_splits: int = 8, seed: int = 42) -> IsolationForest:

@@ -1,10 +1,13 @@
 """Reports on stored versions: separation of fraud from normal rows, and what made a score high."""
 
 import random
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import isolation
 from ledgerwatch.operators.evaluation import separation
 from ledgerwatch.plans import inputs, scoring
 from ledgerwatch.sources.tables import read_table
@@ -30,6 +33,34 @@ def test_separation_counts_all_pairs(spark):
     assert got["auc"] == pytest.approx(won / len(fraud) / len(normal), rel=1e-12)
 
 
+def test_separation_of_versions_with_scores_among_each_other(spark):
+    # Made-up scores.
+    draw = random.Random(5)
+    rows = [(draw.choice("ab"), int(draw.random() < 0.3), float(draw.randrange(200))) for _ in range(2000)]
+    found = separation(spark.createDataFrame(rows, LAYOUT))
+    for r in found.collect():
+        fraud, normal = ([s for v, f, s in rows if (v, f) == (r["version"], kind)] for kind in (1, 0))
+        won = sum((a > b) + (a == b) / 2 for a in fraud for b in normal)
+        assert r["auc"] == pytest.approx(won / len(fraud) / len(normal), rel=1e-12)
+    # Sorting by version first makes each comparison several times as expensive.
+    assert "Sort [anomaly_score" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_network_is_generated_in_methods_that_the_jvm_compiles(spark, sf001, capsys):
+    scoring.scored_history(spark, sf001).select("isFraud", "anomaly_score").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(sizes) <= 8000  # larger ones are only interpreted by default
+
+
+def test_an_isolation_tree_with_leaves_at_different_depths():
+    # 0: first feature above 5? 1: leaf; 2: second feature above 1? 3 and 4: leaves.
+    tree = isolation.Tree(*map(np.array, ([0, -1, 1, -1, -1], [5.0, 1.5, 1.0, 2.5, 3.5], [1, -1, 3, -1, -1], [2, -1, 4, -1, -1])))
+    forest = isolation.IsolationForest(("a", "b"), (tree,), 2)
+    assert isolation.link(tree).splits == 2
+    found = forest.scores(np.array([[5.0, 9.0], [6.0, 1.0], [6.0, 2.0]]))
+    assert found.tolist() == [2.0 ** -path for path in (1.5, 2.5, 3.5)]
+
+
 def test_compare_keeps_a_version_that_cannot_score(spark, sf001, workdir):
     for table in ("payment_history", "model_versions"):
         read_table(spark, sf001, table).write.parquet(f"{workdir}/{table}.parquet")
