@@ -11,7 +11,7 @@ Steps, each a Spark job over the whole history:
    checkpointed; every epoch each shard starts from the shared state, runs
    its mini-batches in a ``mapInArrow`` task, and the states are averaged,
    weighted by rows, in a Spark aggregation; the validation loss is then the
-   mean score of the held-out rows under the averaged model;
+   mean reconstruction error of the held-out rows under the averaged model;
 5. early stopping on the validation loss, keeping the best epoch.
 
 Only the vocabulary, the scaler, the model state (a few hundred numbers per
@@ -31,12 +31,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.split import is_held_out
-from ledgerwatch.operators.autoencoder import TrainingConfig, TrainingState, run_epoch
+from ledgerwatch.operators.autoencoder import TrainingConfig, TrainingState, forward, run_epoch
 from ledgerwatch.operators.features import (complete_money_rows, feature_names, normal_rows,
                                             type_vocabulary)
 from ledgerwatch.operators.network import BATCH_NORM, DENSE_LINEAR, DENSE_TANH, DetectorModel, Layer
 from ledgerwatch.operators.scaler import ScalerStats, fit_scaler, scaled_array
-from ledgerwatch.operators.scoring import reconstruction_error
 
 
 def split_rows(history: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -81,6 +80,10 @@ def to_model(state: TrainingState, stats: ScalerStats, version: str | None, conf
     return DetectorModel(version, tuple(stats.feature_names), tuple(stats.mean), tuple(stats.scale), layers).validate()
 
 
+def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return batch["z"].flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def _shard_trainer(state_vec: np.ndarray, d: int, epoch: int, config: TrainingConfig):
     """The per-partition task: one epoch of mini-batch Adam over its rows as they stream in.
 
@@ -97,8 +100,7 @@ def _shard_trainer(state_vec: np.ndarray, d: int, epoch: int, config: TrainingCo
 
         for batch in batches:
             if len(batch):
-                rows_of_batch = batch["z"].flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
-                waiting = np.concatenate([waiting, rows_of_batch])
+                waiting = np.concatenate([waiting, _matrix(batch, d)])
                 full = len(waiting) // config.batch_size * config.batch_size
                 if full:
                     step(waiting[:full])
@@ -170,7 +172,7 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
     # over the same partitions with no further shuffle of the rows.
     train = (rows.filter(~F.col("is_validation")).select("tx_id", "z").repartition(shards, "tx_id")
              .checkpoint(eager=True))
-    validation = (model_rows(history, seed=config.seed).filter(F.col("is_validation")).persist())
+    validation = rows.filter(F.col("is_validation")).select("z").persist()
     validation_rows = validation.count()
     if not validation_rows:
         validation.unpersist()
@@ -195,8 +197,7 @@ def fit_autoencoder(spark: SparkSession, history: DataFrame, config: TrainingCon
             vec = np.array([r["value"] for r in averaged], dtype=np.float64)
             loss_sum, batches = averaged[0]["loss_sum"], averaged[0]["batches"]
             state = TrainingState.from_vector(vec, d, config)
-            candidate = to_model(state, stats, version, config)
-            val_loss = _mean_score(validation, candidate)
+            val_loss = _mean_error(validation, state, config)
             records.append(EpochRecord(epoch, float(loss_sum / max(batches, 1)), val_loss, batches=int(batches)))
             snapshots.append(state)
             if epochs_without_gain([r.validation_loss for r in records]) >= config.patience:
@@ -216,11 +217,24 @@ def epochs_without_gain(losses: list[float | None]) -> int:
     return len(values) - (values.index(min(values)) + 1)
 
 
-def _mean_score(rows: DataFrame, model: DetectorModel) -> float | None:
-    scored = reconstruction_error(rows.select("tx_id", "type", "amount", "oldbalanceOrg", "newbalanceOrig",
-                                              "oldbalanceDest", "newbalanceDest"), model, keep=("tx_id",))
-    value = scored.agg(F.avg("anomaly_score").alias("loss")).collect()[0]["loss"]
-    return None if value is None else float(value)
+def _mean_error(validation: DataFrame, state: TrainingState, config: TrainingConfig) -> float | None:
+    """Mean reconstruction error of scaled rows: the mean score they would get from a model of this state.
+
+    It is calculated like the training steps.  Scoring columns would have Spark generate
+    and compile the whole network anew for the weights of each epoch.
+    """
+    moving = state.moving_mean, state.moving_variance
+
+    def errors(batches):
+        for batch in batches:
+            if len(batch):
+                x = _matrix(batch, len(state.params["b3"]))
+                reconstructed, _ = forward(state.params, x, config.bn_epsilon, moving)
+                yield pa.RecordBatch.from_pydict({"rows": [len(x)],
+                                                  "error": [float(np.square(reconstructed - x).mean(axis=1).sum())]})
+
+    found = validation.mapInArrow(errors, "rows BIGINT, error DOUBLE").agg(F.sum("error") / F.sum("rows")).first()[0]
+    return None if found is None else float(found)
 
 
 def new_version_name(now: _dt.datetime | None = None) -> str:

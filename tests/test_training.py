@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.autoencoder import (PARAM_ORDER, TrainingConfig, TrainingState, forward,
                                                loss_and_gradients, run_epoch)
+from ledgerwatch.operators.scaler import ScalerStats, scaled_array
 from ledgerwatch.operators.scoring import score_transactions
-from ledgerwatch.operators.training import _shard_trainer, epochs_without_gain, fit_autoencoder, stop_epoch
+from ledgerwatch.operators.training import (_mean_error, _shard_trainer, epochs_without_gain, fit_autoencoder,
+                                            stop_epoch, to_model)
 from ledgerwatch.plans import inputs
 from ledgerwatch.sources.model_store import load_model_from_store, save_model
 
@@ -116,3 +118,18 @@ def test_a_shard_streams_in_as_arrow_batches():
     whole, parts = next(train([batch])), next(train([batch.slice(0, 45), batch.slice(45)]))
     assert whole["rows"].to_pylist() == [100] and whole["batches"].to_pylist() == [4]
     assert parts.equals(whole)
+
+
+def test_validation_error_is_the_mean_score(spark):
+    # Made-up payments.
+    names = ("amount", "oldbalanceOrg", "type_PAYMENT")
+    stats, config = ScalerStats(names, (3.0, 20.0, 0.5), (2.0, 9.0, 0.5), 100), TrainingConfig()
+    rows = spark.range(100, numPartitions=3).select(
+        (F.col("id") % 7).cast("double").alias("amount"), (F.col("id") % 41).cast("double").alias("oldbalanceOrg"),
+        F.when(F.col("id") % 2 == 0, "PAYMENT").alias("type"))
+    state = TrainingState.fresh(3, config)
+    state.moving_mean += 0.1
+    scores = score_transactions(rows, to_model(state, stats, "v", config))
+    found = _mean_error(rows.select(scaled_array(list(names), stats.mean, stats.scale).alias("z")), state, config)
+    assert found == pytest.approx(scores.agg(F.avg("anomaly_score")).first()[0], rel=1e-12)
+    assert _mean_error(rows.select(F.array(F.lit(0.0)).alias("z")).limit(0), state, config) is None
