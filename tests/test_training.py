@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.split import is_held_out, split_hash
 from ledgerwatch.operators.autoencoder import (PARAM_ORDER, TrainingConfig, TrainingState, forward,
                                                loss_and_gradients, run_epoch)
 from ledgerwatch.operators.scaler import ScalerStats, scaled_array
@@ -133,3 +134,10 @@ def test_validation_error_is_the_mean_score(spark):
     found = _mean_error(rows.select(scaled_array(list(names), stats.mean, stats.scale).alias("z")), state, config)
     assert found == pytest.approx(scores.agg(F.avg("anomaly_score")).first()[0], rel=1e-12)
     assert _mean_error(rows.select(F.array(F.lit(0.0)).alias("z")).limit(0), state, config) is None
+
+
+@pytest.mark.parametrize("fraction", [0.0, 1e-3, 0.2, 0.75, 1.0])
+def test_held_out_keys_have_a_hash_below_the_fraction(spark, fraction):
+    key = F.col("id")
+    differing = spark.range(3000).where(is_held_out(key, fraction) != (split_hash(key) < fraction * 2 ** 32))
+    assert differing.isEmpty()
